@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.operators import event_metrics, flatten, metrics, sessions
-from clickflow.plans import tables
-from clickflow.sources import sinks
+from clickflow.functions.joins import small_list
+from clickflow.operators import approx, event_metrics, flatten, metrics, paths, quality, revenue, sessions, traffic, users
+from clickflow.plans import jobs, tables
+from clickflow.sources import sinks, storage
 
 
 def flatten_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +111,261 @@ def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.funnel_conversion(sessions.session_summary(flat)),
         metrics.funnel_conversion_from_paths(sessions.step_path_summary(flat)),
     )
+
+
+# Data quality -------------------------------------------------------------
+
+
+def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per required event column."""
+    return quality.check_completeness(tables.events(spark, data_dir))
+
+
+def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel parameters with a missing or misplaced value, per key."""
+    return quality.check_value_types(tables.flat(spark, data_dir))
+
+
+def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative amount parameters."""
+    return quality.check_ranges(tables.flat(spark, data_dir))
+
+
+def check_session_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions spread over more than one (year, week)."""
+    return quality.check_session_uniqueness(tables.flat(spark, data_dir))
+
+
+def check_purchase_congruence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with a purchase step but no product."""
+    return quality.check_purchase_congruence(_summary(spark, data_dir))
+
+
+def check_step_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent steps going backwards in the funnel order."""
+    return quality.check_step_order(session_table(spark, data_dir), tables.table(spark, data_dir, "funnel_steps"))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six checks, store their details and a summary; return the summary."""
+    return jobs.data_quality_job(
+        tables.events(spark, data_dir),
+        tables.table(spark, data_dir, "funnel_steps"),
+        f"{storage.output_root(spark)}/data_quality_report",
+    )
+
+
+def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean and quarantined events; return the quarantined ones with their reason."""
+    return jobs.quarantine_job(tables.events(spark, data_dir), f"{storage.output_root(spark)}/quarantine")
+
+
+def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids shared by more than one device."""
+    return quality.session_id_collisions(tables.events(spark, data_dir))
+
+
+def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes missing from the catalog."""
+    return quality.unknown_products(tables.flat(spark, data_dir), tables.table(spark, data_dir, "product_catalog"))
+
+
+def step_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step values outside the funnel vocabulary."""
+    return quality.step_name_variants(tables.flat(spark, data_dir), tables.table(spark, data_dir, "funnel_steps"))
+
+
+def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and value slots of each parameter key."""
+    return quality.param_key_profile(tables.flat(spark, data_dir))
+
+
+# Paths ----------------------------------------------------------------------
+
+
+def _funnel(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
+    order = tables.table(spark, data_dir, "funnel_steps")
+    steps = small_list(order, "step", "position")
+    positions = small_list(order, "position", "position")
+    return list(zip(steps, positions))
+
+
+def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between consecutive steps per week."""
+    return paths.step_transitions(session_table(spark, data_dir))
+
+
+def next_step_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each next step or of leaving, given the current step."""
+    return paths.next_step_probabilities(session_table(spark, data_dir))
+
+
+def top_paths_by_week(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most common complete step paths per week."""
+    return paths.top_paths_by_week(session_table(spark, data_dir), k)
+
+
+def ordered_funnel_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each funnel step in order, per week."""
+    funnel = [s for s, _ in _funnel(spark, data_dir)]
+    return paths.ordered_funnel_by_week(session_table(spark, data_dir), funnel)
+
+
+def cart_abandonment_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching checkout without purchase, per week."""
+    return paths.cart_abandonment_by_week(_summary(spark, data_dir))
+
+
+def purchase_probability_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of eventually reaching purchase from each funnel step."""
+    probs = paths.next_step_probabilities(session_table(spark, data_dir))
+    return paths.purchase_probability_by_step(spark, probs, _funnel(spark, data_dir))
+
+
+# Revenue ----------------------------------------------------------------------
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.purchase_events(tables.events(spark, data_dir))
+
+
+def _purchases_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.with_usd_rate(_purchases(spark, data_dir), tables.table(spark, data_dir, "fx_rates"))
+
+
+def revenue_in_usd_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events and US-dollar revenue per product and week."""
+    return revenue.revenue_in_usd_by_product_week(_purchases_usd(spark, data_dir))
+
+
+def revenue_by_category_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events and US-dollar revenue per catalog category and week."""
+    return revenue.revenue_by_category_week(
+        _purchases_usd(spark, data_dir), tables.table(spark, data_dir, "product_catalog")
+    )
+
+
+def revenue_by_currency_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events and unconverted amounts per currency code and week."""
+    return revenue.revenue_by_currency_week(_purchases(spark, data_dir))
+
+
+def revenue_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per ISO year-week with the preceding week's and the change."""
+    return revenue.revenue_week_over_week(_purchases(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most purchased products by purchase events."""
+    return revenue.approx_top_products(_purchases(spark, data_dir), k)
+
+
+# Devices ----------------------------------------------------------------------
+
+
+def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: activity, sessions, purchases and amount."""
+    return users.user_summary(tables.events(spark, data_dir))
+
+
+def step_reach_users_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices reaching each named step per (year, week)."""
+    return users.step_reach_users_by_week(_summary(spark, data_dir))
+
+
+def funnel_conversion_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel conversion per step and week counted in devices."""
+    return users.funnel_conversion_by_user(_summary(spark, data_dir))
+
+
+def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices grouped through shared login accounts."""
+    return users.identity_graph_components(tables.events(spark, data_dir))
+
+
+# Traffic ----------------------------------------------------------------------
+
+
+def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: events, times, duration, devices and weeks."""
+    return traffic.session_stats(tables.events(spark, data_dir))
+
+
+def late_arrivals_by_day(spark: SparkSession, data_dir: str, hours: float = 24) -> DataFrame:
+    """Per arrival day: late, early-clock and timeless rows."""
+    return traffic.late_arrivals_by_day(tables.raw_events(spark, data_dir), hours)
+
+
+def event_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and devices per event name and hour."""
+    return traffic.event_volume_hourly(tables.events(spark, data_dir))
+
+
+def top_sessions_by_events(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The sessions with the most events."""
+    return traffic.top_sessions_by_events(tables.events(spark, data_dir), k)
+
+
+def rolling_7day_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase share of sessions over a sliding seven-day window."""
+    return traffic.rolling_7day_purchase_rate(tables.events(spark, data_dir))
+
+
+def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions rebuilt from 30-minute inactivity gaps per device."""
+    return traffic.gap_sessions(tables.events(spark, data_dir))
+
+
+def sample_sessions(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    """All rows of a repeatable one-percent sample of sessions."""
+    return traffic.sample_sessions(tables.events(spark, data_dir), fraction)
+
+
+def bot_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions flagged as automated traffic, with the rules that fired."""
+    return traffic.bot_sessions(tables.events(spark, data_dir))
+
+
+# Approximate ------------------------------------------------------------------
+
+
+def approx_distinct_users_by_step_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct devices per step value and week."""
+    return approx.approx_distinct_users_by_step_week(tables.flat(spark, data_dir))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate session duration quantiles per week."""
+    return approx.approx_session_duration_quantiles(traffic.session_stats(tables.events(spark, data_dir)))
+
+
+def approx_time_to_purchase_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate landing-to-purchase time quantiles per week."""
+    return approx.approx_time_to_purchase_quantiles(tables.flat(spark, data_dir))
+
+
+# Stored jobs ------------------------------------------------------------------
+
+
+def ingest_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw events into the stored events table, replacing the last load."""
+    return jobs.ingest_events_table(
+        spark, tables.table_path(data_dir, "web_events"), f"{storage.output_root(spark)}/events"
+    )
+
+
+def archive_events_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events partitioned by calendar year and ISO week."""
+    return jobs.archive_events_by_week(tables.events(spark, data_dir), f"{storage.output_root(spark)}/archive")
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events without copies, first arrival kept."""
+    return jobs.store_deduped_events(
+        spark, tables.table_path(data_dir, "web_events"), f"{storage.output_root(spark)}/deduped_events"
+    )
+
+
+def funnel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the stored session table and weekly reports; returns funnel conversion."""
+    return jobs.run_pipeline(spark, tables.table_path(data_dir, "web_events"), f"{storage.output_root(spark)}/report")

@@ -7,9 +7,10 @@ from clickflow.plans import reports
 from tests.compare import diff, duck_rows, spark_rows
 
 NAMES = reference_sql_names()
+FOLDERS = ["sf0.001", "odd"]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_sql(spark, data_dir, name, folder):
     d = data_dir / folder
