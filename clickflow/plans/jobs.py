@@ -126,7 +126,7 @@ def backfill_revenue_weeks(events: DataFrame, table_path: str, first_week: int,
     )
     stored = events.sparkSession.read.parquet(table_path)
     return stored.where(F.col("week").between(first_week, last_week)).select(
-        "product", "week", "purchases", "revenue"
+        "product", F.col("week").cast("long").alias("week"), "purchases", "revenue"
     )
 
 

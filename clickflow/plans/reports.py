@@ -8,9 +8,22 @@ operators in ``clickflow.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.functions.joins import small_list
-from clickflow.operators import approx, event_metrics, flatten, metrics, paths, quality, revenue, sessions, traffic, users
+from clickflow.operators import (
+    approx,
+    event_metrics,
+    flatten,
+    metrics,
+    paths,
+    propensity,
+    quality,
+    revenue,
+    sessions,
+    traffic,
+    users,
+)
 from clickflow.plans import jobs, tables
 from clickflow.sources import sinks, storage
 
@@ -369,3 +382,21 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the stored session table and weekly reports; returns funnel conversion."""
     return jobs.run_pipeline(spark, tables.table_path(data_dir, "web_events"), f"{storage.output_root(spark)}/report")
+
+
+def backfill_revenue_weeks(spark: SparkSession, data_dir: str, first_week: int = 1, last_week: int = 5) -> DataFrame:
+    """Recompute weekly product revenue for a range of weeks in the stored revenue table."""
+    return jobs.backfill_revenue_weeks(
+        tables.events(spark, data_dir),
+        f"{storage.output_root(spark)}/revenue_by_product_week",
+        first_week,
+        last_week,
+    )
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability of the last two weeks' sessions, learnt from earlier sessions."""
+    events = tables.events(spark, data_dir)
+    table = sessions.session_table(tables.flat(spark, data_dir))
+    starts = events.groupBy("session_id").agg(F.min("event_timestamp").alias("first_ms"))
+    return propensity.purchase_propensity(propensity.session_features(table, starts))
