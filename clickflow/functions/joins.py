@@ -12,21 +12,24 @@ BROADCAST_MAX_ROWS = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    The check is one cheap counting job over a small dimension table; a
-    table that has grown past the bound is joined with an ordinary shuffle
-    join instead, so a broadcast never carries data that grows unchecked.
+    The check is one cheap counting job, meant for a dimension table read
+    from its own files (catalog, funnel order); a table that has grown past
+    the bound is joined with an ordinary shuffle join instead, so a
+    broadcast never carries data that grows unchecked. Tables derived from
+    the events are left to adaptive execution, which broadcasts them only
+    when their measured size is small.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
-def small_list(df: DataFrame, column: str, order_by: str, max_rows: int = 10_000) -> list:
-    """Values of a small parameter table (such as the funnel order) as a list.
+def small_rows(df: DataFrame, columns: list[str], order_by: str, max_rows: int = 10_000) -> list[tuple]:
+    """Rows of a small parameter table (such as the funnel order), in order.
 
     Raises if the table holds more than ``max_rows`` rows: this is for
     configuration tables, never for event data.
     """
-    rows = df.select(column, order_by).orderBy(order_by).limit(max_rows + 1).collect()
+    rows = df.select(*columns).orderBy(order_by).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"parameter table has more than {max_rows} rows")
-    return [r[0] for r in rows]
+    return [tuple(r) for r in rows]

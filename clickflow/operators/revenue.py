@@ -60,7 +60,9 @@ def with_usd_rate(purchases: DataFrame, fx_rates: DataFrame) -> DataFrame:
     rates = candidates.groupBy(keys["currency"], keys["event_date"]).agg(
         F.max_by(fixings["units_per_usd"], fixings["rate_date"]).alias("_fx")
     )
-    joined = purchases.join(broadcast_if_small(rates), ["currency", "event_date"], "left")
+    # The rate table is derived, so its size is known only at run time: AQE
+    # turns this join into a broadcast when the measured shuffle output is small.
+    joined = purchases.join(rates, ["currency", "event_date"], "left")
     rate = F.when(F.col("currency") == F.lit(BASE_CURRENCY), F.lit(1.0)).otherwise(F.col("_fx"))
     return joined.withColumn("rate", rate).withColumn("usd_amount", F.col("amount") / F.col("rate")).drop("_fx")
 

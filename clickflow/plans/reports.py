@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.joins import small_list
+from clickflow.functions.joins import small_rows
 from clickflow.operators import (
     approx,
     event_metrics,
@@ -198,9 +198,7 @@ def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _funnel(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
     order = tables.table(spark, data_dir, "funnel_steps")
-    steps = small_list(order, "step", "position")
-    positions = small_list(order, "position", "position")
-    return list(zip(steps, positions))
+    return [(s, int(p)) for s, p in small_rows(order, ["step", "position"], "position")]
 
 
 def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,3 +398,11 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sessions.session_table(tables.flat(spark, data_dir))
     starts = events.groupBy("session_id").agg(F.min("event_timestamp").alias("first_ms"))
     return propensity.purchase_propensity(propensity.session_features(table, starts))
+
+
+def funnel_conversion_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel conversion per step and week after removing sessions flagged as automated."""
+    events = tables.events(spark, data_dir)
+    bots = traffic.bot_sessions(events).where("is_bot").select("session_id")
+    summary = sessions.session_summary(flatten.flat_rows(events)).join(bots, "session_id", "left_anti")
+    return metrics.funnel_conversion(summary)
