@@ -1,22 +1,35 @@
-"""Session roll-ups of the flat parameter rows.
+"""Session roll-ups of the events' funnel parameters.
 
 A session (``session_id``; NULL is one session) may span several weeks.
-The fragment route groups by (session, year, week) and keeps, per session,
-only the fragment that holds its earliest event; the whole-span route keeps
-the session in one piece. Both choose the kept fragment before aggregating:
-a small per-session ``min(event_timestamp)`` (partially aggregated, so a hot
-session costs no more than a cold one) names the fragment, and a semi-join
-drops the others. The semi-join and the aggregation share one hash exchange
-on a struct key, which also groups NULL sessions and NULL weeks null-safely.
+The fragment route groups parameter rows by (session, year, week) and keeps,
+per session, only the fragment that holds its earliest event; the
+whole-span route keeps the session in one piece.
+
+The roll-up is built for large, skewed data:
+
+* The kept fragment and the session's user are named by one aggregate over
+  the *events* (one row per event, reading only the parameter keys), not
+  over the much larger flat rows.
+* The heavy aggregate reads only rows keyed ``step``, ``product``,
+  ``amount`` or ``currency`` (a small share of all parameters), plus one
+  marker row per session for its kept fragment. Both are unioned and
+  grouped once on a null-safe struct key (``session_id, year, week``): the
+  marker keeps sessions without funnel parameters and discards the other
+  fragments, with no join and a single shuffle.
+* The struct key spreads a session that spans many weeks (a monitoring
+  bot) over as many groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import calendar_year, iso_week, iso_year
-from clickflow.functions.ordering import earliest_user, joined_or_null, last_value, list_or_null, sorted_keys
+from clickflow.functions.ordering import joined_or_null, last_value, list_or_null, sorted_keys
+from clickflow.operators.flatten import flat_rows
 
 SESSION_COLUMNS = ["session_id", "user_pseudo_id", "week", "year", "steps", "product", "amount", "currency"]
 SUMMARY_COLUMNS = [
@@ -40,51 +53,90 @@ def _year_fn(calendar: str):
     raise ValueError("calendar must be 'gregorian' or 'iso'")
 
 
-def _fragments(
-    flat: DataFrame,
-    span: str,
-    calendar: str,
-    with_year: bool = True,
-) -> DataFrame:
-    """Flat rows of the kept fragment of each session, keyed by ``_frag``.
-
-    ``_frag`` is ``struct(session_id, year, week)`` (``year`` omitted when
-    ``with_year`` is False). For ``span="whole"`` every row is kept and the
-    key is the session alone; week and year come from the earliest time.
-    """
-    year_of = _year_fn(calendar)
+def _frag_key(ts: Column, span: str, calendar: str, with_year: bool = True) -> Column:
+    """The fragment a row (or a session's first event) belongs to."""
     if span == "whole":
-        return flat.withColumn("_frag", F.struct(F.col("session_id").alias("session_id")))
+        return F.struct(F.col("session_id").alias("session_id"))
     if span != "fragment":
         raise ValueError("span must be 'fragment' or 'whole'")
+    parts = [F.col("session_id").alias("session_id")]
+    if with_year:
+        parts.append(_year_fn(calendar)(ts).alias("year"))
+    parts.append(iso_week(ts).alias("week"))
+    return F.struct(*parts)
 
-    def frag_key(ts: Column) -> Column:
-        parts = [F.col("session_id").alias("session_id")]
-        if with_year:
-            parts.append(year_of(ts).alias("year"))
-        parts.append(iso_week(ts).alias("week"))
-        return F.struct(*parts)
 
-    keyed = flat.withColumn("_frag", frag_key(F.col("event_timestamp")))
-    first = flat.groupBy("session_id").agg(F.min("event_timestamp").alias("event_timestamp"))
-    keep = first.select(frag_key(F.col("event_timestamp")).alias("_frag"))
-    return keyed.join(keep, "_frag", "left_semi")
+def first_events(events: DataFrame) -> DataFrame:
+    """Per session: time and device of its earliest event that has parameters.
 
+    NULL times sort last and ties go to the smallest device id. Only the
+    parameter keys are read, so the scan skips the parameter values.
+    """
+    first = F.min(
+        F.struct(
+            F.col("event_timestamp").isNull().alias("n"),
+            F.col("event_timestamp").alias("t"),
+            F.col("user_pseudo_id").alias("u"),
+        )
+    )
+    return (
+        events.where(F.size(F.col("event_params.key")) > 0)
+        .groupBy("session_id")
+        .agg(first.alias("_first"))
+        .select("session_id", F.col("_first.t").alias("_t0"), F.col("_first.u").alias("_user"))
+    )
 
-def _whole_span_keys(grouped: DataFrame, calendar: str) -> DataFrame:
-    year_of = _year_fn(calendar)
-    return grouped.withColumn("week", iso_week(F.col("_t0"))).withColumn("year", year_of(F.col("_t0")))
 
+def _rollup(
+    markers: DataFrame,
+    rows: DataFrame,
+    span: str,
+    calendar: str,
+    aggs: Sequence[Column],
+    with_year: bool = True,
+) -> DataFrame:
+    """Group funnel rows and one marker per kept fragment; keep marked groups only."""
+    marked = markers.select(
+        _frag_key(F.col("_t0"), span, calendar, with_year).alias("_frag"),
+        F.lit(True).alias("_marker"),
+        "_t0",
+        "_user",
+    )
+    keyed = rows.select(
+        _frag_key(F.col("event_timestamp"), span, calendar, with_year).alias("_frag"),
+        F.lit(False).alias("_marker"),
+        "event_timestamp",
+        "param_pos",
+        "key",
+        "int_value",
+        "string_value",
+    )
+    both = keyed.unionByName(marked, allowMissingColumns=True)
+    grouped = (
+        both.groupBy("_frag")
+        .agg(
+            F.max("_marker").alias("_kept"),
+            F.max("_t0").alias("_t0"),
+            F.max("_user").alias("user_pseudo_id"),
+            *aggs,
+        )
+        .where(F.col("_kept"))
+        .withColumn("session_id", F.col("_frag.session_id"))
+    )
+    if span == "whole":
+        return grouped.withColumn("week", iso_week(F.col("_t0"))).withColumn(
+            "year", _year_fn(calendar)(F.col("_t0"))
+        )
+    grouped = grouped.withColumn("week", F.col("_frag.week"))
+    return grouped.withColumn("year", F.col("_frag.year")) if with_year else grouped
 
-def _frag_keys(grouped: DataFrame, with_year: bool = True) -> DataFrame:
-    out = grouped.withColumn("session_id", F.col("_frag.session_id")).withColumn("week", F.col("_frag.week"))
-    if with_year:
-        out = out.withColumn("year", F.col("_frag.year"))
-    return out
+
+def _funnel_rows(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return flat_rows(events).where(F.col("key").isin(*keys))
 
 
 def session_table(
-    flat: DataFrame,
+    events: DataFrame,
     span: str = "fragment",
     calendar: str = "gregorian",
     separator: str = "",
@@ -95,29 +147,32 @@ def session_table(
 ) -> DataFrame:
     """One row per session: ordered steps, joined products and currencies, summed amount.
 
-    ``flat`` must carry ``param_pos`` (see ``flat_rows``). Steps keep NULL
-    values and are ordered by (time, position in the event's list, value
-    with NULL first); ``steps`` is NULL when the session sent no step.
-    ``product`` and ``currency`` join their non-NULL values in that order
-    with ``separator``; ``amount`` sums the amount parameters. The user is
-    that of the earliest row, ties to the smallest id.
+    Steps keep NULL values and are ordered by (time, position in the
+    event's list, value with NULL first); ``steps`` is NULL when the
+    session sent no step. ``product`` and ``currency`` join their non-NULL
+    values in that order with ``separator``; ``amount`` sums the amount
+    parameters. The user is that of the earliest event, ties to the
+    smallest id. Events without parameters play no part.
 
     ``span="fragment"`` keeps the fragment of the (year, week) holding the
     session's earliest event, as the weekly reports do; ``span="whole"``
     aggregates the full session into the week of its earliest event.
     ``calendar="iso"`` uses ISO week-numbering years.
     """
-    rows = _fragments(flat, span, calendar)
     key = F.col("key")
-    grouped = rows.groupBy("_frag").agg(
-        earliest_user().alias("user_pseudo_id"),
-        F.min("event_timestamp").alias("_t0"),
-        sorted_keys(key == F.lit(step_key)).alias("_steps"),
-        sorted_keys(key == F.lit(product_key), drop_null_values=True).alias("_products"),
-        F.sum(F.when(key == F.lit(amount_key), F.col("int_value"))).cast("long").alias("amount"),
-        sorted_keys(key == F.lit(currency_key), drop_null_values=True).alias("_currencies"),
+    rows = _funnel_rows(events, [step_key, product_key, amount_key, currency_key])
+    grouped = _rollup(
+        first_events(events),
+        rows,
+        span,
+        calendar,
+        [
+            sorted_keys(key == F.lit(step_key)).alias("_steps"),
+            sorted_keys(key == F.lit(product_key), drop_null_values=True).alias("_products"),
+            F.sum(F.when(key == F.lit(amount_key), F.col("int_value"))).cast("long").alias("amount"),
+            sorted_keys(key == F.lit(currency_key), drop_null_values=True).alias("_currencies"),
+        ],
     )
-    grouped = _whole_span_keys(grouped.withColumn("session_id", F.col("_frag.session_id")), calendar) if span == "whole" else _frag_keys(grouped)
     return grouped.select(
         "session_id",
         "user_pseudo_id",
@@ -131,7 +186,7 @@ def session_table(
 
 
 def session_summary(
-    flat: DataFrame,
+    events: DataFrame,
     span: str = "fragment",
     calendar: str = "gregorian",
     separator: str = "",
@@ -149,19 +204,22 @@ def session_summary(
     vocabulary, so a bot session with millions of steps never builds and
     sorts one giant list in one task.
     """
-    rows = _fragments(flat, span, calendar)
     key = F.col("key")
     is_step = key == F.lit(step_key)
-    grouped = rows.groupBy("_frag").agg(
-        earliest_user().alias("user_pseudo_id"),
-        F.min("event_timestamp").alias("_t0"),
-        F.collect_set(F.when(is_step, F.col("string_value"))).alias("step_set"),
-        last_value(is_step).alias("last_step"),
-        sorted_keys(key == F.lit(product_key), drop_null_values=True).alias("_products"),
-        F.sum(F.when(key == F.lit(amount_key), F.col("int_value"))).cast("long").alias("amount"),
-        sorted_keys(key == F.lit(currency_key), drop_null_values=True).alias("_currencies"),
+    rows = _funnel_rows(events, [step_key, product_key, amount_key, currency_key])
+    grouped = _rollup(
+        first_events(events),
+        rows,
+        span,
+        calendar,
+        [
+            F.collect_set(F.when(is_step, F.col("string_value"))).alias("step_set"),
+            last_value(is_step).alias("last_step"),
+            sorted_keys(key == F.lit(product_key), drop_null_values=True).alias("_products"),
+            F.sum(F.when(key == F.lit(amount_key), F.col("int_value"))).cast("long").alias("amount"),
+            sorted_keys(key == F.lit(currency_key), drop_null_values=True).alias("_currencies"),
+        ],
     )
-    grouped = _whole_span_keys(grouped.withColumn("session_id", F.col("_frag.session_id")), calendar) if span == "whole" else _frag_keys(grouped)
     return grouped.select(
         "session_id",
         "user_pseudo_id",
@@ -192,25 +250,31 @@ def summarize_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def step_paths(flat: DataFrame, step_key: str = "step") -> DataFrame:
+def _step_rollup(events: DataFrame, step_key: str, aggs: Sequence[Column]) -> DataFrame:
+    steps = flat_rows(events).where(F.col("key") == F.lit(step_key))
+    firsts = steps.groupBy("session_id").agg(F.min("event_timestamp").alias("_t0"))
+    markers = firsts.withColumn("_user", F.lit(None).cast("string"))
+    return _rollup(markers, steps, "fragment", "gregorian", aggs, with_year=False)
+
+
+def step_paths(events: DataFrame, step_key: str = "step") -> DataFrame:
     """Per session, the ordered step values of one week, years ignored.
 
     Only step rows take part: the kept week is that of the session's
     earliest step row, so it can differ from ``session_table``'s week.
     Sessions without step rows are absent.
     """
-    steps = flat.where(F.col("key") == F.lit(step_key))
-    rows = _fragments(steps, "fragment", "gregorian", with_year=False)
-    grouped = rows.groupBy("_frag").agg(sorted_keys(F.lit(True)).alias("_steps"))
-    return _frag_keys(grouped, with_year=False).select("session_id", "week", list_or_null(F.col("_steps")).alias("steps"))
+    is_step = F.col("key") == F.lit(step_key)
+    grouped = _step_rollup(events, step_key, [sorted_keys(is_step).alias("_steps")])
+    return grouped.select("session_id", "week", list_or_null(F.col("_steps")).alias("steps"))
 
 
-def step_path_summary(flat: DataFrame, step_key: str = "step") -> DataFrame:
+def step_path_summary(events: DataFrame, step_key: str = "step") -> DataFrame:
     """``step_paths`` reduced to ``step_set`` and ``last_step`` per session."""
-    steps = flat.where(F.col("key") == F.lit(step_key))
-    rows = _fragments(steps, "fragment", "gregorian", with_year=False)
-    grouped = rows.groupBy("_frag").agg(
-        F.collect_set("string_value").alias("step_set"),
-        last_value(F.lit(True)).alias("last_step"),
+    is_step = F.col("key") == F.lit(step_key)
+    grouped = _step_rollup(
+        events,
+        step_key,
+        [F.collect_set(F.when(is_step, F.col("string_value"))).alias("step_set"), last_value(is_step).alias("last_step")],
     )
-    return _frag_keys(grouped, with_year=False).select("session_id", "week", "step_set", "last_step")
+    return grouped.select("session_id", "week", "step_set", "last_step")

@@ -68,7 +68,7 @@ def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
 def quality_details(events: DataFrame, funnel_steps: DataFrame) -> dict[str, DataFrame]:
     """The six data-quality checks over one events table, as lazy DataFrames."""
     flat = flatten.flat_rows(events)
-    table = sessions.session_table(flat)
+    table = sessions.session_table(events)
     return {
         "check_completeness": quality.check_completeness(events),
         "check_value_types": quality.check_value_types(flat),
@@ -97,7 +97,7 @@ def run_pipeline(spark: SparkSession, events_path: str, out_dir: str) -> DataFra
     once. Returns the funnel conversion rows.
     """
     events = sinks.replace_table(load_events(spark, events_path), f"{out_dir}/events")
-    table = sinks.replace_table(sessions.session_table(flatten.flat_rows(events)), f"{out_dir}/sessions")
+    table = sinks.replace_table(sessions.session_table(events), f"{out_dir}/sessions")
     summary = sessions.summarize_sessions(table)
     sinks.replace_table(metrics.revenue_by_product_week(summary), f"{out_dir}/revenue_by_product_week")
     sinks.replace_table(metrics.step_reach_by_week(summary), f"{out_dir}/step_reach_by_week")
@@ -115,7 +115,7 @@ def backfill_revenue_weeks(events: DataFrame, table_path: str, first_week: int,
     """
     if first_week > last_week:
         raise ValueError("first_week must not exceed last_week")
-    summary = sessions.session_summary(flatten.flat_rows(events))
+    summary = sessions.session_summary(events)
     rows = metrics.revenue_by_product_week(summary).where(F.col("week").between(first_week, last_week))
     (
         rows.repartition("week")
@@ -143,7 +143,7 @@ def refresh_sessions(all_events: DataFrame, new_events: DataFrame, table_path: s
     spark = all_events.sparkSession
     touched = new_events.select(F.struct("session_id").alias("_s")).distinct()
     affected = all_events.withColumn("_s", F.struct("session_id")).join(touched, "_s", "left_semi").drop("_s")
-    recomputed = sessions.session_table(flatten.flat_rows(affected))
+    recomputed = sessions.session_table(affected)
     previous = storage.read_snapshot(spark, table_path)
     if previous is None:
         merged = recomputed

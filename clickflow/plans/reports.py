@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.functions import calendar
 from clickflow.functions.joins import small_rows
 from clickflow.operators import (
     approx,
@@ -25,6 +26,7 @@ from clickflow.operators import (
     users,
 )
 from clickflow.plans import jobs, tables
+from clickflow.sources import events as sources_events
 from clickflow.sources import sinks, storage
 
 
@@ -35,17 +37,17 @@ def flatten_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, kept fragment of its first week."""
-    return sessions.session_table(tables.flat(spark, data_dir))
+    return sessions.session_table(tables.events(spark, data_dir))
 
 
 def session_table_whole_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, whole sessions across week and year ends."""
-    return sessions.session_table(tables.flat(spark, data_dir), span="whole")
+    return sessions.session_table(tables.events(spark, data_dir), span="whole")
 
 
 def step_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered step values of each session's first week with steps."""
-    return sessions.step_paths(tables.flat(spark, data_dir))
+    return sessions.step_paths(tables.events(spark, data_dir))
 
 
 def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def preview_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 
 def _summary(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return sessions.session_summary(tables.flat(spark, data_dir), **kw)
+    return sessions.session_summary(tables.events(spark, data_dir), **kw)
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,20 +111,20 @@ def distinct_users_by_step_week(spark: SparkSession, data_dir: str) -> DataFrame
 
 def step_conversion_from_events(spark: SparkSession, data_dir: str, step: str = "landing") -> DataFrame:
     """Unrounded conversion of one step per week over step paths."""
-    return metrics.step_conversion_from_paths(sessions.step_path_summary(tables.flat(spark, data_dir)), step)
+    return metrics.step_conversion_from_paths(sessions.step_path_summary(tables.events(spark, data_dir)), step)
 
 
 def funnel_conversion_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion of every step per week over step paths."""
-    return metrics.funnel_conversion_from_paths(sessions.step_path_summary(tables.flat(spark, data_dir)))
+    return metrics.funnel_conversion_from_paths(sessions.step_path_summary(tables.events(spark, data_dir)))
 
 
 def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the session route and the event route to conversion disagree."""
-    flat = tables.flat(spark, data_dir)
+    events = tables.events(spark, data_dir)
     return metrics.route_reconciliation(
-        metrics.funnel_conversion(sessions.session_summary(flat)),
-        metrics.funnel_conversion_from_paths(sessions.step_path_summary(flat)),
+        metrics.funnel_conversion(sessions.session_summary(events)),
+        metrics.funnel_conversion_from_paths(sessions.step_path_summary(events)),
     )
 
 
@@ -395,7 +397,7 @@ def backfill_revenue_weeks(spark: SparkSession, data_dir: str, first_week: int =
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probability of the last two weeks' sessions, learnt from earlier sessions."""
     events = tables.events(spark, data_dir)
-    table = sessions.session_table(tables.flat(spark, data_dir))
+    table = sessions.session_table(events)
     starts = events.groupBy("session_id").agg(F.min("event_timestamp").alias("first_ms"))
     return propensity.purchase_propensity(propensity.session_features(table, starts))
 
@@ -404,5 +406,59 @@ def funnel_conversion_without_bots(spark: SparkSession, data_dir: str) -> DataFr
     """Funnel conversion per step and week after removing sessions flagged as automated."""
     events = tables.events(spark, data_dir)
     bots = traffic.bot_sessions(events).where("is_bot").select("session_id")
-    summary = sessions.session_summary(flatten.flat_rows(events)).join(bots, "session_id", "left_anti")
+    summary = sessions.session_summary(events).join(bots, "session_id", "left_anti")
     return metrics.funnel_conversion(summary)
+
+
+# Sources and sinks ------------------------------------------------------------
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event files as scanned, every column."""
+    return sources_events.read_events(spark, tables.table_path(data_dir, "web_events"))
+
+
+def conform_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six declared event columns with their declared types."""
+    return tables.events(spark, data_dir)
+
+
+def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its calendar year and ISO week."""
+    return calendar.calendar_keys(tables.events(spark, data_dir))
+
+
+def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the session table, replacing any earlier copy, and read it back."""
+    return sinks.replace_table(session_table(spark, data_dir), f"{storage.output_root(spark)}/sessions")
+
+
+def register_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the events and the flat view so SQL can read them; query the flat view by name."""
+    events = sinks.register_view(tables.events(spark, data_dir), "events")
+    sinks.register_view(flatten.flatten_params(events), "events_unnested")
+    return spark.sql(
+        "SELECT event_timestamp, event_name, key, int_value, string_value, user_id, user_pseudo_id, session_id "
+        "FROM events_unnested"
+    )
+
+
+def write_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write funnel conversion as JSON records (NULL fields kept) and read them back."""
+    path = f"{storage.output_root(spark)}/funnel_conversion_json"
+    result = funnel_conversion(spark, data_dir)
+    sinks.write_json_records(result, path)
+    return spark.read.schema(result.schema).json(path)
+
+
+def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` events in a repeatable order (time, session, device, name)."""
+    ordered = tables.events(spark, data_dir).orderBy(
+        F.col("event_timestamp").asc_nulls_last(), "session_id", "user_pseudo_id", "event_name"
+    )
+    return sinks.preview(ordered, n)
+
+
+def run_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full refresh job (same as ``funnel_report_job``)."""
+    return funnel_report_job(spark, data_dir)

@@ -140,7 +140,7 @@ def test_identity_components_long_chain(spark):
 
 
 def test_purchase_probability_matches_value_iteration(spark, sf01):
-    table = sessions.session_table(tables.flat(spark, sf01))
+    table = sessions.session_table(tables.events(spark, sf01))
     probs = paths.next_step_probabilities(table)
     funnel = [("landing", 1), ("checkout", 2), ("login-options", 3), ("sign-up", 4), ("purchase", 5)]
     got = {r.step: r.reach_probability for r in paths.purchase_probability_by_step(spark, probs, funnel).collect()}
@@ -197,7 +197,7 @@ def test_propensity_beats_base_rate(spark, sf01):
     from clickflow.operators import propensity
 
     events = tables.events(spark, sf01)
-    table = sessions.session_table(flatten.flat_rows(events))
+    table = sessions.session_table(events)
     starts = events.groupBy("session_id").agg(F.min("event_timestamp").alias("first_ms"))
     scored = propensity.purchase_propensity(propensity.session_features(table, starts)).toPandas()
     assert len(scored) > 50

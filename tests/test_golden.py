@@ -19,22 +19,22 @@ def expect(*rs):
 
 @pytest.fixture(scope="module")
 def f1(spark):
-    return flatten.flat_rows(events_df(spark, F1))
+    return events_df(spark, F1)
 
 
 @pytest.fixture(scope="module")
 def f2(spark):
-    return flatten.flat_rows(events_df(spark, F2))
+    return events_df(spark, F2)
 
 
 def test_f1_flat_rows(f1):
-    assert f1.count() == 26
+    assert flatten.flat_rows(f1).count() == 26
 
 
 def test_f1_revenue(f1):
     s = sessions.session_summary(f1)
     assert rows(metrics.revenue_by_product_week(s)) == expect(("A", 10, 1, 100), ("B", 11, 2, 120))
-    assert rows(event_metrics.revenue_from_events(f1)) == expect(("A", 100, 1, 10), ("B", 120, 2, 11))
+    assert rows(event_metrics.revenue_from_events(flatten.flat_rows(f1))) == expect(("A", 100, 1, 10), ("B", 120, 2, 11))
 
 
 def test_f1_reach_and_conversion(f1):
@@ -57,7 +57,7 @@ def test_f1_reach_and_conversion(f1):
 
 
 def test_f1_events_route(f1):
-    assert rows(event_metrics.distinct_users_by_step_week(f1)) == expect(
+    assert rows(event_metrics.distinct_users_by_step_week(flatten.flat_rows(f1))) == expect(
         ("landing", 2, 10), ("checkout", 2, 10), ("login-options", 1, 10), ("sign-up", 1, 10), ("purchase", 1, 10),
         ("landing", 3, 11), ("checkout", 3, 11), ("login-options", 1, 11), ("purchase", 2, 11),
     )
@@ -66,12 +66,13 @@ def test_f1_events_route(f1):
 
 
 def test_f1_checks_pass(spark, f1):
-    events = events_df(spark, F1)
+    events = f1
+    flat = flatten.flat_rows(f1)
     table = sessions.session_table(f1)
     assert all(v == 0 for _, v in quality.check_completeness(events).collect())
-    assert all(v == 0 for _, v in quality.check_value_types(f1).collect())
-    assert quality.check_ranges(f1).count() == 0
-    assert quality.check_session_uniqueness(f1).count() == 0
+    assert all(v == 0 for _, v in quality.check_value_types(flat).collect())
+    assert quality.check_ranges(flat).count() == 0
+    assert quality.check_session_uniqueness(flat).count() == 0
     assert quality.check_purchase_congruence(table).count() == 0
     assert quality.check_step_order(table, funnel_df(spark)).count() == 0
 
@@ -126,8 +127,8 @@ def test_f2_metrics(f2):
 
 
 def test_f2_events_route(f2):
-    assert rows(event_metrics.revenue_from_events(f2)) == expect(("A", 30, 2, 10), ("B", 30, 2, 10), ("C", 5, 1, 11))
-    assert rows(event_metrics.distinct_users_by_step_week(f2)) == expect(
+    assert rows(event_metrics.revenue_from_events(flatten.flat_rows(f2))) == expect(("A", 30, 2, 10), ("B", 30, 2, 10), ("C", 5, 1, 11))
+    assert rows(event_metrics.distinct_users_by_step_week(flatten.flat_rows(f2))) == expect(
         ("landing", 4, 10), ("checkout", 2, 10), ("purchase", 2, 10), (None, 1, 10), ("landing", 1, 11),
         ("purchase", 1, 11), ("landing", 3, 52), ("checkout", 1, 52), ("landing", 1, None),
     )
@@ -144,14 +145,15 @@ def test_f2_events_route(f2):
 
 
 def test_f2_checks(spark, f2):
-    events = events_df(spark, F2)
+    events = f2
+    flat = flatten.flat_rows(f2)
     table = sessions.session_table(f2)
     assert rows(quality.check_completeness(events)) == expect(
         ("event_timestamp", 1), ("event_name", 0), ("event_params", 2), ("user_pseudo_id", 0), ("session_id", 2)
     )
-    assert rows(quality.check_value_types(f2)) == expect(("step", 1), ("product", 0), ("amount", 0), ("currency", 0))
-    assert rows(quality.check_ranges(f2)) == expect((19, -5))
-    assert rows(quality.check_session_uniqueness(f2)) == expect((11, 2), (21, 2))
+    assert rows(quality.check_value_types(flat)) == expect(("step", 1), ("product", 0), ("amount", 0), ("currency", 0))
+    assert rows(quality.check_ranges(flat)) == expect((19, -5))
+    assert rows(quality.check_session_uniqueness(flat)) == expect((11, 2), (21, 2))
     assert rows(quality.check_purchase_congruence(table)) == expect((19,))
     assert rows(quality.check_step_order(table, funnel_df(spark))) == expect((18, "checkout", "landing"))
 
@@ -173,10 +175,9 @@ def test_hostile_step_name_and_empty_input(spark):
     rows_ = build([(1, "u1", "2023-03-06T10:00", ["it's", "landing"])])
     from clickflow.sources.events import EVENT_SCHEMA
 
-    flat = flatten.flat_rows(spark.createDataFrame(rows_, EVENT_SCHEMA))
-    s = sessions.session_summary(flat)
+    s = sessions.session_summary(spark.createDataFrame(rows_, EVENT_SCHEMA))
     assert rows(metrics.step_conversion(s, "it's")) == expect((1, 0, 100.0, "it's", 10, 2023))
-    empty = flatten.flat_rows(spark.createDataFrame([], EVENT_SCHEMA))
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
     assert metrics.funnel_conversion(sessions.session_summary(empty)).count() == 0
 
 
@@ -188,5 +189,5 @@ def test_same_millisecond_steps_ordered_by_position_then_value(spark):
         (ts, "e", [("step", (None, "checkout")), ("step", (None, "landing"))], None, "u", 1),
         (ts, "e", [("step", (None, "b")), ("step", (None, "a"))], None, "u", 1),
     ]
-    table = sessions.session_table(flatten.flat_rows(spark.createDataFrame(data, EVENT_SCHEMA)))
+    table = sessions.session_table(spark.createDataFrame(data, EVENT_SCHEMA))
     assert table.first()["steps"] == ["b", "checkout", "a", "landing"]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.operators import flatten, quality, sessions
+from clickflow.operators import quality, sessions
 from clickflow.plans import jobs, tables
 from clickflow.sources import storage
 from clickflow.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, conform_events
@@ -61,10 +61,10 @@ def test_refresh_equals_rebuild(spark, data_dir, out, cutoff):
     c = F.lit(cutoff).cast("timestamp")
     old = raw.where(F.col("ingested_at") < c).select(*EVENT_COLUMNS)
     new = raw.where(F.col("ingested_at") >= c).select(*EVENT_COLUMNS)
-    storage.write_snapshot(sessions.session_table(flatten.flat_rows(old)), f"{out}/sessions")
+    storage.write_snapshot(sessions.session_table(old), f"{out}/sessions")
     everything = raw.select(*EVENT_COLUMNS)
     refreshed = jobs.refresh_sessions(everything, new, f"{out}/sessions")
-    assert bag(refreshed) == bag(sessions.session_table(flatten.flat_rows(everything)))
+    assert bag(refreshed) == bag(sessions.session_table(everything))
     assert storage.committed_versions(spark, f"{out}/sessions") == [1, 2]
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from clickflow.operators import flatten, metrics, sessions
+from clickflow.operators import metrics, sessions
 from clickflow.plans import tables
 from clickflow.sources.events import EVENT_COLUMNS
 from clickflow.streaming import ingest, volume
@@ -50,9 +50,9 @@ def test_session_maintenance_equals_batch(spark, data_dir, tmp_path):
     stream_sessions.start_session_maintenance(spark, str(src), out, ckpt, reports, 1).awaitTermination()
     (src / files[0].name).write_bytes(files[0].read_bytes())
     stream_sessions.start_session_maintenance(spark, str(src), out, ckpt, reports, 1).awaitTermination()
-    flat = flatten.flat_rows(tables.events(spark, str(data_dir / "odd")))
-    assert bag(stream_sessions.read_sessions(spark, out)) == bag(sessions.session_table(flat))
-    summary = sessions.session_summary(flat)
+    events = tables.events(spark, str(data_dir / "odd"))
+    assert bag(stream_sessions.read_sessions(spark, out)) == bag(sessions.session_table(events))
+    summary = sessions.session_summary(events)
     assert bag(stream_sessions.read_report(spark, out, "funnel_conversion")) == bag(metrics.funnel_conversion(summary))
     assert bag(stream_sessions.read_report(spark, out, "revenue_by_product_week")) == bag(
         metrics.revenue_by_product_week(summary)
