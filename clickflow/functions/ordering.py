@@ -50,8 +50,3 @@ def last_value(predicate: Column, value: str = "string_value") -> Column:
     group's whole list, so a hot group costs no more memory than a cold one.
     """
     return F.max_by(F.when(predicate, F.col(value)), F.when(predicate, row_order_key(value)))
-
-
-def earliest_user(user: str = "user_pseudo_id", ts: str = "event_timestamp") -> Column:
-    """Aggregate: the user of the earliest row (NULL times last), ties to the smallest id."""
-    return F.min(F.struct(F.col(ts).isNull().alias("n"), F.col(ts).alias("t"), F.col(user).alias("u")))["u"]

@@ -24,7 +24,8 @@ from clickflow.functions.rates import conversion_rate
 FUNNEL_STEPS = ("landing", "checkout", "login-options", "sign-up", "purchase")
 
 
-def _column_name(step: str) -> str:
+def step_column(step: str) -> str:
+    """Column name of a step in the reach reports (``login-options`` becomes ``login_options``)."""
     return step.replace("-", "_")
 
 
@@ -56,10 +57,10 @@ def step_reach_by_week(sessions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS)
     number is kept, so a week number shared by two years shows one of them.
     """
     counts = [
-        F.count_if(F.array_contains("step_set", F.lit(s))).cast("long").alias(_column_name(s)) for s in steps
+        F.count_if(F.array_contains("step_set", F.lit(s))).cast("long").alias(step_column(s)) for s in steps
     ]
     per_year = sessions.groupBy("year", "week").agg(*counts)
-    return _smallest_year_per_week(per_year).select(*[_column_name(s) for s in steps], "year", "week")
+    return _smallest_year_per_week(per_year).select(*[step_column(s) for s in steps], "year", "week")
 
 
 def _step_counts(sessions: DataFrame, step: str, by: Sequence[str]) -> DataFrame:

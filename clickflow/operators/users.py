@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.rates import conversion_rate
-from clickflow.operators.metrics import FUNNEL_STEPS, _column_name
+from clickflow.operators.metrics import FUNNEL_STEPS, step_column
 from clickflow.sources.storage import checkpoint_dir
 
 
@@ -58,11 +58,11 @@ def step_reach_users_by_week(sessions: DataFrame, steps: Sequence[str] = FUNNEL_
     """Distinct devices reaching each named step per (year, week); no year discarded."""
     counts = [
         F.count_distinct(F.when(F.array_contains("step_set", F.lit(s)), F.col("user_pseudo_id"))).alias(
-            _column_name(s)
+            step_column(s)
         )
         for s in steps
     ]
-    return sessions.groupBy("year", "week").agg(*counts).select("year", "week", *[_column_name(s) for s in steps])
+    return sessions.groupBy("year", "week").agg(*counts).select("year", "week", *[step_column(s) for s in steps])
 
 
 def funnel_conversion_by_user(sessions: DataFrame, digits: int | None = 2) -> DataFrame:
