@@ -24,12 +24,17 @@ def ingest_events_table(spark: SparkSession, events_path: str, table_path: str)
 def archive_events_by_week(events: DataFrame, archive_path: str) -> DataFrame:
     """Store events partitioned by calendar year and ISO week; a rerun replaces the archive.
 
-    Readers of one week then scan one folder only (partition pruning).
+    Readers of one week then scan one folder only (partition pruning). The
+    rows are range-partitioned on (year, week, time) before writing, so a
+    large week is spread over many tasks while each task writes into only
+    one or two week folders; hash-partitioning on (year, week) alone would
+    send a whole week to one task.
     """
     keyed = events.withColumn("year", calendar_year("event_timestamp")).withColumn(
         "week", iso_week("event_timestamp")
     )
-    keyed.repartition("year", "week").write.mode("overwrite").partitionBy("year", "week").parquet(archive_path)
+    ranged = keyed.repartitionByRange("year", "week", "event_timestamp")
+    ranged.write.mode("overwrite").partitionBy("year", "week").parquet(archive_path)
     return events.sparkSession.read.parquet(archive_path).select(*events.columns, "year", "week")
 
 
@@ -89,14 +94,17 @@ def data_quality_job(events: DataFrame, funnel_steps: DataFrame, out_dir: str) -
 
 
 def run_pipeline(spark: SparkSession, events_path: str, out_dir: str) -> DataFrame:
-    """Full refresh: events, sessions, weekly revenue, step reach and funnel conversion.
-
-    Stores the conformed events, the session table, the revenue and reach
-    reports, and the funnel conversion as JSON records (NULL fields kept).
-    The metrics read the stored session table, so the session roll-up runs
-    once. Returns the funnel conversion rows.
+    """Full refresh: sessions, weekly revenue, step reach and funnel conversion.
+
+    Reads the raw event files with the declared six-column schema, stores
+    the session table, the revenue and reach reports, and the funnel
+    conversion as Parquet and as JSON records (NULL fields kept). The events
+    are not copied: at scale that would rewrite the whole input on every
+    refresh (``ingest_events_table`` stores them when a copy is wanted). The
+    metrics read the stored session table, so the session roll-up runs once.
+    Returns the funnel conversion rows.
     """
-    events = sinks.replace_table(load_events(spark, events_path), f"{out_dir}/events")
+    events = load_events(spark, events_path)
     table = sinks.replace_table(sessions.session_table(events), f"{out_dir}/sessions")
     summary = sessions.summarize_sessions(table)
     sinks.replace_table(metrics.revenue_by_product_week(summary), f"{out_dir}/revenue_by_product_week")

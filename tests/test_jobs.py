@@ -96,7 +96,7 @@ def test_pipeline_outputs_and_json(spark, data_dir, out):
     assert len(lines) == funnel.count()
     assert all(set(json.loads(ln)) == {"total", "dropped", "conversion_rate", "step", "week", "year"} for ln in lines)
     assert any(json.loads(ln)["week"] is None for ln in lines) == (funnel.where("week is null").count() > 0)
-    for name in ("events", "sessions", "revenue_by_product_week", "step_reach_by_week"):
+    for name in ("sessions", "revenue_by_product_week", "step_reach_by_week"):
         assert spark.read.parquet(f"{out}/p/{name}").count() > 0
 
 
