@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import calendar_year, iso_week, iso_year
@@ -278,3 +278,87 @@ def step_path_summary(events: DataFrame, step_key: str = "step") -> DataFrame:
         [F.collect_set(F.when(is_step, F.col("string_value"))).alias("step_set"), last_value(is_step).alias("last_step")],
     )
     return grouped.select("session_id", "week", "step_set", "last_step")
+
+
+# Mergeable fragment state ----------------------------------------------------
+#
+# A fragment's aggregates can be merged: the earliest event is a minimum,
+# the ordered lists are sorted unions of their sort keys and the amount is
+# a sum. Batches of events can therefore be reduced to fragment partials
+# independently, stored, and merged later; the session table follows from
+# the merged fragments. This is what lets incremental and streaming jobs
+# avoid rescanning raw events.
+
+PARTIAL_COLUMNS = ["_frag", "_first", "_steps", "_products", "_currencies", "amount"]
+
+
+def fragment_partials(
+    events: DataFrame,
+    step_key: str = "step",
+    product_key: str = "product",
+    amount_key: str = "amount",
+    currency_key: str = "currency",
+) -> DataFrame:
+    """One partial per (session, year, week) fragment present in ``events``.
+
+    ``_first`` is the earliest event with parameters (time with NULL last,
+    device); ``_steps``, ``_products`` and ``_currencies`` hold sorted keys
+    ``(n, t, p, v)`` of the funnel values; ``amount`` sums the amounts.
+    """
+    first = F.struct(
+        F.col("event_timestamp").isNull().alias("n"),
+        F.col("event_timestamp").alias("t"),
+        F.col("user_pseudo_id").alias("u"),
+    )
+    frag = _frag_key(F.col("event_timestamp"), "fragment", "gregorian")
+    heads = events.where(F.size(F.col("event_params.key")) > 0).select(frag.alias("_frag"), first.alias("_head"))
+    rows = _funnel_rows(events, [step_key, product_key, amount_key, currency_key]).select(
+        frag.alias("_frag"), "event_timestamp", "param_pos", "key", "int_value", "string_value"
+    )
+    key = F.col("key")
+    return (
+        rows.unionByName(heads, allowMissingColumns=True)
+        .groupBy("_frag")
+        .agg(
+            F.min("_head").alias("_first"),
+            sorted_keys(key == F.lit(step_key)).alias("_steps"),
+            sorted_keys(key == F.lit(product_key), drop_null_values=True).alias("_products"),
+            sorted_keys(key == F.lit(currency_key), drop_null_values=True).alias("_currencies"),
+            F.sum(F.when(key == F.lit(amount_key), F.col("int_value"))).cast("long").alias("amount"),
+        )
+    )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Merge partials of the same fragment (from several batches) into one."""
+
+    def merged(c: str) -> Column:
+        return F.array_sort(F.flatten(F.collect_list(c)))
+
+    return partials.groupBy("_frag").agg(
+        F.min("_first").alias("_first"),
+        merged("_steps").alias("_steps"),
+        merged("_products").alias("_products"),
+        merged("_currencies").alias("_currencies"),
+        F.sum("amount").alias("amount"),
+    )
+
+
+def sessions_from_fragments(fragments: DataFrame, separator: str = "") -> DataFrame:
+    """The session table from merged fragments: each session keeps its earliest fragment.
+
+    Fragments of one session are few (one per week it touched), so choosing
+    the earliest is a window over a handful of rows per session.
+    """
+    w = Window.partitionBy(F.col("_frag.session_id")).orderBy(F.col("_first").asc_nulls_last())
+    kept = fragments.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return kept.select(
+        F.col("_frag.session_id").alias("session_id"),
+        F.col("_first.u").alias("user_pseudo_id"),
+        F.col("_frag.week").alias("week"),
+        F.col("_frag.year").alias("year"),
+        list_or_null(F.col("_steps")).alias("steps"),
+        joined_or_null(F.col("_products"), separator).alias("product"),
+        "amount",
+        joined_or_null(F.col("_currencies"), separator).alias("currency"),
+    )

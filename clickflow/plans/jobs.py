@@ -138,20 +138,29 @@ def backfill_revenue_weeks(events: DataFrame, table_path: str, first_week: int,
     )
 
 
-def refresh_sessions(all_events: DataFrame, new_events: DataFrame, table_path: str) -> DataFrame:
-    """Merge the sessions touched by newly arrived events into the stored session table.
-
-    ``all_events`` holds every event so far, the new ones included (the
-    stored events table after this batch was appended); ``new_events`` is
-    the batch. Each touched session is recomputed from all of its rows, so
-    a late row can change its steps, product, amount, user or kept week;
-    untouched sessions keep their stored rows. The result is written as a
-    new snapshot version, so a failed run leaves the previous table readable.
+def refresh_sessions(new_events: DataFrame, state_dir: str, table_path: str, batch_id: int) -> DataFrame:
+    """Merge newly arrived events into the stored session table.
+
+    ``state_dir`` holds the fragment partials of every earlier batch, one
+    folder per batch id. This batch's events are reduced to partials and
+    stored under ``batch=<batch_id>`` (replacing that folder, so a rerun of
+    the same batch counts once). Each session the batch touches is then
+    recomputed by merging all of its partials, so a late row can change its
+    steps, product, amount, user or kept week; untouched sessions keep their
+    stored rows. Only the small partials are read back, never the raw events.
+    The table is written as a new snapshot version, so a failed run leaves
+    the previous table readable and can simply be rerun.
     """
-    spark = all_events.sparkSession
-    touched = new_events.select(F.struct("session_id").alias("_s")).distinct()
-    affected = all_events.withColumn("_s", F.struct("session_id")).join(touched, "_s", "left_semi").drop("_s")
-    recomputed = sessions.session_table(affected)
+    spark = new_events.sparkSession
+    batch_path = f"{state_dir.rstrip('/')}/batch={batch_id}"
+    sessions.fragment_partials(new_events).write.mode("overwrite").parquet(batch_path)
+    fresh = spark.read.parquet(batch_path)
+    touched = fresh.select(F.struct(F.col("_frag.session_id").alias("session_id")).alias("_s")).distinct()
+    state = spark.read.parquet(state_dir).select(*sessions.PARTIAL_COLUMNS)
+    affected = state.withColumn("_s", F.struct(F.col("_frag.session_id").alias("session_id"))).join(
+        touched, "_s", "left_semi"
+    )
+    recomputed = sessions.sessions_from_fragments(sessions.merge_partials(affected.drop("_s")))
     previous = storage.read_snapshot(spark, table_path)
     if previous is None:
         merged = recomputed

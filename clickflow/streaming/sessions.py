@@ -2,17 +2,19 @@
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. the batch's events are stored under ``events/batch_id=<id>``, replacing
-   that folder, so a batch replayed after a crash is stored once;
-2. the sessions the batch touches are recomputed from all of their stored
-   rows and merged into the session table, which is written as a new
-   snapshot version (``refresh_sessions``), so late rows, even days late,
-   change their session as a full rebuild would;
+1. the batch's events are reduced to fragment partials (per session and
+   week: earliest event, sorted step, product and currency keys, amount)
+   and stored in the query's checkpoint folder under ``batch=<id>``,
+   replacing that folder, so a batch replayed after a crash counts once;
+2. the sessions the batch touches are recomputed by merging all of their
+   partials and merged into the session table, written as a new snapshot
+   version (``refresh_sessions``), so late rows, even days late, change
+   their session as a full rebuild would;
 3. the requested weekly reports are recomputed from the new session table
    and stored, replacing the previous ones.
 
-The stored events and session snapshots are the state that survives
-restarts; the checkpoint records which batches are done. Any batch
+The partials are the per-session state kept across micro-batches; they are
+far smaller than the raw events, which are never read back. Any batch
 boundaries give the same final tables.
 """
 
@@ -36,18 +38,14 @@ REPORTS = {
 }
 
 
-def session_batch_handler(out_dir: str, reports: Sequence[str] = ()):
+def session_batch_handler(out_dir: str, state_dir: str, reports: Sequence[str] = ()):
     """The ``foreachBatch`` function maintaining sessions and ``reports`` under ``out_dir``."""
     unknown = set(reports) - set(REPORTS)
     if unknown:
         raise ValueError(f"unknown reports: {sorted(unknown)}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
-        new = spark.read.parquet(f"{out_dir}/events/batch_id={batch_id}")
-        everything = spark.read.parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
-        table = jobs.refresh_sessions(everything, new, f"{out_dir}/sessions")
+        table = jobs.refresh_sessions(batch.select(*EVENT_COLUMNS), state_dir, f"{out_dir}/sessions", batch_id)
         summary = sessions.summarize_sessions(table)
         for name in reports:
             sinks.replace_table(REPORTS[name](summary), f"{out_dir}/{name}")
@@ -65,11 +63,15 @@ def start_session_maintenance(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the session table (and ``reports``) from event files arriving in ``source_path``."""
+    """Start maintaining the session table (and ``reports``) from event files arriving in ``source_path``.
+
+    The fragment partials live in ``<checkpoint_path>/fragments`` next to
+    Spark's own progress records, so a restart from the checkpoint resumes
+    with its state.
+    """
     events = conform_events(event_stream(spark, source_path, max_files_per_trigger))
-    writer = events.writeStream.foreachBatch(session_batch_handler(out_dir, reports)).option(
-        "checkpointLocation", checkpoint_path
-    )
+    handler = session_batch_handler(out_dir, f"{checkpoint_path.rstrip('/')}/fragments", reports)
+    writer = events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -61,11 +61,22 @@ def test_refresh_equals_rebuild(spark, data_dir, out, cutoff):
     c = F.lit(cutoff).cast("timestamp")
     old = raw.where(F.col("ingested_at") < c).select(*EVENT_COLUMNS)
     new = raw.where(F.col("ingested_at") >= c).select(*EVENT_COLUMNS)
-    storage.write_snapshot(sessions.session_table(old), f"{out}/sessions")
+    first = jobs.refresh_sessions(old, f"{out}/state", f"{out}/sessions", 0)
+    assert bag(first) == bag(sessions.session_table(old))
     everything = raw.select(*EVENT_COLUMNS)
-    refreshed = jobs.refresh_sessions(everything, new, f"{out}/sessions")
-    assert bag(refreshed) == bag(sessions.session_table(everything))
-    assert storage.committed_versions(spark, f"{out}/sessions") == [1, 2]
+    want = bag(sessions.session_table(everything))
+    assert bag(jobs.refresh_sessions(new, f"{out}/state", f"{out}/sessions", 1)) == want
+    # rerunning the same batch counts it once
+    assert bag(jobs.refresh_sessions(new, f"{out}/state", f"{out}/sessions", 1)) == want
+    assert storage.committed_versions(spark, f"{out}/sessions") == [1, 2, 3]
+
+
+def test_fragment_partials_rebuild_the_session_table(spark, data_dir):
+    events = tables.events(spark, str(data_dir / "odd"))
+    halves = events.randomSplit([0.5, 0.5], seed=7)
+    partials = sessions.fragment_partials(halves[0]).unionByName(sessions.fragment_partials(halves[1]))
+    rebuilt = sessions.sessions_from_fragments(sessions.merge_partials(partials))
+    assert bag(rebuilt) == bag(sessions.session_table(events))
 
 
 def test_quarantine_split_is_a_partition_of_the_input(spark, data_dir, out):

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import metrics, sessions
 from clickflow.plans import tables
-from clickflow.sources.events import EVENT_COLUMNS
 from clickflow.streaming import ingest, volume
 from clickflow.streaming import sessions as stream_sessions
 from tests.compare import norm
@@ -57,8 +56,8 @@ def test_session_maintenance_equals_batch(spark, data_dir, tmp_path):
     assert bag(stream_sessions.read_report(spark, out, "revenue_by_product_week")) == bag(
         metrics.revenue_by_product_week(summary)
     )
-    stored = spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS)
-    assert stored.count() == tables.events(spark, str(data_dir / "odd")).count()
+    batches = sorted(p.name for p in (tmp_path / "ckpt" / "fragments").iterdir() if p.name.startswith("batch="))
+    assert batches == ["batch=0", "batch=1", "batch=2"]
 
 
 def test_hourly_volume_finalises_hours(spark, data_dir, tmp_path):
