@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import calendar_year, iso_week
 from clickflow.functions.joins import broadcast_if_small
+from clickflow.functions.params import has_any_key, has_key
 
 # Columns that must always be filled; user_id is empty before login by design.
 REQUIRED_COLUMNS = ("event_timestamp", "event_name", "event_params", "user_pseudo_id", "session_id")
@@ -205,8 +206,14 @@ def quarantine_reason(params: str = "event_params") -> Column:
         F.when(F.col("event_timestamp").isNull(), F.lit("null_timestamp"))
         .when(F.col("session_id").isNull(), F.lit("null_session"))
         .when(p.isNull() | (F.size(p) == 0), F.lit("no_params"))
-        .when(F.exists(p, lambda x: F.coalesce(misplaced(x), F.lit(False))), F.lit("misplaced_value"))
-        .when(F.exists(p, lambda x: F.coalesce(negative(x), F.lit(False))), F.lit("negative_amount"))
+        .when(
+            has_any_key(list(FUNNEL_KEYS), params) & F.exists(p, lambda x: F.coalesce(misplaced(x), F.lit(False))),
+            F.lit("misplaced_value"),
+        )
+        .when(
+            has_key("amount", params) & F.exists(p, lambda x: F.coalesce(negative(x), F.lit(False))),
+            F.lit("negative_amount"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import iso_week, utc_date
 from clickflow.functions.joins import broadcast_if_small
+from clickflow.functions.params import has_key
 from clickflow.functions.rates import percentage
 from clickflow.sources.tables import latest_fixings
 
@@ -29,10 +30,11 @@ def _first_param(key: str, pred=None) -> Column:
 def purchase_events(events: DataFrame) -> DataFrame:
     """One row per purchase event: time, session, user, product, amount, currency, week, date.
 
-    Computed per event with array functions, without flattening.
+    Computed per event with array functions, without flattening; the
+    lambdas run only on events that carry an ``amount`` key at all.
     """
     amount = _first_param("amount", lambda p: p["value"]["int_value"].isNotNull())
-    return events.where(amount.isNotNull()).select(
+    return events.where(has_key("amount")).where(amount.isNotNull()).select(
         "event_timestamp",
         "session_id",
         "user_pseudo_id",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import MS_PER_DAY, MS_PER_HOUR, calendar_year, iso_week, utc_date
+from clickflow.functions.params import has_pair
 from clickflow.functions.rates import percentage
 
 
@@ -92,13 +93,7 @@ def rolling_7day_purchase_rate(events: DataFrame, purchase_step: str = "purchase
     Sessions are reduced to one row each, then to one row per start day, so
     the sliding window runs over days (bounded by the calendar), not rows.
     """
-    purchased = F.coalesce(
-        F.exists(
-            "event_params",
-            lambda p: (p["key"] == F.lit("step")) & (p["value"]["string_value"] == F.lit(purchase_step)),
-        ),
-        F.lit(False),
-    )
+    purchased = has_pair("step", purchase_step)
     per_session = (
         events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")

@@ -7,29 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.functions.params import has_key, has_pair
 from clickflow.functions.rates import conversion_rate
 from clickflow.operators.metrics import FUNNEL_STEPS, step_column
 from clickflow.sources.storage import checkpoint_dir
 
 
-def _has_param(key: str, value: str | None = None) -> Column:
-    def match(p: Column) -> Column:
-        cond = p["key"] == F.lit(key)
-        return cond & (p["value"]["string_value"] == F.lit(value)) if value is not None else cond
-
-    return F.coalesce(F.exists("event_params", match), F.lit(False))
-
-
 def _amount_sum() -> Column:
     """Sum of an event's integer ``amount`` parameters; NULL when it has none."""
     amounts = F.filter(
         "event_params", lambda p: (p["key"] == F.lit("amount")) & p["value"]["int_value"].isNotNull()
     )
-    return F.aggregate(
+    total = F.aggregate(
         amounts,
         F.lit(None).cast("long"),
         lambda acc, p: F.coalesce(acc, F.lit(0).cast("long")) + p["value"]["int_value"].cast("long"),
     )
+    return F.when(has_key("amount"), total)
 
 
 def user_summary(events: DataFrame) -> DataFrame:
@@ -39,7 +33,7 @@ def user_summary(events: DataFrame) -> DataFrame:
     read from each event's parameter list with array functions, so the
     parameters are never flattened or joined back.
     """
-    purchased = _has_param("step", "purchase")
+    purchased = has_pair("step", "purchase")
     return (
         events.where(F.col("user_pseudo_id").isNotNull())
         .groupBy("user_pseudo_id")
