@@ -68,15 +68,19 @@ def check_ranges(flat: DataFrame, amount_key: str = "amount") -> DataFrame:
     )
 
 
-def check_session_uniqueness(flat: DataFrame) -> DataFrame:
+def check_session_uniqueness(events: DataFrame) -> DataFrame:
     """Sessions whose parameter rows fall into more than one (year, week).
 
     The session table keeps only one of these fragments, so this lists the
-    sessions it truncates. A NULL (year, week) counts as one pair.
+    sessions it truncates. A NULL (year, week) counts as one pair. Every
+    parameter row shares its event's time, so the events that carry any
+    parameter give the same pairs as the flat rows, at a fraction of the
+    rows and reading only the parameter keys.
     """
     pair = F.struct(calendar_year("event_timestamp").alias("y"), iso_week("event_timestamp").alias("w"))
     return (
-        flat.groupBy("session_id")
+        events.where(F.size(F.col("event_params.key")) > 0)
+        .groupBy("session_id")
         .agg(F.count_distinct(pair).alias("fragments"))
         .where(F.col("fragments") > 1)
     )

@@ -78,7 +78,7 @@ def quality_details(events: DataFrame, funnel_steps: DataFrame) -> dict[str, Dat
         "check_completeness": quality.check_completeness(events),
         "check_value_types": quality.check_value_types(flat),
         "check_ranges": quality.check_ranges(flat),
-        "check_session_uniqueness": quality.check_session_uniqueness(flat),
+        "check_session_uniqueness": quality.check_session_uniqueness(events),
         "check_purchase_congruence": quality.check_purchase_congruence(table),
         "check_step_order": quality.check_step_order(table, funnel_steps),
     }

@@ -148,7 +148,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_session_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions spread over more than one (year, week)."""
-    return quality.check_session_uniqueness(tables.flat(spark, data_dir))
+    return quality.check_session_uniqueness(tables.events(spark, data_dir))
 
 
 def check_purchase_congruence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_f1_checks_pass(spark, f1):
     assert all(v == 0 for _, v in quality.check_completeness(events).collect())
     assert all(v == 0 for _, v in quality.check_value_types(flat).collect())
     assert quality.check_ranges(flat).count() == 0
-    assert quality.check_session_uniqueness(flat).count() == 0
+    assert quality.check_session_uniqueness(events).count() == 0
     assert quality.check_purchase_congruence(table).count() == 0
     assert quality.check_step_order(table, funnel_df(spark)).count() == 0
 
@@ -153,7 +153,7 @@ def test_f2_checks(spark, f2):
     )
     assert rows(quality.check_value_types(flat)) == expect(("step", 1), ("product", 0), ("amount", 0), ("currency", 0))
     assert rows(quality.check_ranges(flat)) == expect((19, -5))
-    assert rows(quality.check_session_uniqueness(flat)) == expect((11, 2), (21, 2))
+    assert rows(quality.check_session_uniqueness(events)) == expect((11, 2), (21, 2))
     assert rows(quality.check_purchase_congruence(table)) == expect((19,))
     assert rows(quality.check_step_order(table, funnel_df(spark))) == expect((18, "checkout", "landing"))
 
