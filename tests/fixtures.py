@@ -47,7 +47,7 @@ def build(sessions):
     return list(reversed(rows))
 
 
-F1 = [
+CLEAN_FUNNEL = [
     (1, "u1", "2023-03-06T10:00", ["landing", "checkout", "login-options", "sign-up", buy("A", 100, "USD")]),
     (2, "u1", "2023-03-07T10:00", ["landing"]),
     (3, "u2", "2023-03-08T10:00", ["landing", "checkout"]),
@@ -56,7 +56,7 @@ F1 = [
     (6, "u2", "2023-03-15T10:00", ["landing", "checkout", "login-options"]),
 ]
 
-F2 = [
+EDGE_CASES = [
     (10, "u1", "2023-03-06T10:00", [buy("A", 10, "USD"), buy("B", 20, "USD")]),
     (11, "u2", "2023-03-12T23:59", ["landing", buy("C", 5, "USD")]),
     (12, "u3", "2023-03-06T10:00", ["EMPTY", "NOPARAMS"]),

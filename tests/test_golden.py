@@ -1,4 +1,4 @@
-"""Known answers on the hand-built clean funnel (F1) and edge cases (F2)."""
+"""Known answers on a hand-built clean funnel and on hand-built edge cases."""
 
 from collections import Counter
 
@@ -6,7 +6,7 @@ import pytest
 
 from clickflow.operators import event_metrics, flatten, metrics, quality, sessions
 from tests.compare import norm
-from tests.fixtures import F1, F2, events_df, funnel_df
+from tests.fixtures import CLEAN_FUNNEL, EDGE_CASES, events_df, funnel_df
 
 
 def rows(df):
@@ -18,27 +18,27 @@ def expect(*rs):
 
 
 @pytest.fixture(scope="module")
-def f1(spark):
-    return events_df(spark, F1)
+def clean(spark):
+    return events_df(spark, CLEAN_FUNNEL)
 
 
 @pytest.fixture(scope="module")
-def f2(spark):
-    return events_df(spark, F2)
+def edges(spark):
+    return events_df(spark, EDGE_CASES)
 
 
-def test_f1_flat_rows(f1):
-    assert flatten.flat_rows(f1).count() == 26
+def test_clean_flat_rows(clean):
+    assert flatten.flat_rows(clean).count() == 26
 
 
-def test_f1_revenue(f1):
-    s = sessions.session_summary(f1)
+def test_clean_revenue(clean):
+    s = sessions.session_summary(clean)
     assert rows(metrics.revenue_by_product_week(s)) == expect(("A", 10, 1, 100), ("B", 11, 2, 120))
-    assert rows(event_metrics.revenue_from_events(flatten.flat_rows(f1))) == expect(("A", 100, 1, 10), ("B", 120, 2, 11))
+    assert rows(event_metrics.revenue_from_events(flatten.flat_rows(clean))) == expect(("A", 100, 1, 10), ("B", 120, 2, 11))
 
 
-def test_f1_reach_and_conversion(f1):
-    s = sessions.session_summary(f1)
+def test_clean_reach_and_conversion(clean):
+    s = sessions.session_summary(clean)
     assert rows(metrics.step_reach_by_week(s)) == expect((3, 2, 1, 1, 1, 2023, 10), (3, 3, 1, 0, 2, 2023, 11))
     assert rows(metrics.step_conversion(s, "landing")) == expect(
         (3, 1, 66.67, "landing", 10, 2023), (3, 0, 100.0, "landing", 11, 2023)
@@ -52,23 +52,23 @@ def test_f1_reach_and_conversion(f1):
         (3, 0, 100.0, "checkout", 11, 2023), (1, 1, 0.0, "login-options", 11, 2023), (2, 2, 0.0, "purchase", 11, 2023),
     )
     assert rows(metrics.funnel_conversion(s)) == m5
-    e4 = metrics.funnel_conversion_from_paths(sessions.step_path_summary(f1))
+    e4 = metrics.funnel_conversion_from_paths(sessions.step_path_summary(clean))
     assert rows(e4) == Counter({k[:5]: v for k, v in m5.items()})
 
 
-def test_f1_events_route(f1):
-    assert rows(event_metrics.distinct_users_by_step_week(flatten.flat_rows(f1))) == expect(
+def test_clean_events_route(clean):
+    assert rows(event_metrics.distinct_users_by_step_week(flatten.flat_rows(clean))) == expect(
         ("landing", 2, 10), ("checkout", 2, 10), ("login-options", 1, 10), ("sign-up", 1, 10), ("purchase", 1, 10),
         ("landing", 3, 11), ("checkout", 3, 11), ("login-options", 1, 11), ("purchase", 2, 11),
     )
-    e3 = metrics.step_conversion_from_paths(sessions.step_path_summary(f1), "sign-up")
+    e3 = metrics.step_conversion_from_paths(sessions.step_path_summary(clean), "sign-up")
     assert rows(e3) == expect((10, 1, 0, 100.0, "sign-up"), (11, 0, 0, None, "sign-up"))
 
 
-def test_f1_checks_pass(spark, f1):
-    events = f1
-    flat = flatten.flat_rows(f1)
-    table = sessions.session_table(f1)
+def test_clean_checks_pass(spark, clean):
+    events = clean
+    flat = flatten.flat_rows(clean)
+    table = sessions.session_table(clean)
     assert all(v == 0 for _, v in quality.check_completeness(events).collect())
     assert all(v == 0 for _, v in quality.check_value_types(flat).collect())
     assert quality.check_ranges(flat).count() == 0
@@ -77,8 +77,8 @@ def test_f1_checks_pass(spark, f1):
     assert quality.check_step_order(table, funnel_df(spark)).count() == 0
 
 
-def test_f2_session_table(f2):
-    got = rows(sessions.session_table(f2))
+def test_edge_session_table(edges):
+    got = rows(sessions.session_table(edges))
     assert got == expect(
         (10, "u1", 10, 2023, ["purchase", "purchase"], "AB", 30, "USDUSD"),
         (11, "u2", 10, 2023, ["landing"], None, None, None),
@@ -95,9 +95,9 @@ def test_f2_session_table(f2):
     )
 
 
-def test_f2_summary_matches_table(f2):
-    full = sessions.summarize_sessions(sessions.session_table(f2))
-    direct = sessions.session_summary(f2)
+def test_edge_summary_matches_table(edges):
+    full = sessions.summarize_sessions(sessions.session_table(edges))
+    direct = sessions.session_summary(edges)
 
     def canon(df):
         return Counter(
@@ -108,8 +108,8 @@ def test_f2_summary_matches_table(f2):
     assert canon(full) == canon(direct)
 
 
-def test_f2_metrics(f2):
-    s = sessions.session_summary(f2)
+def test_edge_metrics(edges):
+    s = sessions.session_summary(edges)
     assert rows(metrics.revenue_by_product_week(s)) == expect(("AB", 10, 1, 30))
     assert rows(metrics.step_reach_by_week(s)) == expect(
         (4, 2, 0, 0, 2, 2023, 10), (1, 0, 0, 0, 0, 2022, 52), (1, 0, 0, 0, 0, None, None)
@@ -126,13 +126,13 @@ def test_f2_metrics(f2):
     )
 
 
-def test_f2_events_route(f2):
-    assert rows(event_metrics.revenue_from_events(flatten.flat_rows(f2))) == expect(("A", 30, 2, 10), ("B", 30, 2, 10), ("C", 5, 1, 11))
-    assert rows(event_metrics.distinct_users_by_step_week(flatten.flat_rows(f2))) == expect(
+def test_edge_events_route(edges):
+    assert rows(event_metrics.revenue_from_events(flatten.flat_rows(edges))) == expect(("A", 30, 2, 10), ("B", 30, 2, 10), ("C", 5, 1, 11))
+    assert rows(event_metrics.distinct_users_by_step_week(flatten.flat_rows(edges))) == expect(
         ("landing", 4, 10), ("checkout", 2, 10), ("purchase", 2, 10), (None, 1, 10), ("landing", 1, 11),
         ("purchase", 1, 11), ("landing", 3, 52), ("checkout", 1, 52), ("landing", 1, None),
     )
-    paths = sessions.step_path_summary(f2)
+    paths = sessions.step_path_summary(edges)
     assert rows(metrics.step_conversion_from_paths(paths, "checkout")) == expect(
         (10, 2, 1, 50.0, "checkout"), (11, 0, 0, None, "checkout"), (52, 1, 1, 0.0, "checkout"),
         (None, 0, 0, None, "checkout"),
@@ -144,10 +144,10 @@ def test_f2_events_route(f2):
     )
 
 
-def test_f2_checks(spark, f2):
-    events = f2
-    flat = flatten.flat_rows(f2)
-    table = sessions.session_table(f2)
+def test_edge_checks(spark, edges):
+    events = edges
+    flat = flatten.flat_rows(edges)
+    table = sessions.session_table(edges)
     assert rows(quality.check_completeness(events)) == expect(
         ("event_timestamp", 1), ("event_name", 0), ("event_params", 2), ("user_pseudo_id", 0), ("session_id", 2)
     )
