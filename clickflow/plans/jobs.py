@@ -138,13 +138,38 @@ def backfill_revenue_weeks(events: DataFrame, table_path: str, first_week: int,
     )
 
 
-def refresh_sessions(new_events: DataFrame, state_dir: str, table_path: str, batch_id: int) -> DataFrame:
+def read_fragment_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All fragment partials of a state folder: the latest base plus the batches after it.
+
+    Older batch folders, already merged into the base, are not read, so the
+    cost of reading the state is bounded by the base and at most
+    ``compact_every`` batches.
+    """
+    root = state_dir.rstrip("/")
+    bases = storage.committed_parts(spark, root, "base")
+    base = bases[-1] if bases else None
+    paths = [f"{root}/base={base}"] if base is not None else []
+    paths += [f"{root}/batch={b}" for b in storage.committed_parts(spark, root, "batch") if base is None or b > base]
+    return spark.read.parquet(*paths).select(*sessions.PARTIAL_COLUMNS)
+
+
+def refresh_sessions(
+    new_events: DataFrame,
+    state_dir: str,
+    table_path: str,
+    batch_id: int,
+    compact_every: int | None = 20,
+) -> DataFrame:
     """Merge newly arrived events into the stored session table.
 
     ``state_dir`` holds the fragment partials of every earlier batch, one
     folder per batch id. This batch's events are reduced to partials and
     stored under ``batch=<batch_id>`` (replacing that folder, so a rerun of
-    the same batch counts once). Each session the batch touches is then
+    the same batch counts once); batch ids must increase. Every
+    ``compact_every`` batches the merged partials are written as
+    ``base=<batch_id>`` and later reads start from there (nothing is
+    deleted; old batch folders are simply no longer read). Each session the
+    batch touches is then
     recomputed by merging all of its partials, so a late row can change its
     steps, product, amount, user or kept week; untouched sessions keep their
     stored rows. Only the small partials are read back, never the raw events.
@@ -156,7 +181,11 @@ def refresh_sessions(new_events: DataFrame, state_dir: str, table_path: str, bat
     sessions.fragment_partials(new_events).write.mode("overwrite").parquet(batch_path)
     fresh = spark.read.parquet(batch_path)
     touched = fresh.select(F.struct(F.col("_frag.session_id").alias("session_id")).alias("_s")).distinct()
-    state = spark.read.parquet(state_dir).select(*sessions.PARTIAL_COLUMNS)
+    state = read_fragment_state(spark, state_dir)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        merged_state = sessions.merge_partials(state)
+        merged_state.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/base={batch_id}")
+        state = read_fragment_state(spark, state_dir)
     affected = state.withColumn("_s", F.struct(F.col("_frag.session_id").alias("session_id"))).join(
         touched, "_s", "left_semi"
     )

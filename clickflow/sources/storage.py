@@ -43,20 +43,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers of a snapshot table whose writes completed.
+def committed_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` whose writes completed.
 
-    A snapshot table keeps each state in ``version=<n>``; a version counts
-    only once Spark's commit marker ``_SUCCESS`` is in it, so a write that
-    failed half way is never read.
+    A folder counts only once Spark's commit marker ``_SUCCESS`` is in it,
+    so a write that failed half way is never read.
     """
-    fs, root = _fs(spark, table_path)
+    fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             try:
                 n = int(name.split("=", 1)[1])
             except ValueError:
@@ -66,6 +65,11 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Version numbers of a snapshot table (``version=<n>``) whose writes completed."""
+    return committed_parts(spark, table_path, "version")
+
+
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The latest committed snapshot of a snapshot table, or None if there is none."""
     versions = committed_versions(spark, table_path)

@@ -71,6 +71,19 @@ def test_refresh_equals_rebuild(spark, data_dir, out, cutoff):
     assert storage.committed_versions(spark, f"{out}/sessions") == [1, 2, 3]
 
 
+def test_refresh_with_compaction_over_many_batches(spark, data_dir, out):
+    raw = tables.raw_events(spark, str(data_dir / "sf0.001"))
+    days = F.date_format("ingested_at", "yyyyMMdd")
+    cuts = ["20241110", "20241201", "20241215", "20250101", "20250120"]
+    lo = "00000000"
+    for i, hi in enumerate(cuts + ["99999999"]):
+        part = raw.where((days >= lo) & (days < hi)).select(*EVENT_COLUMNS)
+        table = jobs.refresh_sessions(part, f"{out}/state", f"{out}/sessions", i, compact_every=2)
+        lo = hi
+    assert bag(table) == bag(sessions.session_table(raw.select(*EVENT_COLUMNS)))
+    assert storage.committed_parts(spark, f"{out}/state", "base") == [1, 3, 5]
+
+
 def test_fragment_partials_rebuild_the_session_table(spark, data_dir):
     events = tables.events(spark, str(data_dir / "odd"))
     halves = events.randomSplit([0.5, 0.5], seed=7)
