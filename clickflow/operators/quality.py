@@ -57,7 +57,8 @@ def _misplaced(key: Column, int_value: Column, string_value: Column) -> Column:
 def check_value_types(flat: DataFrame, keys: Sequence[str] = FUNNEL_KEYS) -> DataFrame:
     """Funnel parameters with a missing value or one in the wrong slot, per key."""
     bad = _misplaced(F.col("key"), F.col("int_value"), F.col("string_value"))
-    counts = flat.agg(*[F.count_if((F.col("key") == F.lit(k)) & bad).cast("long").alias(k) for k in keys])
+    funnel = flat.where(F.col("key").isin(*keys))
+    counts = funnel.agg(*[F.count_if((F.col("key") == F.lit(k)) & bad).cast("long").alias(k) for k in keys])
     return counts.unpivot([], list(keys), "key", "violations")
 
 
