@@ -1,8 +1,11 @@
 """The reports of the funnel pipeline, each over a table folder.
 
 Every function takes a Spark session and the folder holding the input
-tables and returns a lazy DataFrame; nothing is collected. They compose the
-operators in ``clickflow.operators``.
+tables and returns a DataFrame. Event data never reaches the driver: the
+only collected values are small parameter tables (the funnel order), the
+5 x 5 funnel transition matrix and model coefficients. Stored jobs write
+under the session's output folder. They compose the operators in
+``clickflow.operators``.
 """
 
 from __future__ import annotations
