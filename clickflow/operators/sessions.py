@@ -240,9 +240,7 @@ def summarize_sessions(sessions: DataFrame) -> DataFrame:
         "user_pseudo_id",
         "week",
         "year",
-        F.coalesce(F.array_distinct(F.filter("steps", lambda s: s.isNotNull())), F.array().cast("array<string>")).alias(
-            "step_set"
-        ),
+        F.coalesce(F.array_distinct(F.array_compact("steps")), F.array().cast("array<string>")).alias("step_set"),
         F.try_element_at("steps", F.lit(-1)).alias("last_step"),
         "product",
         "amount",
