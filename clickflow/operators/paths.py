@@ -13,13 +13,14 @@ from clickflow.functions.rates import percentage
 from clickflow.operators.quality import adjacent_steps
 
 
-def step_transitions(sessions: DataFrame) -> DataFrame:
+def step_transitions(step_rows: DataFrame) -> DataFrame:
     """Moves between consecutive steps per week: occurrences and distinct sessions.
 
-    NULL steps stay as their own value; the NULL session counts as one session.
+    Takes the long-form step rows of ``sessions.kept_step_rows``. NULL steps
+    stay as their own value; the NULL session counts as one session.
     """
     return (
-        adjacent_steps(sessions)
+        adjacent_steps(step_rows)
         .groupBy("week", "from_step", "to_step")
         .agg(
             F.count(F.lit(1)).alias("transitions"),
@@ -28,18 +29,18 @@ def step_transitions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def next_step_probabilities(sessions: DataFrame) -> DataFrame:
+def next_step_probabilities(step_rows: DataFrame) -> DataFrame:
     """Probability of each next step, or of leaving, given the current step.
 
-    A move is an adjacent pair of non-NULL steps; a session's last non-NULL
-    step also moves to an exit (``to_step`` NULL, ``is_exit`` true).
+    Takes the long-form step rows of ``sessions.kept_step_rows``. A move is
+    an adjacent pair of non-NULL steps; a session's last step, if non-NULL,
+    also moves to an exit (``to_step`` NULL, ``is_exit`` true).
     """
-    moves = adjacent_steps(sessions).where(F.col("from_step").isNotNull() & F.col("to_step").isNotNull())
+    moves = adjacent_steps(step_rows).where(F.col("from_step").isNotNull() & F.col("to_step").isNotNull())
     moves = moves.select("from_step", "to_step", F.lit(False).alias("is_exit"))
-    exits = sessions.select(F.try_element_at("steps", F.lit(-1)).alias("from_step")).where(
-        F.col("from_step").isNotNull()
+    exits = step_rows.where(F.col("is_last") & F.col("step").isNotNull()).select(
+        F.col("step").alias("from_step"), F.lit(None).cast("string").alias("to_step"), F.lit(True).alias("is_exit")
     )
-    exits = exits.select("from_step", F.lit(None).cast("string").alias("to_step"), F.lit(True).alias("is_exit"))
     counts = moves.unionByName(exits).groupBy("from_step", "to_step", "is_exit").agg(F.count(F.lit(1)).alias("moves"))
     w = Window.partitionBy("from_step")
     return counts.withColumn("probability", F.col("moves") / F.sum("moves").over(w))

@@ -99,18 +99,17 @@ def check_purchase_congruence(sessions: DataFrame, purchase_step: str = "purchas
     return sessions.where(F.coalesce(reached, F.lit(False)) & F.col("product").isNull()).select("session_id")
 
 
-def adjacent_steps(sessions: DataFrame) -> DataFrame:
-    """Every adjacent pair of a session's step list: ``session_id, week, from_step, to_step``."""
-    n = F.size("steps")
-    pairs = F.arrays_zip(F.slice("steps", 1, n - 1).alias("a"), F.slice("steps", 2, n - 1).alias("b"))
-    return (
-        sessions.where(F.size("steps") >= 2)
-        .select("session_id", "week", F.explode(pairs).alias("_p"))
-        .select("session_id", "week", F.col("_p.a").alias("from_step"), F.col("_p.b").alias("to_step"))
+def adjacent_steps(step_rows: DataFrame) -> DataFrame:
+    """Every adjacent pair of a session's steps: ``session_id, week, from_step, to_step``.
+
+    Takes the long-form step rows of ``sessions.kept_step_rows``.
+    """
+    return step_rows.where(~F.col("is_last")).select(
+        "session_id", "week", F.col("step").alias("from_step"), F.col("next_step").alias("to_step")
     )
 
 
-def check_step_order(sessions: DataFrame, funnel_steps: DataFrame) -> DataFrame:
+def check_step_order(step_rows: DataFrame, funnel_steps: DataFrame) -> DataFrame:
     """Adjacent steps that go backwards in the funnel order.
 
     Both steps must be funnel steps; pairs with NULL or other values are
@@ -121,7 +120,7 @@ def check_step_order(sessions: DataFrame, funnel_steps: DataFrame) -> DataFrame:
     a = order.select(F.col("step").alias("from_step"), F.col("position").alias("_from_pos"))
     b = order.select(F.col("step").alias("to_step"), F.col("position").alias("_to_pos"))
     return (
-        adjacent_steps(sessions)
+        adjacent_steps(step_rows)
         .join(a, "from_step")
         .join(b, "to_step")
         .where(F.col("_to_pos") < F.col("_from_pos"))

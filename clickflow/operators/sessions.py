@@ -360,3 +360,33 @@ def sessions_from_fragments(fragments: DataFrame, separator: str = "") -> DataFr
         "amount",
         joined_or_null(F.col("_currencies"), separator).alias("currency"),
     )
+
+
+def kept_step_rows(events: DataFrame, step_key: str = "step") -> DataFrame:
+    """The step rows of each session's kept fragment, one row per step, in order.
+
+    Columns: ``session_id, week, year, step, next_step, is_last``. This is
+    the session table's step list in long form: a window over each kept
+    fragment (ordered by time, list position, value with NULL first) gives
+    every step its successor, so adjacency reports never build the list as
+    one array. A window partition that outgrows memory spills to disk,
+    whereas a single array value cannot exceed Spark's row size limit.
+    """
+    markers = first_events(events).select(_frag_key(F.col("_t0"), "fragment", "gregorian").alias("_frag"))
+    rows = (
+        flat_rows(events)
+        .where(F.col("key") == F.lit(step_key))
+        .withColumn("_frag", _frag_key(F.col("event_timestamp"), "fragment", "gregorian"))
+        .join(markers, "_frag", "left_semi")
+    )
+    w = Window.partitionBy("_frag").orderBy(
+        F.col("event_timestamp").asc_nulls_last(), "param_pos", F.col("string_value").asc_nulls_first()
+    )
+    return rows.select(
+        F.col("_frag.session_id").alias("session_id"),
+        F.col("_frag.week").alias("week"),
+        F.col("_frag.year").alias("year"),
+        F.col("string_value").alias("step"),
+        F.lead("string_value").over(w).alias("next_step"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
+    )

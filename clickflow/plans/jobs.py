@@ -80,7 +80,7 @@ def quality_details(events: DataFrame, funnel_steps: DataFrame) -> dict[str, Dat
         "check_ranges": quality.check_ranges(flat),
         "check_session_uniqueness": quality.check_session_uniqueness(events),
         "check_purchase_congruence": quality.check_purchase_congruence(table),
-        "check_step_order": quality.check_step_order(table, funnel_steps),
+        "check_step_order": quality.check_step_order(sessions.kept_step_rows(events), funnel_steps),
     }
 
 

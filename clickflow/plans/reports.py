@@ -161,7 +161,8 @@ def check_purchase_congruence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_step_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent steps going backwards in the funnel order."""
-    return quality.check_step_order(session_table(spark, data_dir), tables.table(spark, data_dir, "funnel_steps"))
+    steps = sessions.kept_step_rows(tables.events(spark, data_dir))
+    return quality.check_step_order(steps, tables.table(spark, data_dir, "funnel_steps"))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +209,12 @@ def _funnel(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
 
 def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between consecutive steps per week."""
-    return paths.step_transitions(session_table(spark, data_dir))
+    return paths.step_transitions(sessions.kept_step_rows(tables.events(spark, data_dir)))
 
 
 def next_step_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each next step or of leaving, given the current step."""
-    return paths.next_step_probabilities(session_table(spark, data_dir))
+    return paths.next_step_probabilities(sessions.kept_step_rows(tables.events(spark, data_dir)))
 
 
 def top_paths_by_week(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -234,7 +235,7 @@ def cart_abandonment_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_probability_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of eventually reaching purchase from each funnel step."""
-    probs = paths.next_step_probabilities(session_table(spark, data_dir))
+    probs = paths.next_step_probabilities(sessions.kept_step_rows(tables.events(spark, data_dir)))
     return paths.purchase_probability_by_step(spark, probs, _funnel(spark, data_dir))
 
 

@@ -140,8 +140,7 @@ def test_identity_components_long_chain(spark):
 
 
 def test_purchase_probability_matches_value_iteration(spark, sf01):
-    table = sessions.session_table(tables.events(spark, sf01))
-    probs = paths.next_step_probabilities(table)
+    probs = paths.next_step_probabilities(sessions.kept_step_rows(tables.events(spark, sf01)))
     funnel = [("landing", 1), ("checkout", 2), ("login-options", 3), ("sign-up", 4), ("purchase", 5)]
     got = {r.step: r.reach_probability for r in paths.purchase_probability_by_step(spark, probs, funnel).collect()}
     steps = [s for s, _ in funnel]

@@ -74,7 +74,7 @@ def test_clean_checks_pass(spark, clean):
     assert quality.check_ranges(flat).count() == 0
     assert quality.check_session_uniqueness(events).count() == 0
     assert quality.check_purchase_congruence(table).count() == 0
-    assert quality.check_step_order(table, funnel_df(spark)).count() == 0
+    assert quality.check_step_order(sessions.kept_step_rows(clean), funnel_df(spark)).count() == 0
 
 
 def test_edge_session_table(edges):
@@ -155,7 +155,9 @@ def test_edge_checks(spark, edges):
     assert rows(quality.check_ranges(flat)) == expect((19, -5))
     assert rows(quality.check_session_uniqueness(events)) == expect((11, 2), (21, 2))
     assert rows(quality.check_purchase_congruence(table)) == expect((19,))
-    assert rows(quality.check_step_order(table, funnel_df(spark))) == expect((18, "checkout", "landing"))
+    assert rows(quality.check_step_order(sessions.kept_step_rows(edges), funnel_df(spark))) == expect(
+        (18, "checkout", "landing")
+    )
 
 
 def test_rounding_tie():

@@ -103,3 +103,23 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert other == base
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_step_rows_give_the_pairs_of_the_step_lists(spark, seed):
+    from clickflow.operators import quality
+
+    events = random_events(random.Random(200 + seed), 120)
+    df = spark.createDataFrame(events, EVENT_SCHEMA)
+    want_pairs, want_exits = Counter(), Counter()
+    for sid, _, week, _, steps, *_ in brute_session_table(events).elements():
+        steps = list(steps or [])
+        for a, b in zip(steps, steps[1:]):
+            want_pairs[(sid, week, a, b)] += 1
+        if steps:
+            want_exits[(sid, steps[-1])] += 1
+    rows = sessions.kept_step_rows(df)
+    got_pairs = Counter(tuple(r) for r in quality.adjacent_steps(rows).collect())
+    got_exits = Counter((r.session_id, r.step) for r in rows.where("is_last").collect())
+    assert got_pairs == want_pairs
+    assert got_exits == want_exits
