@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.rates import percentage
+from clickflow.operators import sessions
 from clickflow.operators.quality import adjacent_steps
 
 
@@ -65,24 +66,32 @@ def top_paths_by_week(sessions: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def ordered_funnel_by_week(sessions: DataFrame, funnel: Sequence[str]) -> DataFrame:
+def ordered_funnel_by_week(events: DataFrame, funnel: Sequence[str], step_key: str = "step") -> DataFrame:
     """Sessions reaching each funnel step after all earlier ones, in order, per week.
 
     A session reaches step k when its steps contain steps 1..k as a
-    subsequence; a greedy scan of the list finds the deepest such k. Every
-    week of the session table gets a row for every funnel step.
+    subsequence. Over each kept fragment's ordered step rows, level 1 is
+    "step 1 seen so far" and level k turns true at the first row holding
+    step k whose previous row already had level k-1; each level is a
+    running maximum over the same window, so no step list is built and no
+    extra shuffle is needed. Every week of the session table gets a row for
+    every funnel step, zeros included.
     """
     n = len(funnel)
-    order = F.array(*[F.lit(s) for s in funnel])
-    reached = F.aggregate(
-        F.coalesce(F.col("steps"), F.array().cast("array<string>")),
-        F.lit(0),
-        lambda acc, x: F.when((acc < n) & (x == F.element_at(order, acc + 1)), acc + 1).otherwise(acc),
+    rows, w = sessions.kept_step_frame(events, step_key)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = F.col("string_value")
+    for i, step in enumerate(funnel):
+        hit = value == F.lit(step)
+        if i > 0:
+            hit = hit & F.coalesce(F.lag(f"_l{i - 1}").over(w), F.lit(False))
+        rows = rows.withColumn(f"_l{i}", F.max(F.coalesce(hit, F.lit(False))).over(running))
+    depth = rows.groupBy("_frag").agg(*[F.max(f"_l{i}").alias(f"_l{i}") for i in range(n)])
+    per_session = sessions.kept_fragments(events).join(depth, "_frag", "left")
+    per_week = per_session.groupBy(F.col("_frag.week").alias("week")).agg(
+        *[F.count_if(F.coalesce(F.col(f"_l{i}"), F.lit(False))).cast("long").alias(f"_s{i}") for i in range(n)]
     )
-    per_week = sessions.select("week", reached.alias("_depth")).groupBy("week").agg(
-        *[F.count_if(F.col("_depth") >= i + 1).cast("long").alias(f"_s{i}") for i in range(n)]
-    )
-    rows = F.array(
+    out = F.array(
         *[
             F.struct(
                 F.lit(funnel[i]).alias("step"),
@@ -94,7 +103,7 @@ def ordered_funnel_by_week(sessions: DataFrame, funnel: Sequence[str]) -> DataFr
             for i in range(n)
         ]
     )
-    return per_week.select("week", F.inline(rows)).select(
+    return per_week.select("week", F.inline(out)).select(
         "week",
         "step",
         "position",

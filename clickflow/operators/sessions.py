@@ -362,26 +362,41 @@ def sessions_from_fragments(fragments: DataFrame, separator: str = "") -> DataFr
     )
 
 
-def kept_step_rows(events: DataFrame, step_key: str = "step") -> DataFrame:
-    """The step rows of each session's kept fragment, one row per step, in order.
+def kept_fragments(events: DataFrame) -> DataFrame:
+    """The kept fragment of every session: ``_frag`` = (session_id, year, week)."""
+    return first_events(events).select(_frag_key(F.col("_t0"), "fragment", "gregorian").alias("_frag"))
 
-    Columns: ``session_id, week, year, step, next_step, is_last``. This is
-    the session table's step list in long form: a window over each kept
-    fragment (ordered by time, list position, value with NULL first) gives
-    every step its successor, so adjacency reports never build the list as
-    one array. A window partition that outgrows memory spills to disk,
-    whereas a single array value cannot exceed Spark's row size limit.
+
+def kept_step_frame(events: DataFrame, step_key: str = "step") -> tuple[DataFrame, Window]:
+    """Step rows of each session's kept fragment (with ``_frag``) and the window ordering them.
+
+    The window partitions by fragment and orders by time, position in the
+    event's list and value (NULL first), the order of the session table's
+    step list.
     """
-    markers = first_events(events).select(_frag_key(F.col("_t0"), "fragment", "gregorian").alias("_frag"))
     rows = (
         flat_rows(events)
         .where(F.col("key") == F.lit(step_key))
         .withColumn("_frag", _frag_key(F.col("event_timestamp"), "fragment", "gregorian"))
-        .join(markers, "_frag", "left_semi")
+        .join(kept_fragments(events), "_frag", "left_semi")
     )
     w = Window.partitionBy("_frag").orderBy(
         F.col("event_timestamp").asc_nulls_last(), "param_pos", F.col("string_value").asc_nulls_first()
     )
+    return rows, w
+
+
+def kept_step_rows(events: DataFrame, step_key: str = "step") -> DataFrame:
+    """The step rows of each session's kept fragment, one row per step, in order.
+
+    Columns: ``session_id, week, year, step, next_step, is_last``. This is
+    the session table's step list in long form: a window over each kept
+    fragment (ordered by time, list position, value with NULL first) gives
+    every step its successor, so adjacency reports never build the list as
+    one array. A window partition that outgrows memory spills to disk,
+    whereas a single array value cannot exceed Spark's row size limit.
+    """
+    rows, w = kept_step_frame(events, step_key)
     return rows.select(
         F.col("_frag.session_id").alias("session_id"),
         F.col("_frag.week").alias("week"),

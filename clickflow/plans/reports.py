@@ -225,7 +225,7 @@ def top_paths_by_week(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 def ordered_funnel_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions reaching each funnel step in order, per week."""
     funnel = [s for s, _ in _funnel(spark, data_dir)]
-    return paths.ordered_funnel_by_week(session_table(spark, data_dir), funnel)
+    return paths.ordered_funnel_by_week(tables.events(spark, data_dir), funnel)
 
 
 def cart_abandonment_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

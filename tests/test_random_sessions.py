@@ -123,3 +123,26 @@ def test_step_rows_give_the_pairs_of_the_step_lists(spark, seed):
     got_exits = Counter((r.session_id, r.step) for r in rows.where("is_last").collect())
     assert got_pairs == want_pairs
     assert got_exits == want_exits
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_ordered_funnel_matches_greedy_matching(spark, seed):
+    from clickflow.operators import paths
+
+    rng = random.Random(300 + seed)
+    events = random_events(rng, 150)
+    funnel = ["landing", "checkout", "purchase"]
+    df = spark.createDataFrame(events, EVENT_SCHEMA)
+    want = Counter()
+    weeks = set()
+    for sid, _, week, _, steps, *_ in brute_session_table(events).elements():
+        weeks.add(week)
+        depth = 0
+        for s in steps or []:
+            if depth < len(funnel) and s == funnel[depth]:
+                depth += 1
+        for k in range(depth):
+            want[(week, funnel[k])] += 1
+    got = paths.ordered_funnel_by_week(df, funnel).collect()
+    assert {r.week for r in got} == weeks
+    assert Counter({(r.week, r.step): r.sessions for r in got if r.sessions}) == want
