@@ -17,35 +17,46 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.operators import sessions
 
-def session_features(sessions: DataFrame, first_ms: DataFrame, k: int = 2, target: str = "purchase") -> DataFrame:
+
+def session_features(events: DataFrame, k: int = 2, target: str = "purchase", step_key: str = "step") -> DataFrame:
     """Early-step tokens, label and start time per session with steps.
 
-    ``first_ms`` maps ``session_id`` to the session's first event time.
+    Built from the long-form step rows of each session's kept fragment: a
+    running flag marks rows at or after the first ``target`` step, the
+    first ``k`` rows before it are the early steps (at most ``k`` values per
+    session are collected), and the label says whether ``target`` occurs.
     """
-    steps = F.col("steps")
-    cut = F.array_position(steps, F.lit(target))
-    prefix = F.when(cut > 0, F.slice(steps, 1, cut - 1)).otherwise(steps)
-    early = F.slice(prefix, 1, k)
+    rows, w = sessions.kept_step_frame(events, step_key)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_target = F.coalesce(F.col("string_value") == F.lit(target), F.lit(False))
+    ranked = rows.withColumn("_i", F.row_number().over(w)).withColumn("_after", F.max(is_target).over(running))
+    early = F.when(~F.col("_after") & (F.col("_i") <= k), F.struct(F.col("_i").alias("i"), F.col("string_value").alias("v")))
+    per_session = ranked.groupBy("_frag").agg(
+        F.array_sort(F.collect_list(early)).alias("_early"),
+        F.max("_after").cast("double").alias("label"),
+    )
+    early_steps = F.transform("_early", lambda x: x["v"])
     tokens = F.concat(
-        F.transform(early, lambda s, i: F.concat((i + 1).cast("string"), F.lit(":"), F.coalesce(s, F.lit("<null>")))),
-        F.array(F.concat(F.lit("len:"), F.size(early).cast("string"))),
+        F.transform("_early", lambda x: F.concat(x["i"].cast("string"), F.lit(":"), F.coalesce(x["v"], F.lit("<null>")))),
+        F.array(F.concat(F.lit("len:"), F.size("_early").cast("string"))),
     )
+    starts = sessions.first_events(events).select("session_id", F.col("_t0").alias("first_ms"))
     return (
-        sessions.where(steps.isNotNull() & F.col("session_id").isNotNull())
-        .join(first_ms, "session_id")
+        per_session.where(F.col("_frag.session_id").isNotNull())
         .select(
-            "session_id",
-            "week",
-            "year",
-            "first_ms",
-            early.alias("early_steps"),
+            F.col("_frag.session_id").alias("session_id"),
+            F.col("_frag.week").alias("week"),
+            F.col("_frag.year").alias("year"),
+            early_steps.alias("early_steps"),
             tokens.alias("tokens"),
-            F.coalesce(F.array_contains(steps, F.lit(target)), F.lit(False)).cast("double").alias("label"),
+            "label",
         )
+        .join(starts, "session_id")
     )
 
 

@@ -400,10 +400,7 @@ def backfill_revenue_weeks(spark: SparkSession, data_dir: str, first_week: int =
 
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probability of the last two weeks' sessions, learnt from earlier sessions."""
-    events = tables.events(spark, data_dir)
-    table = sessions.session_table(events)
-    starts = events.groupBy("session_id").agg(F.min("event_timestamp").alias("first_ms"))
-    return propensity.purchase_propensity(propensity.session_features(table, starts))
+    return propensity.purchase_propensity(propensity.session_features(tables.events(spark, data_dir)))
 
 
 def funnel_conversion_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:

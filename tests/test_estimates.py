@@ -196,9 +196,7 @@ def test_propensity_beats_base_rate(spark, sf01):
     from clickflow.operators import propensity
 
     events = tables.events(spark, sf01)
-    table = sessions.session_table(events)
-    starts = events.groupBy("session_id").agg(F.min("event_timestamp").alias("first_ms"))
-    scored = propensity.purchase_propensity(propensity.session_features(table, starts)).toPandas()
+    scored = propensity.purchase_propensity(propensity.session_features(events)).toPandas()
     assert len(scored) > 50
     pos = scored[scored.purchased].purchase_probability
     neg = scored[~scored.purchased].purchase_probability
