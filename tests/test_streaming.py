@@ -70,3 +70,36 @@ def test_hourly_volume_finalises_hours(spark, data_dir, tmp_path):
     assert got.agg(F.sum("events")).first()[0] <= events.count()
     assert got.groupBy("hour_start").count().where("count > 1").count() == 0
     assert len(files) == 3
+
+
+def test_hourly_volume_drops_rows_later_than_the_allowance(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from clickflow.sources.events import RAW_SCHEMA
+
+    def at(h, m):
+        return int(dt.datetime(2024, 11, 4, h, m, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    def rows(times):
+        # made-up events: one parameter each, one device
+        return [
+            (t, "page_view", [("step", (None, "landing"))], None, "d1", 1, "20241104", "WEB", dt.datetime(2024, 11, 4, 23))
+            for t in times
+        ]
+
+    batches = {"a": [at(10, 5), at(10, 40), at(11, 10), at(14, 30)], "b": [at(13, 20)], "c": [at(10, 50)]}
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    for i, (name, times) in enumerate(batches.items()):
+        spark.createDataFrame(rows(times), RAW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "src" / name))
+        part = next((tmp_path / "src" / name).glob("part-*.parquet"))
+        target = arrivals / f"{name}.parquet"
+        target.write_bytes(part.read_bytes())
+        os.utime(target, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    q = volume.start_hourly_volume(spark, str(arrivals), str(tmp_path / "h"), str(tmp_path / "c"), "2 hours", 1)
+    q.awaitTermination()
+    got = {r.hour_start.hour: r.events for r in spark.read.parquet(str(tmp_path / "h")).collect()}
+    # the first file moves the watermark to 12:30, so the second batch finalises
+    # hours 10 and 11; the 10:50 row of the third file comes after that and is dropped
+    assert got == {10: 2, 11: 1}
