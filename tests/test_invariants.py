@@ -32,3 +32,17 @@ def test_routes_agree_on_clean_sessions(spark):
     by_session = metrics.revenue_by_product_week(sessions.session_summary(events))
     by_event = event_metrics.revenue_from_events(flat).select("product", "week", "purchases", "revenue")
     assert sorted(map(tuple, by_session.collect())) == sorted(map(tuple, by_event.collect()))
+
+
+def test_whole_span_revenue_loses_nothing(spark, data_dir):
+    events = tables.events(spark, str(data_dir / "odd"))
+    flat = flatten.flat_rows(events)
+    whole = metrics.revenue_by_product_week(sessions.session_summary(events, span="whole"))
+    buyers = flat.where((F.col("key") == "product") & F.col("string_value").isNotNull()).select(
+        F.struct("session_id").alias("_s")
+    ).distinct()
+    amounts = flat.where(F.col("key") == "amount").withColumn("_s", F.struct("session_id")).join(buyers, "_s", "left_semi")
+    assert whole.agg(F.sum("revenue")).first()[0] == amounts.agg(F.sum("int_value")).first()[0]
+    assert whole.agg(F.sum("purchases")).first()[0] == buyers.count()
+    fragment = metrics.revenue_by_product_week(sessions.session_summary(events))
+    assert fragment.agg(F.sum("purchases")).first()[0] <= buyers.count()
