@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.calendar import MS_PER_DAY, MS_PER_HOUR, calendar_year, iso_week, utc_date
+from clickflow.functions.calendar import MS_PER_HOUR, calendar_year, iso_week, utc_date
 from clickflow.functions.params import has_pair
 from clickflow.functions.rates import percentage
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.operators import approx, event_metrics, flatten, paths, revenue, sessions, traffic, users
+from clickflow.operators import approx, event_metrics, paths, revenue, sessions, traffic, users
 from clickflow.plans import tables
 
 
