@@ -35,7 +35,8 @@ def archive_events_by_week(events: DataFrame, archive_path: str) -> DataFrame:
     )
     ranged = keyed.repartitionByRange("year", "week", "event_timestamp")
     ranged.write.mode("overwrite").partitionBy("year", "week").parquet(archive_path)
-    return events.sparkSession.read.parquet(archive_path).select(*events.columns, "year", "week")
+    stored = events.sparkSession.read.parquet(archive_path)
+    return stored.select(*events.columns, F.col("year").cast("long"), F.col("week").cast("long"))
 
 
 def dedupe_events(raw: DataFrame) -> DataFrame:

@@ -144,3 +144,9 @@ def test_conform_matches_struct_fields_by_name_and_fails_on_overflow(spark):
     )
     with pytest.raises(Exception):
         conform_events(wide).collect()
+
+
+def test_archive_keeps_long_calendar_keys(spark, data_dir, out):
+    stored = jobs.archive_events_by_week(tables.events(spark, str(data_dir / "sf0.001")), f"{out}/archive")
+    types = dict(stored.dtypes)
+    assert types["year"] == "bigint" and types["week"] == "bigint"
