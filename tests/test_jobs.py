@@ -150,3 +150,22 @@ def test_archive_keeps_long_calendar_keys(spark, data_dir, out):
     stored = jobs.archive_events_by_week(tables.events(spark, str(data_dir / "sf0.001")), f"{out}/archive")
     types = dict(stored.dtypes)
     assert types["year"] == "bigint" and types["week"] == "bigint"
+
+
+def test_snapshots_ignore_uncommitted_versions(spark, out):
+    table = f"{out}/snap"
+    assert storage.read_snapshot(spark, table) is None
+    storage.write_snapshot(spark.range(3), table)
+    # a version folder without Spark's commit marker, as a failed write leaves it
+    spark.range(100).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/version=2"
+    )
+    from pathlib import Path
+
+    for marker in Path(f"{table}/version=2").glob("_SUCCESS"):
+        marker.unlink()
+    assert storage.committed_versions(spark, table) == [1]
+    assert storage.read_snapshot(spark, table).count() == 3
+    storage.write_snapshot(spark.range(5), table)
+    assert storage.committed_versions(spark, table) == [1, 2]
+    assert storage.read_snapshot(spark, table).count() == 5
