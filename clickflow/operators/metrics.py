@@ -179,3 +179,29 @@ def route_reconciliation(by_session: DataFrame, by_event: DataFrame) -> DataFram
         "event_total",
         "event_dropped",
     )
+
+
+def funnel_conversion_by_segment(sessions: DataFrame, segments: DataFrame, segment: str, digits: int | None = 2) -> DataFrame:
+    """``funnel_conversion`` split by a per-session segment (such as the platform).
+
+    ``segments`` has one row per session: ``session_id`` and ``segment``.
+    Both sides hold one row per session, so the join moves no event rows;
+    the NULL session joins its own segment null-safely.
+    """
+    keyed = segments.select(F.struct("session_id").alias("_s"), segment)
+    joined = sessions.withColumn("_s", F.struct("session_id")).join(keyed, "_s", "left")
+    exploded = joined.select(segment, "week", "year", "last_step", F.explode("step_set").alias("step"))
+    grouped = exploded.groupBy("step", "week", segment).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("last_step") == F.col("step")).cast("long").alias("dropped"),
+        F.min("year").alias("year"),
+    )
+    return grouped.select(
+        "total",
+        "dropped",
+        conversion_rate("total", "dropped", digits).alias("conversion_rate"),
+        "step",
+        "week",
+        segment,
+        "year",
+    )

@@ -405,3 +405,24 @@ def kept_step_rows(events: DataFrame, step_key: str = "step") -> DataFrame:
         F.lead("string_value").over(w).alias("next_step"),
         F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
     )
+
+
+def session_attribute(raw_events: DataFrame, column: str) -> DataFrame:
+    """Per session, ``column`` of its earliest event with parameters.
+
+    Same earliest event as the session table uses for its user (NULL times
+    last, ties to the smallest value); returns ``session_id`` and the value.
+    """
+    first = F.min(
+        F.struct(
+            F.col("event_timestamp").isNull().alias("n"),
+            F.col("event_timestamp").alias("t"),
+            F.col(column).alias("v"),
+        )
+    )
+    return (
+        raw_events.where(F.size(F.col("event_params.key")) > 0)
+        .groupBy("session_id")
+        .agg(first.alias("_first"))
+        .select("session_id", F.col("_first.v").alias(column))
+    )

@@ -463,3 +463,10 @@ def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def run_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full refresh job (same as ``funnel_report_job``)."""
     return funnel_report_job(spark, data_dir)
+
+
+def funnel_conversion_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel conversion per step, week and the platform each session started on."""
+    raw = tables.raw_events(spark, data_dir)
+    platforms = sessions.session_attribute(raw, "platform")
+    return metrics.funnel_conversion_by_segment(_summary(spark, data_dir), platforms, "platform")

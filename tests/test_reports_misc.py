@@ -61,3 +61,26 @@ def test_register_view_and_json_round_trip(spark, data_dir):
     d = str(data_dir / "sf0.001")
     assert bag(reports.register_view(spark, d)) == bag(reports.flatten_params(spark, d))
     assert bag(reports.write_json_records(spark, d)) == bag(reports.funnel_conversion(spark, d))
+
+
+def test_conversion_by_platform_splits_the_pooled_conversion(spark, data_dir):
+    d = str(data_dir / "sf0.01")
+    by_platform = reports.funnel_conversion_by_platform(spark, d)
+    pooled = {(r.step, r.week): (r.total, r.dropped) for r in reports.funnel_conversion(spark, d).collect()}
+    summed = {
+        (r.step, r.week): (r.t, r.dr)
+        for r in by_platform.groupBy("step", "week").agg(F.sum("total").alias("t"), F.sum("dropped").alias("dr")).collect()
+    }
+    assert summed == pooled
+    raw = (
+        tables.raw_events(spark, d)
+        .where(F.size("event_params") > 0)
+        .select(F.col("session_id").cast("string").alias("session_id"), "event_timestamp", "platform")
+        .toPandas()
+    )
+    raw["null_t"] = raw.event_timestamp.isna()
+    raw = raw.sort_values(["session_id", "null_t", "event_timestamp", "platform"], na_position="last")
+    first = raw.groupby("session_id", dropna=False).platform.first()
+    attrs = sessions.session_attribute(tables.raw_events(spark, d), "platform")
+    got = {str(r.session_id): r.platform for r in attrs.collect() if r.session_id is not None}
+    assert got == {k: v for k, v in first.items() if isinstance(k, str)}
