@@ -38,11 +38,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def committed_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` whose writes completed.
 

@@ -1,4 +1,4 @@
-"""The small reference tables: product catalog, exchange rates and funnel order."""
+"""Helpers for the small reference tables (exchange rates)."""
 
 from __future__ import annotations
 
@@ -14,8 +14,3 @@ def latest_fixings(fx_rates: DataFrame) -> DataFrame:
         .where(F.col("_rn") == 1)
         .select("currency", "rate_date", "units_per_usd")
     )
-
-
-def funnel_order(funnel_steps: DataFrame) -> DataFrame:
-    """The funnel steps with their positions, smallest position first."""
-    return funnel_steps.select("step", F.col("position").cast("int").alias("position")).orderBy("position")

@@ -84,3 +84,19 @@ def test_conversion_by_platform_splits_the_pooled_conversion(spark, data_dir):
     attrs = sessions.session_attribute(tables.raw_events(spark, d), "platform")
     got = {str(r.session_id): r.platform for r in attrs.collect() if r.session_id is not None}
     assert got == {k: v for k, v in first.items() if isinstance(k, str)}
+
+
+def test_clean_and_quarantined_events_split_the_input(spark, data_dir):
+    events = tables.events(spark, str(data_dir / "odd"))
+    clean = quality.clean_events(events)
+    bad = quality.quarantined_events(events)
+    assert bag(clean.unionByName(bad.drop("reason"))) == bag(events)
+    assert bad.where("reason is null").count() == 0
+
+
+def test_bot_devices_cover_flagged_sessions(spark, data_dir):
+    flags = traffic.bot_sessions(tables.events(spark, str(data_dir / "sf0.01")))
+    devices = traffic.bot_devices(flags)
+    flagged = flags.where("is_bot")
+    assert devices.agg(F.sum("bot_sessions")).first()[0] == flagged.count()
+    assert {r.device for r in devices.collect()} == {r.device for r in flagged.select("device").distinct().collect()}
