@@ -204,3 +204,19 @@ def test_propensity_beats_base_rate(spark, sf01):
         pos.to_numpy()[:, None] == neg.to_numpy()[None, :]
     ).mean()
     assert auc > 0.6
+
+
+def test_approx_distinct_is_zero_without_devices(spark):
+    from clickflow.operators import flatten
+    from clickflow.sources.events import EVENT_SCHEMA
+
+    # made-up step events: one group whose devices are all missing
+    ts = 1_730_000_000_000
+    rows = [
+        (ts, "e", [("step", (None, "landing"))], None, None, 1),
+        (ts + 1, "e", [("step", (None, "landing"))], None, None, 2),
+        (ts, "e", [("step", (None, "checkout"))], None, "d1", 3),
+    ]
+    flat = flatten.flat_rows(spark.createDataFrame(rows, EVENT_SCHEMA))
+    got = {r.string_value: r.approx_users for r in approx.approx_distinct_users_by_step_week(flat).collect()}
+    assert got == {"landing": 0.0, "checkout": 1.0}
