@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ OVERLAP_FRAGMENTS = 8
 STATS = -1  # the fragment of rows that describe whole documents
 
 FRAGMENTS = "fragment int, spread int, doc_ids binary, sizes binary, payload binary"
-SHARED = "doc_id bigint, n_shingles bigint, digest binary, hashes binary, counts binary"
+BLOCKS = "block int, doc_ids binary, sizes binary, payload binary, counts binary"
+SETS = "doc_id bigint, n_shingles bigint, digest binary, hashes array<bigint>, common double"
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -95,53 +97,82 @@ def _fragmented(docs: DataFrame, fragments: int) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(extract, FRAGMENTS)
 
 
-def _shared(key: tuple, rows: pa.Table) -> pa.Table:
-    """What each document shares with others in one fragment: hashes, and in how many documents each occurs."""
-    join = lambda name: b"".join(rows[name].to_pylist())
-    ids, sizes = np.frombuffer(join("doc_ids"), np.int64), np.frombuffer(join("sizes"), "<u4")
-    none = lambda kind: pa.nulls(len(ids), kind)
-    if key[0].as_py() == STATS:
-        data = join("payload")
-        digests = pa.array([data[i : i + DIGEST_BYTES] for i in range(0, len(data), DIGEST_BYTES)], pa.binary())
-        columns = [pa.array(ids), pa.array(sizes, pa.int64()), digests, none(pa.binary()), none(pa.binary())]
-    else:
-        hashes = _unpacked(join("payload"))
-        _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        counts = counts[which].astype("<u4")
-        kept = counts > 1
-        owner = np.repeat(np.arange(len(ids)), sizes)[kept]
-        heads = np.flatnonzero(np.diff(owner, prepend=-1))
-        cuts = list(zip(heads.tolist(), [*heads[1:].tolist(), len(owner)]))
-        data, numbers, ids = _packed(hashes[kept]), counts[kept].tobytes(), ids[owner[heads]]
+def _joined(rows: pa.Table, name: str) -> bytes:
+    return b"".join(rows[name].to_pylist())
+
+
+def _digests(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"V{DIGEST_BYTES}")
+
+
+def _shared(blocks: int):
+    """What documents share with others in one fragment, many documents to a row.
+
+    Each shared hash comes with the number of documents that have it. The rows
+    that describe whole documents pass through, without counts.
+    """
+
+    def shared(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, sizes = np.frombuffer(_joined(rows, "doc_ids"), np.int64), np.frombuffer(_joined(rows, "sizes"), "<u4")
+        payload = _joined(rows, "payload")
+        found = []
+        if key[0].as_py() == STATS:
+            block, digests = ids % blocks, _digests(payload)
+            for k in np.unique(block):
+                own = block == k
+                found.append((k, ids[own].tobytes(), sizes[own].tobytes(), digests[own].tobytes(), None))
+        else:
+            hashes, owner = _unpacked(payload), np.repeat(ids, sizes)
+            _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            counts = counts[which].astype("<u4")
+            order = np.flatnonzero(counts > 1)
+            order = order[np.lexsort((owner[order], owner[order] % blocks))]
+            hashes, owner, counts = hashes[order], owner[order], counts[order]
+            cuts = np.searchsorted(owner % blocks, np.arange(blocks + 1))
+            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if b > a:
+                    own, sizes = np.unique(owner[a:b], return_counts=True)
+                    numbers = sizes.astype("<u4").tobytes()
+                    found.append((k, own.tobytes(), numbers, _packed(hashes[a:b]), counts[a:b].tobytes()))
+        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+        columns = zip(*found) if found else [()] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["block", "doc_ids", "sizes", "payload", "counts"])
+
+    return shared
+
+
+def _sets(percent: int):
+    """The documents of one block, with what they share from rare to common if it is enough to link."""
+
+    def sets(key: tuple, rows: pa.Table) -> pa.Table:
+        whole = rows.filter(pc.is_null(rows["counts"]))
+        parts = rows.filter(pc.is_valid(rows["counts"]))
+        ids, firsts = np.unique(np.frombuffer(_joined(whole, "doc_ids"), np.int64), return_index=True)
+        n = np.frombuffer(_joined(whole, "sizes"), "<u4")[firsts].astype(np.int64)
+        digests = _digests(_joined(whole, "payload"))[firsts]
+        owner = np.repeat(
+            np.searchsorted(ids, np.frombuffer(_joined(parts, "doc_ids"), np.int64)),
+            np.frombuffer(_joined(parts, "sizes"), "<u4"),
+        )
+        hashes, counts = _unpacked(_joined(parts, "payload")), np.frombuffer(_joined(parts, "counts"), "<u4")
+        order = np.lexsort((hashes, counts, owner))
+        owner, hashes, counts = owner[order], hashes[order], counts[order]
+        new = (np.diff(owner, prepend=-1) != 0) | (np.diff(hashes.astype(np.int64), prepend=-1) != 0)
+        owner, hashes, counts = owner[new], hashes[new].astype(np.int64), counts[new]  # repeated rows count once
+        cuts = np.searchsorted(owner, np.arange(len(ids) + 1))
+        enough = (np.diff(cuts) * 100 >= n * percent) & (n > 0)
+        common = np.bincount(owner, np.log(counts), len(ids)) / np.maximum(n, 1)
+        kept = [hashes[a:b] if ok else None for a, b, ok in zip(cuts, cuts[1:], enough)]
         columns = [
             pa.array(ids),
-            none(pa.int64())[: len(ids)],
-            none(pa.binary())[: len(ids)],
-            pa.array([data[a * HASH_BYTES : b * HASH_BYTES] for a, b in cuts], pa.binary()),
-            pa.array([numbers[a * 4 : b * 4] for a, b in cuts], pa.binary()),
+            pa.array(n),
+            pa.array([d.tobytes() for d in digests], pa.binary()),
+            pa.array(kept, pa.list_(pa.int64())),
+            pa.array(common),
         ]
-    return pa.table(columns, ["doc_id", "n_shingles", "digest", "hashes", "counts"])
-
-
-def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shared hashes of each set from rare to common, and how common they are on average."""
-    for batch in batches:
-        orders, common = [], []
-        for parts in batch["shared"].to_pylist():
-            hashes = _unpacked(b"".join(p["hashes"] for p in parts))
-            counts = np.frombuffer(b"".join(p["counts"] for p in parts), "<u4")
-            hashes, firsts = np.unique(hashes, return_index=True)
-            counts = counts[firsts]
-            orders.append(hashes[np.lexsort((hashes, counts))].astype(np.int64))
-            common.append(float(np.log(counts).sum()))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "node": batch["node"],
-                "n": batch["n"],
-                "hashes": pa.array(orders, pa.list_(pa.int64())),
-                "common": pa.array([c / n for c, n in zip(common, batch["n"].to_pylist())], pa.float64()),
-            }
-        )
+        return pa.table(columns, ["doc_id", "n_shingles", "digest", "hashes", "common"])
+
+    return sets
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,27 +218,20 @@ def jaccard_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = F.ceil(F.col("n_shingles") * percent / 100)
-    shared = (
+    described = (
         _fragmented(docs, fragments)
         .groupBy("fragment", "spread")
-        .applyInArrow(_shared, SHARED)
-        .groupBy("doc_id")
-        .agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.max("digest").alias("digest"),
-            (F.sum(F.octet_length("hashes")) / HASH_BYTES).alias("n_shared"),
-            F.collect_list(F.when(F.col("hashes").isNotNull(), F.struct("hashes", "counts"))).alias("shared"),
-        )
-        .withColumn("shared", F.when((F.col("n_shared") >= least) & (F.col("n_shingles") > 0), F.col("shared")))
+        .applyInArrow(_shared(fragments), BLOCKS)
+        .groupBy("block")
+        .applyInArrow(_sets(percent), SETS)
     )
-    shared = settled(shared.drop("n_shared"), "shared-shingles")
+    described = settled(described, "shingle-sets")
 
     # Equal sets are one node, named by the smallest id.
-    nodes = shared.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    some = shared.where("shared IS NOT NULL").groupBy("digest").agg(F.first("n_shingles").alias("n"), F.first("shared").alias("shared"))
-    sets = some.join(nodes, "digest").select("node", "n", "shared")
-    sets = settled(sets.mapInArrow(_ordered, "node bigint, n bigint, hashes array<bigint>, common double"), "sets")
+    nodes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
+    some = described.where("hashes IS NOT NULL").groupBy("digest")
+    some = some.agg(F.first(F.struct(F.col("n_shingles").alias("n"), "hashes", "common")).alias("set"))
+    sets = settled(some.join(nodes, "digest").select("node", "set.*"), "linkable-sets")
 
     alone = F.col("n") - F.size("hashes")  # shingles that no other document has come first
     first = F.greatest(F.lit(0), F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone).cast("int")
@@ -229,7 +253,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     found = connected_components(links.unionByName(more))
     classes = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return (
-        shared.select("doc_id", "n_shingles", "digest")
+        described.select("doc_id", "n_shingles", "digest")
         .join(classes, "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
