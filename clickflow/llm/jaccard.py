@@ -33,7 +33,7 @@ from clickflow.llm.text_hashes import shingle_set
 
 HASH_BYTES = 6
 DIGEST_BYTES = 16
-SHINGLES_PER_ROW_GROUP = 2_000_000
+SHINGLES_PER_ROW_GROUP = 1_000_000
 OVERLAP_FRAGMENTS = 8
 STATS = -1  # the fragment of rows that describe whole documents
 

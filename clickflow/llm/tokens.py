@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 # the tokenizers.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 LONGEST_KEPT = 64
-MOST_KEPT = 600_000
+MOST_KEPT = 400_000
 
 
 class WordIds(dict):

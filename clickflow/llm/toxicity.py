@@ -119,9 +119,8 @@ def train_toxicity(
     for _ in range(epochs):
         for batch in np.array_split(order.permutation(len(texts)), -(-len(texts) // 256)):
             a, b = here[batch], there[batch]
-            p, q = sigmoid(a @ weights), sigmoid(b @ weights)
-            gap = p - q
-            slope = a.T @ (p - toxic[batch] + 2 * penalty * gap * p * (1 - p)) - b.T @ (2 * penalty * gap * q * (1 - q))
+            change = a - b  # the penalty is on log-odds, which don't level off for clear cases
+            slope = a.T @ (sigmoid(a @ weights) - toxic[batch]) + 2 * penalty * change.T @ (change @ weights)
             slope = slope / len(batch) + 1e-5 * weights
             squares += slope**2
             weights -= 0.3 * slope / np.sqrt(squares)
