@@ -1,9 +1,9 @@
 """Purchase propensity: learn from past sessions, score recent ones.
 
-A session's early steps are its first ``k`` steps before any purchase
-step; its label is whether it reached ``purchase``. Features are
-position-tagged step tokens (``1:landing``, ``2:checkout``, ...) plus the
-prefix length, counted by ``CountVectorizer``; a logistic regression is
+A session's early steps are its first ``k`` steps. Sessions that are shorter
+or purchase within them take no part, so the features say nothing of how the
+session went on; the label is whether it reached ``purchase`` later. Features
+are position-tagged step tokens (``1:landing``, ``2:checkout``, ...), counted by ``CountVectorizer``; a logistic regression is
 fitted with Spark ML on sessions that start before a cutoff and scores the
 sessions from the cutoff on. Training and scoring are distributed; only the
 model coefficients live on the driver.
@@ -41,13 +41,12 @@ def session_features(events: DataFrame, k: int = 2, target: str = "purchase", st
         F.max("_after").cast("double").alias("label"),
     )
     early_steps = F.transform("_early", lambda x: x["v"])
-    tokens = F.concat(
-        F.transform("_early", lambda x: F.concat(x["i"].cast("string"), F.lit(":"), F.coalesce(x["v"], F.lit("<null>")))),
-        F.array(F.concat(F.lit("len:"), F.size("_early").cast("string"))),
+    tokens = F.transform(
+        "_early", lambda x: F.concat(x["i"].cast("string"), F.lit(":"), F.coalesce(x["v"], F.lit("<null>")))
     )
     starts = sessions.first_events(events).select("session_id", F.col("_t0").alias("first_ms"))
     return (
-        per_session.where(F.col("_frag.session_id").isNotNull())
+        per_session.where(F.col("_frag.session_id").isNotNull() & (F.size("_early") == k))
         .select(
             F.col("_frag.session_id").alias("session_id"),
             F.col("_frag.week").alias("week"),
@@ -64,7 +63,7 @@ def fit_propensity(train: DataFrame, max_iter: int = 50, reg: float = 0.01) -> P
     """Fit the token counter and logistic regression on labelled sessions."""
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0),
+            CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=2**31 - 1),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
         ]
     )

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import calendar_year, iso_week
-from clickflow.functions.joins import broadcast_if_small
 from clickflow.functions.params import has_any_key, has_key
 
 # Columns that must always be filled; user_id is empty before login by design.
@@ -116,7 +115,7 @@ def check_step_order(step_rows: DataFrame, funnel_steps: DataFrame) -> DataFrame
     skipped, and equal neighbours are fine. A session moving backwards twice
     gives two rows.
     """
-    order = broadcast_if_small(funnel_steps.select("step", F.col("position").cast("int").alias("position")))
+    order = funnel_steps.select("step", F.col("position").cast("int").alias("position"))
     a = order.select(F.col("step").alias("from_step"), F.col("position").alias("_from_pos"))
     b = order.select(F.col("step").alias("to_step"), F.col("position").alias("_to_pos"))
     return (
@@ -150,7 +149,7 @@ def unknown_products(flat: DataFrame, catalog: DataFrame, product_key: str = "pr
         .groupBy(F.col("string_value").alias("product"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("session_id").alias("sessions"))
     )
-    known = broadcast_if_small(catalog.select("product").distinct())
+    known = catalog.select("product").distinct()
     tidy = known.select(F.col("product").alias("_tidy"), F.lit(True).alias("near_match"))
     return (
         codes.join(known, "product", "left_anti")
@@ -171,7 +170,7 @@ def step_name_variants(flat: DataFrame, funnel_steps: DataFrame, step_key: str =
         .groupBy(F.col("string_value").alias("raw_step"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    steps = broadcast_if_small(funnel_steps.select("step").distinct())
+    steps = funnel_steps.select("step").distinct()
     canon = steps.select(F.col("step").alias("_tidy"), F.col("step").alias("canonical"))
     return (
         values.join(steps, values["raw_step"] == steps["step"], "left_anti")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import iso_week, utc_date
-from clickflow.functions.joins import broadcast_if_small
 from clickflow.functions.params import has_key
 from clickflow.functions.rates import percentage
 from clickflow.sources.tables import latest_fixings
@@ -80,7 +79,7 @@ def revenue_in_usd_by_product_week(purchases_usd: DataFrame) -> DataFrame:
 
 def revenue_by_category_week(purchases_usd: DataFrame, catalog: DataFrame) -> DataFrame:
     """Purchase events and US-dollar revenue per catalog category and week."""
-    cat = broadcast_if_small(catalog.select("product", "category", F.lit(True).alias("_known")))
+    cat = catalog.select("product", "category", F.lit(True).alias("_known"))
     joined = purchases_usd.join(cat, "product", "left")
     return joined.groupBy("category", "week").agg(
         F.count(F.lit(1)).alias("purchases"),

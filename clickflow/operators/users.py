@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.functions.graph import connected_components
 from clickflow.functions.params import has_key, has_pair
 from clickflow.functions.rates import conversion_rate
 from clickflow.operators.metrics import FUNNEL_STEPS, step_column
-from clickflow.sources.storage import checkpoint_dir
 
 
 def _amount_sum() -> Column:
@@ -84,64 +84,17 @@ def funnel_conversion_by_user(sessions: DataFrame, digits: int | None = 2) -> Da
     )
 
 
-def identity_graph_components(events: DataFrame, max_iterations: int = 100) -> DataFrame:
+def identity_graph_components(events: DataFrame) -> DataFrame:
     """Group devices linked through shared login accounts, however long the chain.
 
-    Devices and accounts are the nodes of an undirected graph with an edge
-    for every (device, account) pair seen together. Labels start from one
-    device-account-device hop (every account takes its smallest device,
-    every device the smallest label of its accounts), which already settles
-    devices that share accounts directly. Longer chains are then resolved by
-    label propagation with pointer jumping: each round every node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, which halves chain lengths instead of walking them. Each round is
-    checkpointed to the session's checkpoint folder together with the
-    previous labels, so lineage stays short, a lost executor recomputes one
-    round at most, and the convergence test is a filter over the checkpoint.
-    The component id is its smallest device id.
+    Devices and accounts are the nodes of a graph with an edge for every
+    (device, account) pair seen together. The component id is its smallest
+    device id; a device that never logged in is a component of its own.
     """
-    spark = events.sparkSession
-    checkpoint_dir(spark)
-    dev = F.concat(F.lit("0"), F.col("user_pseudo_id"))
+    dev = F.concat(F.lit("0"), F.col("user_pseudo_id"))  # devices sort before accounts
     acc = F.concat(F.lit("1"), F.col("user_id"))
-    pairs = events.where(F.col("user_pseudo_id").isNotNull() & F.col("user_id").isNotNull()).select(
-        dev.alias("a"), acc.alias("b")
-    ).distinct().checkpoint()
-    edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    devices = events.where(F.col("user_pseudo_id").isNotNull()).select(dev.alias("node")).distinct()
-
-    account_min = pairs.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
-    via_accounts = (
-        pairs.join(account_min, pairs["b"] == account_min["node"])
-        .groupBy(pairs["a"].alias("node"))
-        .agg(F.min("label").alias("_via"))
-    )
-    device_labels = devices.join(via_accounts, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce("_via", "node")).alias("label")
-    )
-    labels = device_labels.unionByName(account_min).checkpoint()
-    for _ in range(max_iterations):
-        neighbour_min = (
-            edges.join(labels, edges["b"] == labels["node"])
-            .groupBy(edges["a"].alias("node"))
-            .agg(F.min("label").alias("_nlabel"))
-        )
-        step = labels.join(neighbour_min, "node", "left").select(
-            "node",
-            F.col("label").alias("_old"),
-            F.least("label", F.coalesce("_nlabel", "label")).alias("label"),
-        )
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("_plabel"))
-        jumped = (
-            step.join(parent, "label", "left")
-            .select("node", "_old", F.least("label", F.coalesce("_plabel", "label")).alias("label"))
-            .checkpoint()
-        )
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("identity graph did not converge")
+    pairs = events.where(F.col("user_pseudo_id").isNotNull()).select(dev.alias("a"), F.coalesce(acc, dev).alias("b"))
+    labels = connected_components(pairs).withColumnRenamed("component", "label")
     sizes = labels.groupBy("label").agg(
         F.count_if(F.substring("node", 1, 1) == "0").alias("devices"),
         F.count_if(F.substring("node", 1, 1) == "1").alias("accounts"),

@@ -118,25 +118,19 @@ def run_pipeline(spark: SparkSession, events_path: str, out_dir: str) -> DataFra
 def backfill_revenue_weeks(events: DataFrame, table_path: str, first_week: int, last_week: int) -> DataFrame:
     """Recompute weekly product revenue for weeks ``first_week..last_week`` only.
 
-    The stored table is partitioned by week; dynamic partition overwrite
-    replaces exactly the week folders the recomputation produces and leaves
-    every other week as it was. Returns the recomputed rows.
+    The new version of the stored table holds the recomputed weeks and, as they
+    were, all others; a week without rows any more is empty in it. Readers use
+    ``storage.read_snapshot``. Returns the recomputed rows.
     """
     if first_week > last_week:
         raise ValueError("first_week must not exceed last_week")
     summary = sessions.session_summary(events)
-    rows = metrics.revenue_by_product_week(summary).where(F.col("week").between(first_week, last_week))
-    (
-        rows.repartition("week")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week")
-        .parquet(table_path)
-    )
-    stored = events.sparkSession.read.parquet(table_path)
-    return stored.where(F.col("week").between(first_week, last_week)).select(
-        "product", F.col("week").cast("long").alias("week"), "purchases", "revenue"
-    )
+    in_range = F.coalesce(F.col("week").between(first_week, last_week), F.lit(False))
+    rows = metrics.revenue_by_product_week(summary).where(in_range).select("product", "week", "purchases", "revenue")
+    stored = storage.read_snapshot(events.sparkSession, table_path)
+    if stored is not None:
+        rows = rows.unionByName(stored.where(~in_range))
+    return storage.write_snapshot(rows, table_path).where(in_range)
 
 
 def read_fragment_state(spark: SparkSession, state_dir: str) -> DataFrame:

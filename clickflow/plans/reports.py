@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions import calendar
-from clickflow.functions.joins import small_rows
 from clickflow.operators import (
     approx,
     event_metrics,
@@ -203,8 +202,8 @@ def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _funnel(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
-    order = tables.table(spark, data_dir, "funnel_steps")
-    return [(s, int(p)) for s, p in small_rows(order, ["step", "position"], "position")]
+    order = tables.table(spark, data_dir, "funnel_steps").select("step", "position").orderBy("position")
+    return [(row.step, int(row.position)) for row in order.collect()]
 
 
 def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

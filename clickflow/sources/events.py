@@ -60,16 +60,15 @@ def _strict_cast(col: Column, source: T.DataType, target: T.DataType, name: str)
 
     Spark's plain cast truncates or wraps when ANSI mode is off, so a value
     that becomes NULL under ``try_cast`` while being non-NULL raises instead.
-    Doubles are rounded before they become integers.
+    A number with a fraction doesn't fit an integer type.
     """
     if source == target:
         return col
-    src = col
+    converted = col.try_cast(target)
     if isinstance(source, (T.FloatType, T.DoubleType, T.DecimalType)) and isinstance(
         target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
     ):
-        src = F.round(col)
-    converted = src.try_cast(target)
+        converted = F.when(F.round(col) == col, converted)
     return F.when(col.isNull() | converted.isNotNull(), converted).otherwise(
         F.raise_error(F.concat(F.lit(f"value does not fit {target.simpleString()} in {name}: "), col.cast("string")))
     ).cast(target)

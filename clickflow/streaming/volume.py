@@ -28,6 +28,26 @@ def hourly_volume(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
     )
 
 
+# The event time lies after the arrival of the row.
+CLOCK_AHEAD = "coalesce(event_timestamp > unix_millis(ingested_at), false)"
+
+
+def start_clock_ahead(
+    spark: SparkSession,
+    source_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append the rows that ``start_hourly_volume`` leaves out to a table of their own."""
+    ahead = event_stream(spark, source_path, max_files_per_trigger).where(CLOCK_AHEAD)
+    writer = ahead.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(table_path)
+
+
 def start_hourly_volume(
     spark: SparkSession,
     source_path: str,
@@ -37,10 +57,15 @@ def start_hourly_volume(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append finalised hourly counts to a Parquet table (exactly once, via the file sink)."""
-    events = conform_events(event_stream(spark, source_path, max_files_per_trigger))
+    """Append finalised hourly counts to a Parquet table (exactly once, via the file sink).
+
+    Rows whose device clock was ahead of their arrival take no part: one wrong
+    clock would move the watermark and drop everything after it.
+    ``start_clock_ahead`` stores them.
+    """
+    raw = event_stream(spark, source_path, max_files_per_trigger)
     writer = (
-        hourly_volume(events, lateness)
+        hourly_volume(conform_events(raw.where(f"NOT {CLOCK_AHEAD}")), lateness)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)

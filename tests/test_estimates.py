@@ -139,6 +139,16 @@ def test_identity_components_long_chain(spark):
     assert {v for k, v in got.items() if k != "lonely"} == {("d000", 41, 40)}
 
 
+@pytest.mark.parametrize("devices", [41, 1000])
+def test_identity_components_chain_in_any_order(spark, devices):
+    # made-up chain of devices whose ids are in no particular order along it
+    ids = np.random.default_rng(devices).permutation(devices)
+    rows = [(f"d{ids[i + k]:04d}", f"a{i:04d}") for i in range(devices - 1) for k in (0, 1)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["user_pseudo_id", "user_id"]))
+    got = {tuple(r)[1:] for r in users.identity_graph_components(df).collect()}
+    assert got == {("d0000", devices, devices - 1)}
+
+
 def test_purchase_probability_matches_value_iteration(spark, sf01):
     probs = paths.next_step_probabilities(sessions.kept_step_rows(tables.events(spark, sf01)))
     funnel = [("landing", 1), ("checkout", 2), ("login-options", 3), ("sign-up", 4), ("purchase", 5)]

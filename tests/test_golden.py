@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from clickflow.operators import event_metrics, flatten, metrics, quality, sessions
+from clickflow.operators import event_metrics, flatten, metrics, quality, sessions, users
 from tests.compare import norm
 from tests.fixtures import CLEAN_FUNNEL, EDGE_CASES, events_df, funnel_df
 
@@ -193,3 +193,18 @@ def test_same_millisecond_steps_ordered_by_position_then_value(spark):
     ]
     table = sessions.session_table(spark.createDataFrame(data, EVENT_SCHEMA))
     assert table.first()["steps"] == ["b", "checkout", "a", "landing"]
+
+
+def test_devices_per_step_and_conversion_from_step_paths(spark):
+    # made-up sessions: d1 visits twice in one week, d2 once and stops at checkout
+    visits = [
+        (1, "d1", "2023-03-06T10:00", ["landing", "checkout"]),
+        (2, "d1", "2023-03-07T10:00", ["landing", "purchase"]),
+        (3, "d2", "2023-03-08T10:00", ["landing", "checkout"]),
+    ]
+    events = events_df(spark, visits)
+    reach = users.step_reach_users_by_week(sessions.session_summary(events)).first().asDict()
+    assert [reach[c] for c in ("landing", "checkout", "login_options", "sign_up", "purchase")] == [2, 2, 0, 0, 1]
+    paths = sessions.step_path_summary(events)
+    assert rows(metrics.step_conversion_from_paths(paths, "checkout")) == expect((10, 2, 2, 0.0, "checkout"))
+    assert rows(metrics.step_conversion_from_paths(paths, "sign-up")) == expect((10, 0, 0, None, "sign-up"))

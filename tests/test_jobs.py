@@ -45,14 +45,23 @@ def test_archive_reads_back_one_week(spark, data_dir, out):
 def test_backfill_replaces_only_its_weeks(spark, data_dir, out):
     events = tables.events(spark, str(data_dir / "sf0.001"))
     full = bag(jobs.backfill_revenue_weeks(events, f"{out}/rev", 1, 53).where("week between 2 and 3"))
-    before = bag(spark.read.parquet(f"{out}/rev").where("week not between 2 and 3"))
+    before = bag(storage.read_snapshot(spark, f"{out}/rev").where("week not between 2 and 3"))
     again = bag(jobs.backfill_revenue_weeks(events, f"{out}/rev", 2, 3))
-    after = spark.read.parquet(f"{out}/rev")
+    after = storage.read_snapshot(spark, f"{out}/rev")
     assert bag(after.where("week not between 2 and 3")) == before
     assert again == full
     whole = bag(after)
     jobs.backfill_revenue_weeks(events, f"{out}/rev", 2, 3)
-    assert bag(spark.read.parquet(f"{out}/rev")) == whole
+    assert bag(storage.read_snapshot(spark, f"{out}/rev")) == whole
+
+
+def test_backfill_empties_a_week_that_lost_its_rows(spark, data_dir, out):
+    events = tables.events(spark, str(data_dir / "sf0.001"))
+    assert jobs.backfill_revenue_weeks(events.limit(0), f"{out}/rev", 1, 5).count() == 0  # a first run without rows
+    assert jobs.backfill_revenue_weeks(events, f"{out}/rev", 1, 5).count() > 0
+    others = jobs.backfill_revenue_weeks(events, f"{out}/rev", 44, 52).count()
+    assert jobs.backfill_revenue_weeks(events.limit(0), f"{out}/rev", 1, 5).count() == 0
+    assert storage.read_snapshot(spark, f"{out}/rev").count() == others > 0
 
 
 @pytest.mark.parametrize("cutoff", ["2024-11-20", "2025-01-02", "2025-02-10"])

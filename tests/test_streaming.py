@@ -103,3 +103,27 @@ def test_hourly_volume_drops_rows_later_than_the_allowance(spark, tmp_path):
     # the first file moves the watermark to 12:30, so the second batch finalises
     # hours 10 and 11; the 10:50 row of the third file comes after that and is dropped
     assert got == {10: 2, 11: 1}
+
+
+def test_a_clock_in_the_future_drops_no_later_hours(spark, tmp_path):
+    import datetime as dt
+
+    from clickflow.sources.events import RAW_SCHEMA
+
+    utc = dt.timezone.utc
+    start = dt.datetime(2024, 11, 4, tzinfo=utc)
+
+    def event(sent, arrived):  # made-up event of one device
+        return (int(sent.timestamp() * 1000), "page_view", None, None, "d1", 1, "20241104", "WEB", arrived)
+
+    wrong = event(dt.datetime(2032, 1, 1, tzinfo=utc), start)
+    src = str(tmp_path / "src")
+    for hour in range(0, 12, 3):
+        at = [start + dt.timedelta(hours=hour + k) for k in range(3)]
+        rows = [event(t, t + dt.timedelta(minutes=1)) for t in at] + [wrong] * (hour == 0)
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    volume.start_hourly_volume(spark, src, str(tmp_path / "h"), str(tmp_path / "c"), "2 hours", 1).awaitTermination()
+    volume.start_clock_ahead(spark, src, str(tmp_path / "a"), str(tmp_path / "ac")).awaitTermination()
+    hours = sorted(r.hour_start.hour for r in spark.read.parquet(str(tmp_path / "h")).collect())
+    assert hours == list(range(9))  # the last hours are not final yet
+    assert spark.read.parquet(str(tmp_path / "a")).count() == 1
