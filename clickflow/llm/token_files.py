@@ -47,7 +47,9 @@ class FrequencyTable:
     @classmethod
     def of(cls, ids: np.ndarray) -> tuple[FrequencyTable, np.ndarray]:
         """The table of ``ids``, and the place of each id in it."""
-        symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        counts = np.bincount(ids)
+        symbols = np.flatnonzero(counts)
+        counts, places = counts[symbols], (np.cumsum(counts > 0) - 1)[ids]
         spare = (1 << SCALE_BITS) - len(symbols)
         if spare < 0:
             raise ValueError(f"more than {1 << SCALE_BITS} different ids")

@@ -13,6 +13,9 @@ from tokenizers import Tokenizer
 # text are those of its pieces. The four separators below are no white space to
 # the tokenizers.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# A word with ASCII punctuation after it: the ids of the two just follow each other.
+PUNCTUATED = re.compile(r"(.*[^\W\d_])([!-/:-@\[-^`{-~]+)", re.DOTALL)
+PLAIN = re.compile(r" ?[A-Za-z]+")
 LONGEST_KEPT = 64
 MOST_KEPT = 400_000
 
@@ -24,9 +27,24 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
+        # How the model is shown a space and capitals before plain letters.
+        normal = self.tokenizer.normalizer
+        shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(" Ab") if normal else " Ab")[0][0]
+        self.space, self.lower = shown[:-2], shown.endswith("ab")
+
+    def _ids(self, piece: str) -> bytes:
+        if PLAIN.fullmatch(piece):  # needs no normalisation or splitting, which take most of the time
+            word = piece.lower() if self.lower else piece
+            ids = [token.id for token in self.model.tokenize(word.replace(" ", self.space))]
+        elif found := PUNCTUATED.fullmatch(piece):
+            return self[found[1]] + self[found[2]]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._ids(piece)
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= MOST_KEPT:
                 self.clear()

@@ -40,7 +40,7 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
     whole.encode_special_tokens = True
     draw = random.Random(1)
     mixed = ["".join(draw.choice("ab'sÉ1 \n\t  \x1c!.́") for _ in range(40)) for _ in range(300)]
-    for text in [x or "" for x in ODD] + mixed:
+    for text in [*[x or "" for x in ODD], *mixed, *[prose(i).title() + "'s " + prose(-i) for i in range(1, 30)]]:
         ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
         assert word_ids(tokenizer(name)).encode(text) == ids.tobytes(), repr(text)
 
