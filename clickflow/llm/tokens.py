@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # A word with ASCII punctuation after it: the ids of the two just follow each other.
 PUNCTUATED = re.compile(r"(.*[^\W\d_])([!-/:-@\[-^`{-~]+)", re.DOTALL)
-PLAIN = re.compile(r" ?[A-Za-z]+")
+LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+PLAIN = re.compile(f" ?[{LETTERS}]+")
 LONGEST_KEPT = 64
 MOST_KEPT = 400_000
 
@@ -28,15 +29,16 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
-        # How the model is shown a space and capitals before plain letters.
+        # How the model is shown a letter, and a space before a word.
+        self.shown = str.maketrans({c: self._shown(c) for c in LETTERS} | {" ": self._shown(" a")[:-1]})
+
+    def _shown(self, text: str) -> str:
         normal = self.tokenizer.normalizer
-        shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(" Ab") if normal else " Ab")[0][0]
-        self.space, self.lower = shown[:-2], shown.endswith("ab")
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(text) if normal else text)[0][0]
 
     def _ids(self, piece: str) -> bytes:
         if PLAIN.fullmatch(piece):  # needs no normalisation or splitting, which take most of the time
-            word = piece.lower() if self.lower else piece
-            ids = [token.id for token in self.model.tokenize(word.replace(" ", self.space))]
+            ids = [token.id for token in self.model.tokenize(piece.translate(self.shown))]
         elif found := PUNCTUATED.fullmatch(piece):
             return self[found[1]] + self[found[2]]
         else:
