@@ -44,7 +44,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "token": 1.0, "apikey": 1.0,
     "credential": 1.0, "credentials": 1.0, "pass": 0.8, "auth": 0.7, "bearer": 0.7, "private": 0.7, "key": 0.6,
     "signature": 0.6, "salt": 0.6, "pin": 0.6,
-}
+}
 PLACEHOLDER = re.compile(r"(?i)\$|%|\*{3}|xxx|example|changeme|placeholder|your|none$|null$|true$|false$|todo")
 THRESHOLD = 0.5
 
