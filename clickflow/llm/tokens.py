@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # White space and the word after it. No token of the supported vocabularies
@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # A word with ASCII punctuation after it: the ids of the two just follow each other.
 PUNCTUATED = re.compile(r"(.*[^\W\d_])([!-/:-@\[-^`{-~]+)", re.DOTALL)
+# Marks may join a capital but not its small letter, or the reverse, so a text with
+# marks can't be lower-cased before the tokenizer sees it.
+MARKS_OR_SEPARATORS = re.compile("[\u0300-\u036f\x1c-\x1f]")
 LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
 PLAIN = re.compile(f" ?[{LETTERS}]+")
 LONGEST_KEPT = 64
@@ -29,6 +32,8 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
+        whole = functools.partial(self.tokenizer.encode, add_special_tokens=False)
+        self.folds = whole(" A\nB ").ids == whole("a b").ids  # case and the kind of white space don't matter
         # How the model is shown a letter, and a space before a word.
         self.shown = str.maketrans({c: self._shown(c) for c in LETTERS} | {" ": self._shown(" a")[:-1]})
 
@@ -43,7 +48,7 @@ class WordIds(dict):
             return self[found[1]] + self[found[2]]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._ids(piece)
@@ -53,8 +58,13 @@ class WordIds(dict):
             self[piece] = ids
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        if self.folds and not MARKS_OR_SEPARATORS.search(text):
+            return text.encode().lower().decode().split()  # A-Z only; fewer different words
+        return PIECE.findall(text)
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, PIECE.findall(text or "")))
+        return b"".join(map(self.__getitem__, self._pieces(text or "")))
 
 
 @functools.cache
