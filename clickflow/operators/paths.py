@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,26 +70,37 @@ def ordered_funnel_by_week(events: DataFrame, funnel: Sequence[str], step_key: s
     """Sessions reaching each funnel step after all earlier ones, in order, per week.
 
     A session reaches step k when its steps contain steps 1..k as a
-    subsequence. Over each kept fragment's ordered step rows, level 1 is
-    "step 1 seen so far" and level k turns true at the first row holding
-    step k whose previous row already had level k-1; each level is a
-    running maximum over the same window, so no step list is built and no
-    extra shuffle is needed. Every week of the session table gets a row for
-    every funnel step, zeros included.
+    subsequence. Each hour of a kept fragment says how far a session gets
+    within it, for every step that it may enter the hour with; following the
+    hours of a week (168 at most) gives the session's depth. So no task orders
+    more than one hour of a session. Every week of the session table gets a row
+    for every funnel step, zeros included.
     """
     n = len(funnel)
-    rows, w = sessions.kept_step_frame(events, step_key)
+    rows = sessions.fragment_steps(events, step_key).where(F.col("string_value").isin(*funnel))
+    w = Window.partitionBy("_frag", "_hour").orderBy(*sessions.step_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value = F.col("string_value")
-    for i, step in enumerate(funnel):
-        hit = value == F.lit(step)
-        if i > 0:
-            hit = hit & F.coalesce(F.lag(f"_l{i - 1}").over(w), F.lit(False))
-        rows = rows.withColumn(f"_l{i}", F.max(F.coalesce(hit, F.lit(False))).over(running))
-    depth = rows.groupBy("_frag").agg(*[F.max(f"_l{i}").alias(f"_l{i}") for i in range(n)])
+    for k, step in enumerate(funnel):
+        levels = {}
+        for behind in range(k + 1):  # steps reached before the hour
+            hit = F.col("string_value") == F.lit(step)
+            if k > behind:
+                hit = hit & F.coalesce(F.lag(f"_l{behind}_{k - 1}").over(w), F.lit(False))
+            levels[f"_l{behind}_{k}"] = F.max(hit).over(running)
+        rows = rows.withColumns(levels)
+
+    def depth_after(behind: int) -> Column:
+        return sum((F.max(f"_l{behind}_{k}").cast("int") for k in range(behind, n)), F.lit(behind))
+
+    hours = rows.groupBy("_frag", "_hour").agg(F.array(*[depth_after(i) for i in range(n)], F.lit(n)).alias("_to"))
+    depth = (
+        hours.groupBy("_frag")
+        .agg(F.array_sort(F.collect_list(F.struct("_hour", "_to"))).alias("_hours"))
+        .select("_frag", F.aggregate("_hours", F.lit(0), lambda at, hour: hour["_to"][at]).alias("_depth"))
+    )
     per_session = sessions.kept_fragments(events).join(depth, "_frag", "left")
     per_week = per_session.groupBy(F.col("_frag.week").alias("week")).agg(
-        *[F.count_if(F.coalesce(F.col(f"_l{i}"), F.lit(False))).cast("long").alias(f"_s{i}") for i in range(n)]
+        *[F.count_if(F.coalesce("_depth", F.lit(0)) > i).cast("long").alias(f"_s{i}") for i in range(n)]
     )
     out = F.array(
         *[

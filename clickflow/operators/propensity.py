@@ -26,27 +26,32 @@ from clickflow.operators import sessions
 def session_features(events: DataFrame, k: int = 2, target: str = "purchase", step_key: str = "step") -> DataFrame:
     """Early-step tokens, label and start time per session with steps.
 
-    Built from the long-form step rows of each session's kept fragment: a
-    running flag marks rows at or after the first ``target`` step, the
-    first ``k`` rows before it are the early steps (at most ``k`` values per
-    session are collected), and the label says whether ``target`` occurs.
+    The first ``k`` step rows of each fragment are kept by rank, which Spark
+    applies before the shuffle too, so a session with very many steps sends few
+    of them. The label says whether ``target`` occurs in the kept fragment.
     """
-    rows, w = sessions.kept_step_frame(events, step_key)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = sessions.fragment_steps(events, step_key)
     is_target = F.coalesce(F.col("string_value") == F.lit(target), F.lit(False))
-    ranked = rows.withColumn("_i", F.row_number().over(w)).withColumn("_after", F.max(is_target).over(running))
-    early = F.when(~F.col("_after") & (F.col("_i") <= k), F.struct(F.col("_i").alias("i"), F.col("string_value").alias("v")))
-    per_session = ranked.groupBy("_frag").agg(
-        F.array_sort(F.collect_list(early)).alias("_early"),
-        F.max("_after").cast("double").alias("label"),
+    rank = F.row_number().over(Window.partitionBy("_frag").orderBy(*sessions.step_order()))
+    first = (
+        rows.withColumn("_i", rank)
+        .where(F.col("_i") <= k)
+        .groupBy("_frag")
+        .agg(
+            F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"), F.col("string_value").alias("v")))).alias("_early"),
+            F.max(is_target).alias("_bought"),
+        )
+        .where((F.size("_early") == k) & ~F.col("_bought"))
+        .join(sessions.kept_fragments(events), "_frag", "left_semi")
     )
+    per_session = first.join(rows.groupBy("_frag").agg(F.max(is_target).cast("double").alias("label")), "_frag")
     early_steps = F.transform("_early", lambda x: x["v"])
     tokens = F.transform(
         "_early", lambda x: F.concat(x["i"].cast("string"), F.lit(":"), F.coalesce(x["v"], F.lit("<null>")))
     )
     starts = sessions.first_events(events).select("session_id", F.col("_t0").alias("first_ms"))
     return (
-        per_session.where(F.col("_frag.session_id").isNotNull() & (F.size("_early") == k))
+        per_session.where(F.col("_frag.session_id").isNotNull())
         .select(
             F.col("_frag.session_id").alias("session_id"),
             F.col("_frag.week").alias("week"),

@@ -86,16 +86,9 @@ def check_session_uniqueness(events: DataFrame) -> DataFrame:
     )
 
 
-def check_purchase_congruence(sessions: DataFrame, purchase_step: str = "purchase") -> DataFrame:
-    """Sessions that reached the purchase step but carry no product.
-
-    Accepts the full session table or its summary.
-    """
-    if "step_set" in sessions.columns:
-        reached = F.array_contains("step_set", F.lit(purchase_step))
-    else:
-        reached = F.array_contains("steps", F.lit(purchase_step))
-    return sessions.where(F.coalesce(reached, F.lit(False)) & F.col("product").isNull()).select("session_id")
+def check_purchase_congruence(flags: DataFrame) -> DataFrame:
+    """Sessions that reached the purchase step but carry no product, from ``sessions.purchase_flags``."""
+    return flags.where(F.col("reached_purchase") & ~F.col("has_product")).select("session_id")
 
 
 def adjacent_steps(step_rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import iso_week, utc_date
-from clickflow.functions.params import has_key
+from clickflow.functions.params import has_any_key, has_key
 from clickflow.functions.rates import percentage
 from clickflow.sources.tables import latest_fixings
 
@@ -68,23 +68,34 @@ def with_usd_rate(purchases: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return joined.withColumn("rate", rate).withColumn("usd_amount", F.col("amount") / F.col("rate")).drop("_fx")
 
 
-def revenue_in_usd_by_product_week(purchases_usd: DataFrame) -> DataFrame:
-    """Purchase events and US-dollar revenue per product and week; unconvertible ones counted."""
-    return purchases_usd.groupBy("product", "week").agg(
-        F.count(F.lit(1)).alias("purchases"),
+def daily_amounts(purchases: DataFrame, key: str) -> DataFrame:
+    """Purchases and amounts per ``key``, week, currency and date: all that conversion needs, in few rows."""
+    return purchases.groupBy(key, "week", "currency", "event_date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount")
+    )
+
+
+def _purchases_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("purchases")).otherwise(0))
+
+
+def revenue_in_usd_by_week(daily_usd: DataFrame, key: str) -> DataFrame:
+    """Purchase events and US-dollar revenue per ``key`` and week; unconvertible ones counted."""
+    return daily_usd.groupBy(key, "week").agg(
+        F.sum("purchases").alias("purchases"),
         F.sum("usd_amount").alias("revenue_usd"),
-        F.count_if(F.col("rate").isNull()).cast("long").alias("unconverted"),
+        _purchases_where(F.col("rate").isNull()).alias("unconverted"),
     )
 
 
-def revenue_by_category_week(purchases_usd: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Purchase events and US-dollar revenue per catalog category and week."""
+def revenue_by_category_week(daily_usd: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Purchase events and US-dollar revenue per catalog category and week, from amounts per product."""
     cat = catalog.select("product", "category", F.lit(True).alias("_known"))
-    joined = purchases_usd.join(cat, "product", "left")
+    joined = daily_usd.join(cat, "product", "left")
     return joined.groupBy("category", "week").agg(
-        F.count(F.lit(1)).alias("purchases"),
+        F.sum("purchases").alias("purchases"),
         F.sum("usd_amount").alias("revenue_usd"),
-        F.count_if(F.col("_known").isNull()).cast("long").alias("unknown_product"),
+        _purchases_where(F.col("_known").isNull()).alias("unknown_product"),
     )
 
 
@@ -137,3 +148,38 @@ def approx_top_products(purchases: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.col("approx_purchases").desc(), F.col("product").asc())
         .limit(k)
     )
+
+
+def product_view_to_purchase(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog product: sessions that viewed it, that bought it, that did both, and the share of viewers who bought.
+
+    Views and purchases of other codes are dropped before the shuffle, and a
+    session counts once per product however often it looked.
+    """
+    known = catalog.select("product", "category")
+    views = (
+        events.where((F.col("event_name") == "view_item") & has_any_key(["item_id", "product"]))
+        .select("session_id", F.explode("event_params").alias("p"))
+        .where(F.col("p.key").isin("item_id", "product"))
+        .select("session_id", F.col("p.value.string_value").alias("product"), F.lit(1).alias("viewed"), F.lit(0).alias("bought"))
+    )
+    buys = purchase_events(events).select("session_id", "product", F.lit(0).alias("viewed"), F.lit(1).alias("bought"))
+    per_session = (
+        views.unionByName(buys)
+        .where(F.col("session_id").isNotNull())
+        .join(known.select("product"), "product", "left_semi")
+        .groupBy("product", "session_id")
+        .agg(F.max("viewed").alias("viewed"), F.max("bought").alias("bought"))
+    )
+    counts = per_session.groupBy("product").agg(
+        F.sum("viewed").alias("v"), F.sum("bought").alias("b"), F.sum(F.col("viewed") * F.col("bought")).alias("c")
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    return known.join(counts, "product", "left").select(
+        "product",
+        "category",
+        count("v").alias("viewing_sessions"),
+        count("b").alias("buying_sessions"),
+        count("c").alias("converted_sessions"),
+        F.when(F.col("v") > 0, F.col("c") / F.col("v") * 100).alias("conversion_pct"),
+    )

@@ -27,8 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.calendar import calendar_year, iso_week, iso_year
-from clickflow.functions.ordering import joined_or_null, last_value, list_or_null, sorted_keys
+from clickflow.functions.calendar import MS_PER_HOUR, calendar_year, iso_week, iso_year
+from clickflow.functions.ordering import joined_or_null, last_value, list_or_null, row_order_key, sorted_keys
 from clickflow.operators.flatten import flat_rows
 
 SESSION_COLUMNS = ["session_id", "user_pseudo_id", "week", "year", "steps", "product", "amount", "currency"]
@@ -367,43 +367,67 @@ def kept_fragments(events: DataFrame) -> DataFrame:
     return first_events(events).select(_frag_key(F.col("_t0"), "fragment", "gregorian").alias("_frag"))
 
 
-def kept_step_frame(events: DataFrame, step_key: str = "step") -> tuple[DataFrame, Window]:
-    """Step rows of each session's kept fragment (with ``_frag``) and the window ordering them.
+def step_order() -> list[Column]:
+    """The order of a session's step rows: time, position in the event's list, value with NULL first."""
+    return [F.col("event_timestamp").asc_nulls_last(), F.col("param_pos").asc(), F.col("string_value").asc_nulls_first()]
 
-    The window partitions by fragment and orders by time, position in the
-    event's list and value (NULL first), the order of the session table's
-    step list.
-    """
-    rows = (
-        flat_rows(events)
-        .where(F.col("key") == F.lit(step_key))
-        .withColumn("_frag", _frag_key(F.col("event_timestamp"), "fragment", "gregorian"))
-        .join(kept_fragments(events), "_frag", "left_semi")
-    )
-    w = Window.partitionBy("_frag").orderBy(
-        F.col("event_timestamp").asc_nulls_last(), "param_pos", F.col("string_value").asc_nulls_first()
+
+def fragment_steps(events: DataFrame, step_key: str = "step") -> DataFrame:
+    """All step rows with the fragment (``_frag``) and the hour (``_hour``) they fall into."""
+    steps = flat_rows(events).where(F.col("key") == F.lit(step_key))
+    return steps.withColumns(
+        {
+            "_frag": _frag_key(F.col("event_timestamp"), "fragment", "gregorian"),
+            "_hour": F.floor(F.col("event_timestamp") / F.lit(MS_PER_HOUR)),
+        }
     )
-    return rows, w
 
 
 def kept_step_rows(events: DataFrame, step_key: str = "step") -> DataFrame:
-    """The step rows of each session's kept fragment, one row per step, in order.
+    """The step rows of each session's kept fragment, each with the step after it.
 
     Columns: ``session_id, week, year, step, next_step, is_last``. This is
-    the session table's step list in long form: a window over each kept
-    fragment (ordered by time, list position, value with NULL first) gives
-    every step its successor, so adjacency reports never build the list as
-    one array. A window partition that outgrows memory spills to disk,
-    whereas a single array value cannot exceed Spark's row size limit.
+    the session table's step list in long form. Rows are ordered within each
+    hour of a fragment; the last step of an hour is followed by the first one of
+    the next hour that has any, which one summary row per hour tells. So the
+    steps of a session that holds a large share of all rows are sorted by many
+    tasks, and none of them is ever part of one long array.
     """
-    rows, w = kept_step_frame(events, step_key)
-    return rows.select(
-        F.col("_frag.session_id").alias("session_id"),
-        F.col("_frag.week").alias("week"),
-        F.col("_frag.year").alias("year"),
-        F.col("string_value").alias("step"),
-        F.lead("string_value").over(w).alias("next_step"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
+    rows = fragment_steps(events, step_key)
+    in_hour = Window.partitionBy("_frag", "_hour").orderBy(*step_order())
+    inside = rows.select(
+        "_frag", F.col("string_value").alias("step"), F.lead(row_order_key()).over(in_hour).alias("_next")
+    ).where(F.col("_next").isNotNull())
+    hours = rows.groupBy("_frag", "_hour").agg(
+        F.min(row_order_key()).alias("_head"), F.max(row_order_key()).alias("_tail")
+    )
+    next_hour = F.lead("_head").over(Window.partitionBy("_frag").orderBy("_hour"))
+    between = hours.select("_frag", F.col("_tail.v").alias("step"), next_hour.alias("_next"))
+    return (
+        inside.unionByName(between)
+        .join(kept_fragments(events), "_frag", "left_semi")
+        .select(
+            F.col("_frag.session_id").alias("session_id"),
+            F.col("_frag.week").alias("week"),
+            F.col("_frag.year").alias("year"),
+            "step",
+            F.col("_next.v").alias("next_step"),
+            F.col("_next").isNull().alias("is_last"),
+        )
+    )
+
+
+def purchase_flags(
+    events: DataFrame, purchase_step: str = "purchase", step_key: str = "step", product_key: str = "product"
+) -> DataFrame:
+    """Per session of the session table: whether it reached the purchase step, and whether it has a product."""
+    key = F.col("key")
+    reached = (key == F.lit(step_key)) & (F.col("string_value") == F.lit(purchase_step))
+    product = (key == F.lit(product_key)) & F.col("string_value").isNotNull()
+    flags = [F.count_if(reached).alias("_reached"), F.count_if(product).alias("_products")]
+    grouped = _rollup(first_events(events), _funnel_rows(events, [step_key, product_key]), "fragment", "gregorian", flags)
+    return grouped.select(
+        "session_id", (F.col("_reached") > 0).alias("reached_purchase"), (F.col("_products") > 0).alias("has_product")
     )
 
 

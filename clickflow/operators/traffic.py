@@ -194,20 +194,18 @@ def bot_sessions(
     distinct weeks. A session with at least ``min_events`` events is
     flagged when its rate exceeds ``max_events_per_hour``, it stays active
     longer than ``max_span_hours``, or more than ``max_same_ms_share`` of
-    its events share a millisecond. ``reasons`` lists the rules that fired;
-    ``device`` is the session's smallest device id.
+    its events share a millisecond. ``reasons`` lists the rules that fired.
     """
     per_ms = (
         events.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .groupBy("session_id", "event_timestamp")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("user_pseudo_id").alias("_dev"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     per_session = per_ms.groupBy("session_id").agg(
         F.sum("_n").alias("events"),
         F.min("event_timestamp").alias("first_ms"),
         F.max("event_timestamp").alias("last_ms"),
         F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("_same_ms"),
-        F.min("_dev").alias("device"),
         F.count_distinct(iso_week("event_timestamp"), calendar_year("event_timestamp")).alias("weeks"),
     )
     span_h = (F.col("last_ms") - F.col("first_ms")) / F.lit(MS_PER_HOUR)
@@ -226,7 +224,6 @@ def bot_sessions(
     )
     return per_session.select(
         "session_id",
-        "device",
         "events",
         (F.col("last_ms") - F.col("first_ms")).alias("span_ms"),
         rate.alias("events_per_hour"),
@@ -237,10 +234,20 @@ def bot_sessions(
     )
 
 
+def with_devices(flags: DataFrame, events: DataFrame) -> DataFrame:
+    """``bot_sessions`` with one row for each device of a session, and its events there.
+
+    A session id may be reused by a second device, and both then carry the flag.
+    """
+    timed = events.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    devices = timed.groupBy("session_id", F.col("user_pseudo_id").alias("device"))
+    return flags.join(devices.agg(F.count(F.lit(1)).alias("device_events")), "session_id")
+
+
 def bot_devices(flags: DataFrame) -> DataFrame:
-    """Devices with at least one flagged session, with their flagged session count."""
+    """Devices with at least one flagged session, from ``with_devices``: flagged sessions and events in them."""
     return (
         flags.where("is_bot")
         .groupBy("device")
-        .agg(F.count(F.lit(1)).alias("bot_sessions"), F.sum("events").alias("events"))
+        .agg(F.count(F.lit(1)).alias("bot_sessions"), F.sum("device_events").alias("events"))
     )

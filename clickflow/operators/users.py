@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.calendar import MS_PER_DAY, utc_date
 from clickflow.functions.graph import connected_components
 from clickflow.functions.params import has_key, has_pair
 from clickflow.functions.rates import conversion_rate
@@ -109,3 +110,33 @@ def identity_graph_components(events: DataFrame) -> DataFrame:
             "accounts",
         )
     )
+
+
+def weekly_retention_cohorts(raw: DataFrame, most_days_off: int = 30) -> DataFrame:
+    """Of the devices first seen in each ISO week, how many are active in each later week.
+
+    Takes events with their arrival time (``ingested_at``). Event times more than
+    ``most_days_off`` days from arrival are clock faults and left out. Events are
+    first reduced to one row per device and week.
+    """
+    off = F.abs(F.unix_micros("ingested_at") / 1000 - F.col("event_timestamp"))
+    day = utc_date("event_timestamp")
+    active = (
+        raw.where(off <= most_days_off * MS_PER_DAY)
+        .select("user_pseudo_id", F.date_sub(day, F.weekday(day)).alias("week"))
+        .distinct()
+    )
+    cohort = F.min("week").over(Window.partitionBy("user_pseudo_id"))
+    counts = (
+        active.withColumn("cohort_week", cohort)
+        .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count(F.lit(1)).alias("active_devices"))
+    )
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_devices"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_devices", size).select(
+        "cohort_week",
+        "weeks_later",
+        "cohort_devices",
+        "active_devices",
+        (F.col("active_devices") / F.col("cohort_devices") * 100).alias("retention_pct"),
+    )

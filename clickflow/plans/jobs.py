@@ -74,13 +74,12 @@ def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
 def quality_details(events: DataFrame, funnel_steps: DataFrame) -> dict[str, DataFrame]:
     """The six data-quality checks over one events table, as lazy DataFrames."""
     flat = flatten.flat_rows(events)
-    table = sessions.session_table(events)
     return {
         "check_completeness": quality.check_completeness(events),
         "check_value_types": quality.check_value_types(flat),
         "check_ranges": quality.check_ranges(flat),
         "check_session_uniqueness": quality.check_session_uniqueness(events),
-        "check_purchase_congruence": quality.check_purchase_congruence(table),
+        "check_purchase_congruence": quality.check_purchase_congruence(sessions.purchase_flags(events)),
         "check_step_order": quality.check_step_order(sessions.kept_step_rows(events), funnel_steps),
     }
 

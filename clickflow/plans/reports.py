@@ -155,7 +155,7 @@ def check_session_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_purchase_congruence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with a purchase step but no product."""
-    return quality.check_purchase_congruence(_summary(spark, data_dir))
+    return quality.check_purchase_congruence(sessions.purchase_flags(tables.events(spark, data_dir)))
 
 
 def check_step_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,19 +245,32 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.purchase_events(tables.events(spark, data_dir))
 
 
-def _purchases_usd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.with_usd_rate(_purchases(spark, data_dir), tables.table(spark, data_dir, "fx_rates"))
+def _daily_usd(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    daily = revenue.daily_amounts(_purchases(spark, data_dir), key)
+    return revenue.with_usd_rate(daily, tables.table(spark, data_dir, "fx_rates"))
 
 
 def revenue_in_usd_by_product_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase events and US-dollar revenue per product and week."""
-    return revenue.revenue_in_usd_by_product_week(_purchases_usd(spark, data_dir))
+    return revenue.revenue_in_usd_by_week(_daily_usd(spark, data_dir, "product"), "product")
+
+
+def revenue_in_usd_by_session_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events and US-dollar revenue per session and week."""
+    return revenue.revenue_in_usd_by_week(_daily_usd(spark, data_dir, "session_id"), "session_id")
+
+
+def product_view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog product: viewing and buying sessions, and the share of viewers who bought."""
+    return revenue.product_view_to_purchase(
+        tables.events(spark, data_dir), tables.table(spark, data_dir, "product_catalog")
+    )
 
 
 def revenue_by_category_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase events and US-dollar revenue per catalog category and week."""
     return revenue.revenue_by_category_week(
-        _purchases_usd(spark, data_dir), tables.table(spark, data_dir, "product_catalog")
+        _daily_usd(spark, data_dir, "product"), tables.table(spark, data_dir, "product_catalog")
     )
 
 
@@ -299,6 +312,11 @@ def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.identity_graph_components(tables.events(spark, data_dir))
 
 
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices by the week they were first seen in, and how many come back in later weeks."""
+    return users.weekly_retention_cohorts(tables.raw_events(spark, data_dir))
+
+
 # Traffic ----------------------------------------------------------------------
 
 
@@ -338,8 +356,9 @@ def sample_sessions(spark: SparkSession, data_dir: str, fraction: float = 0.01)
 
 
 def bot_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions flagged as automated traffic, with the rules that fired."""
-    return traffic.bot_sessions(tables.events(spark, data_dir))
+    """Sessions and their devices, with the rules for automated traffic that they broke."""
+    events = tables.events(spark, data_dir)
+    return traffic.with_devices(traffic.bot_sessions(events), events)
 
 
 # Approximate ------------------------------------------------------------------

@@ -68,12 +68,11 @@ def test_clean_events_route(clean):
 def test_clean_checks_pass(spark, clean):
     events = clean
     flat = flatten.flat_rows(clean)
-    table = sessions.session_table(clean)
     assert all(v == 0 for _, v in quality.check_completeness(events).collect())
     assert all(v == 0 for _, v in quality.check_value_types(flat).collect())
     assert quality.check_ranges(flat).count() == 0
     assert quality.check_session_uniqueness(events).count() == 0
-    assert quality.check_purchase_congruence(table).count() == 0
+    assert quality.check_purchase_congruence(sessions.purchase_flags(clean)).count() == 0
     assert quality.check_step_order(sessions.kept_step_rows(clean), funnel_df(spark)).count() == 0
 
 
@@ -147,14 +146,13 @@ def test_edge_events_route(edges):
 def test_edge_checks(spark, edges):
     events = edges
     flat = flatten.flat_rows(edges)
-    table = sessions.session_table(edges)
     assert rows(quality.check_completeness(events)) == expect(
         ("event_timestamp", 1), ("event_name", 0), ("event_params", 2), ("user_pseudo_id", 0), ("session_id", 2)
     )
     assert rows(quality.check_value_types(flat)) == expect(("step", 1), ("product", 0), ("amount", 0), ("currency", 0))
     assert rows(quality.check_ranges(flat)) == expect((19, -5))
     assert rows(quality.check_session_uniqueness(events)) == expect((11, 2), (21, 2))
-    assert rows(quality.check_purchase_congruence(table)) == expect((19,))
+    assert rows(quality.check_purchase_congruence(sessions.purchase_flags(edges))) == expect((19,))
     assert rows(quality.check_step_order(sessions.kept_step_rows(edges), funnel_df(spark))) == expect(
         (18, "checkout", "landing")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import metrics, quality, sessions, traffic
 from clickflow.plans import reports, tables
+from clickflow.sources.events import EVENT_SCHEMA
 from tests.compare import norm
 
 
@@ -94,9 +95,11 @@ def test_clean_and_quarantined_events_split_the_input(spark, data_dir):
     assert bad.where("reason is null").count() == 0
 
 
-def test_bot_devices_cover_flagged_sessions(spark, data_dir):
-    flags = traffic.bot_sessions(tables.events(spark, str(data_dir / "sf0.01")))
-    devices = traffic.bot_devices(flags)
-    flagged = flags.where("is_bot")
-    assert devices.agg(F.sum("bot_sessions")).first()[0] == flagged.count()
-    assert {r.device for r in devices.collect()} == {r.device for r in flagged.select("device").distinct().collect()}
+def test_every_device_of_a_flagged_session_is_named(spark):
+    # a made-up session that two devices send many events for within milliseconds
+    rows = [(1_700_000_000_000 + i // 4, "e", [], None, f"d{i % 2}", 1) for i in range(200)]
+    rows += [(1_700_000_000_000 + i * 60_000, "e", [], None, "d9", 2) for i in range(60)]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    flags = traffic.with_devices(traffic.bot_sessions(events), events)
+    assert {(r.session_id, r.device, r.device_events) for r in flags.where("is_bot").collect()} == {(1, "d0", 100), (1, "d1", 100)}
+    assert {tuple(r) for r in traffic.bot_devices(flags).collect()} == {("d0", 1, 100), ("d1", 1, 100)}
