@@ -45,7 +45,22 @@ SENSITIVE = {
     "credential": 1.0, "credentials": 1.0, "pass": 0.8, "auth": 0.7, "bearer": 0.7, "private": 0.7, "key": 0.6,
     "signature": 0.6, "salt": 0.6, "pin": 0.6,
 }
-PLACEHOLDER = re.compile(r"(?i)\$|%|\*{3}|xxx|example|changeme|placeholder|your|none$|null$|true$|false$|todo")
+# Words that turn a name such as password_hint into one for a text about the secret.
+DESCRIBING = {"description", "error", "help", "hint", "label", "message", "msg", "placeholder", "prompt", "text", "title"}
+_STAND_IN = r"""
+    [$\#]?\{[^{}]*+\}\}? | \{\{[^{}]*+\}\} | \$\([^()]*+\) | <[^<>]*+>             # ${NAME}, {{ name }}, <name>
+    | \$(?:[A-Z_][A-Z0-9_]*+|[A-Za-z_]++)(?![\w$]) | %[A-Za-z_]\w*+% | %(?:\(\w++\))?[sdr](?!\w)  # $NAME, %NAME%, %s
+"""
+# A value that as a whole stands for one that is filled in elsewhere.
+PLACEHOLDER = re.compile(
+    rf"""(?x)
+    (?:(?i:bearer|basic|token)\x20)?(?:(?:{_STAND_IN})[-_:/@.,\x20]*+)++
+    | (?i:(?:[a-z]++[-_])*[x*.\-]{{3,}}
+        | change[-_\x20]?(?:me|it) | none | null | true | false | todo | undefined
+        | (?:(?:enter|insert|put|type|use)[-_\x20])?(?:(?:your|example|placeholder|sample|dummy)[-_\x20]?)
+          (?:[a-z]++[-_\x20])?(?:password|passphrase|secret|token|key|apikey|credentials?)?(?:[-_\x20]?(?:here|value))?)
+    """
+)
 THRESHOLD = 0.5
 
 
@@ -55,14 +70,19 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: str) -> float:
-    """0 to 1: how much a literal looks like a secret: long, without white space and with varied characters."""
-    if len(value) < 6 or PLACEHOLDER.search(value) or any(c.isspace() for c in value):
+    """0 to 1: how much a literal looks like a secret: long, no placeholder and with varied characters."""
+    if len(value) < 6 or PLACEHOLDER.fullmatch(value):
         return 0.0
     n = len(value)
     bits = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
     return min(1.0, bits / 3) * (1.0 if any(c.isdigit() for c in value) else 0.7)
 
 
+def holds_phrases(name: str) -> bool:
+    """Whether a value with white space can be the secret itself, as a passphrase is, and not a text about it."""
+    return name_score(name) == 1.0 and DESCRIBING.isdisjoint(part.lower() for part in NAME_PART.findall(name))
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
     constants: dict[str, list[tuple[int, int]]] = {}
@@ -80,7 +100,9 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         constants[pair[1]] = literals
         score = name_score(pair[1])
         if score:
-            found += [(a, b) for a, b in literals if score * literal_score(text[a:b]) >= THRESHOLD]
+            likely = [(a, b) for a, b in literals if score * literal_score(text[a:b]) >= THRESHOLD]
+            phrases = holds_phrases(pair[1])
+            found += [(a, b) for a, b in likely if phrases or not any(c.isspace() for c in text[a:b])]
     return sorted(set(found))
 
 

@@ -198,3 +198,34 @@ def test_secrets_follow_constants_and_names(spark):
     redacted = {r.text for r in secret_scan.redact_secrets(docs).collect()}
     assert not any("q8Zr5" in (t or "") or "AKIA" in (t or "") for t in redacted) and None in redacted
     assert secret_scan.find_secrets(docs).where("size(secrets) > 0").count() == 1
+
+
+# All values are invented.
+@pytest.mark.parametrize(
+    "line, secret",
+    [
+        ('password = "pa$$W0rd!9"', "pa$$W0rd!9"),
+        ("password=pa$$W0rd!9", "pa$$W0rd!9"),
+        ("db_passwd: '100%Sure-thing'", "100%Sure-thing"),
+        ('pwd = "yourDog8Bones"', "yourDog8Bones"),
+        ('secret = "maxxx-example-77"', "maxxx-example-77"),
+        ('passphrase = "correct horse battery staple"', "correct horse battery staple"),
+        ('k = "seven tall ships"\npassword = k', "seven tall ships"),
+    ],
+)
+def test_secrets_may_hold_signs_and_spaces(line, secret):
+    assert ("literal", secret) in [(kind, line[a:b]) for kind, a, b in secret_scan.secret_spans(line)]
+    assert secret not in secret_scan.redact(line)
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["${DB_PASSWORD}", "$DB_PASSWORD", "$password", "%DB_PASSWORD%", "%(password)s", "{{ db_password }}", "<password>"]
+    + ["Bearer ${TOKEN_1}", "${USER_1}:${PASS_1}", "changeme", "xxxxxxxx", "********", "your_api_key_here", "placeholder"],
+)
+def test_whole_placeholders_are_no_secrets(value):
+    assert secret_scan.assigned_literals(f'passphrase = "{value}"') == []
+
+
+def test_texts_about_a_secret_are_none():
+    assert secret_scan.secret_spans('password_hint = "The name of the first pet"') == []
