@@ -30,7 +30,8 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content.encode().lower() for token in added]
         self.model = self.tokenizer.model
         whole = functools.partial(self.tokenizer.encode, add_special_tokens=False)
         self.folds = whole(" A\nB ").ids == whole("a b").ids  # case and the kind of white space don't matter
@@ -58,13 +59,14 @@ class WordIds(dict):
             self[piece] = ids
         return ids
 
-    def _pieces(self, text: str) -> list[str]:
-        if self.folds and not MARKS_OR_SEPARATORS.search(text):
-            return text.encode().lower().decode().split()  # A-Z only; fewer different words
-        return PIECE.findall(text)
-
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self._pieces(text or "")))
+        text = text or ""
+        low = text.encode().lower()  # A-Z only; fewer different words
+        if any(name in low for name in self.added):  # such a token may span pieces or cut a word
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        folds = self.folds and not MARKS_OR_SEPARATORS.search(text)
+        return b"".join(map(self.__getitem__, low.decode().split() if folds else PIECE.findall(text)))
 
 
 @functools.cache

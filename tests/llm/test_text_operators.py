@@ -37,11 +37,11 @@ def tokenizer(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_give_the_ids_of_the_whole_text(name):
     whole = Tokenizer.from_file(tokenizer(name))
-    whole.encode_special_tokens = True
     draw = random.Random(1)
     mixed = ["".join(draw.choice("ab'sÉ1 \n\t  \x1c!.́") for _ in range(40)) for _ in range(300)]
     marked = ["H\u0331at T\u0308or", "h\u0331at", "I\u0307 \u0130x", "ΟΔΟΣ Σ", "A\u00a0B\u2003C\x85D", "DON'T 'S X'LL"]
-    for text in [*[x or "" for x in ODD], *mixed, *marked, *[prose(i).title() + "'s " + prose(-i) for i in range(1, 30)]]:
+    named = ["a <|endoftext|> b", "x<|endoftext|>y<|startoftext|>", "<|ENDOFTEXT|> Z", "<|endoftext|>\u0301 e\u0301"]
+    for text in [*[x or "" for x in ODD], *mixed, *marked, *named, *[prose(i).title() + "'s " + prose(-i) for i in range(1, 30)]]:
         ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
         assert word_ids(tokenizer(name)).encode(text) == ids.tobytes(), repr(text)
 
