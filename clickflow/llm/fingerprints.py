@@ -99,8 +99,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     bucket = id_buckets(docs)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bucket.alias("bucket"))
     heads = rows.groupBy("bucket").agg(F.max("doc_id").alias("doc_id"))
-    heads = settled(with_next_bucket(heads, "above").select("doc_id", "above"), "bucket-heads")
-    guests = rows.join(heads, "doc_id").select("doc_id", "text", F.col("above").alias("bucket"), F.lit(1).alias("guest"))
+    heads = settled(with_next_bucket(heads, "above").select("bucket", "doc_id", "above"), "bucket-heads")
+    guests = rows.join(heads, ["bucket", "doc_id"]).select("doc_id", "text", F.col("above").alias("bucket"), F.lit(1).alias("guest"))
     order = Window.partitionBy("bucket").orderBy("guest", F.col("doc_id").desc(), "text")
     return (
         rows.withColumn("guest", F.lit(0))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickflow.sources.storage import checkpoint_dir
 
 DOCS_PER_BUCKET = 1024
+MOST_BUCKETS = 1 << 16  # their bounds are part of the query plan
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -29,18 +30,37 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _up_to(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for null."""
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    further = lambda at, step: F.when(F.get(known, at + step - 1) <= value, at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), further).cast("long")
+
+
 def id_buckets(docs: DataFrame, docs_per_bucket: int = DOCS_PER_BUCKET) -> Column:
-    """Bucket numbers that rise with ``doc_id``, of about ``docs_per_bucket`` documents each.
+    """Bucket numbers that rise with ``doc_id``, of up to ``docs_per_bucket`` documents each.
 
-    The buckets are equally wide parts of the range of ids; rows without an id
-    are in a bucket of their own before all others.
+    The bounds are ids at even distances in the sorted list of all ids, so gaps and
+    clusters of ids don't matter. Only beyond ``MOST_BUCKETS`` buckets do these grow.
+    Rows without an id come before all others. If they, or rows that share an id,
+    are too many for one bucket, a hash of the text deals them out to several.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    if low is None:
-        return F.lit(-1).cast("long")
-    width = max(1.0, (high - low + 1) / math.ceil(n / docs_per_bucket))
-    at = F.floor((F.col("doc_id").cast("double") - F.lit(float(low))) / F.lit(width))
-    return F.coalesce(at, F.lit(-1).cast("long"))
+    n, with_id = docs.agg(F.count("*"), F.count("doc_id")).first()
+    size = max(docs_per_bucket, math.ceil(n / MOST_BUCKETS))
+    ids = docs.where("doc_id IS NOT NULL").select("doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within the partition
+    bounds = sorted(r.doc_id for r in ids.withColumn("place", place).where(F.col("place") % size == 0).collect())
+    if not bounds:
+        bounds = [0]
+    bucket = _up_to(bounds, F.col("doc_id"))
+    if len(set(bounds)) < len(bounds):  # an id with several bounds has as many buckets
+        shared = bucket - _up_to(bounds, F.greatest("doc_id", F.lit(1 - (1 << 63))) - 1)
+        bucket = bucket - F.pmod(F.xxhash64("text"), F.greatest(shared, F.lit(1)))
+    if n - with_id > size:
+        spread = -F.pmod(F.xxhash64("text"), F.lit(math.ceil((n - with_id) / size)))
+        bucket = F.when(F.col("doc_id").isNull(), spread).otherwise(bucket)
+    return bucket
 
 
 def with_totals_before(buckets: DataFrame, value: str, name: str, group: int = 4096) -> DataFrame:

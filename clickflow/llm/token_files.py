@@ -15,17 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickflow.llm.order import id_buckets, with_totals_before
+from clickflow.llm.order import DOCS_PER_BUCKET, with_totals_before
 from clickflow.llm.tokens import word_ids
 
 LANES = 1024
 SEGMENT_STEPS = 128
 BLOCK_IDS = 1 << 19
+BUCKET_BYTES = 1 << 27  # of ids before they are compressed; a longer document has a bucket of its own
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)  # states stay in [2**31, 2**63)
 WORD_BITS = np.uint64(32)
@@ -146,15 +148,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     arrow = to_arrow_schema(StructType.fromDDL(FILE_SCHEMA))
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        words = word_ids(tokenizer)
-        ids = [words.encode(text.as_py()) + end for text in rows["text"]]
-        return pa.Table.from_pylist([encode_bucket(key[0].as_py(), rows["doc_id"].to_pylist(), ids)], arrow)
-
-    rows = docs.select("doc_id", "text", id_buckets(docs).alias("bucket"))
-    encoded = rows.repartitionByRange("bucket").groupBy("bucket").applyInArrow(encode, FILE_SCHEMA)
-    encoded.write.parquet(path)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, bucket = word_ids(tokenizer), TaskContext.get().partitionId() << 32
+        doc_ids, ids, size = [], [], 0
+        for doc_id, text in ((d, t) for batch in batches for d, t in zip(batch["doc_id"], batch["text"])):
+            doc_ids.append(doc_id.as_py())
+            ids.append(words.encode(text.as_py()) + end)
+            size += len(ids[-1])
+            if len(ids) == DOCS_PER_BUCKET or size >= BUCKET_BYTES:
+                yield pa.RecordBatch.from_pylist([encode_bucket(bucket, doc_ids, ids)], arrow)
+                doc_ids, ids, size, bucket = [], [], 0, bucket + 1
+        if ids:
+            yield pa.RecordBatch.from_pylist([encode_bucket(bucket, doc_ids, ids)], arrow)
+
+    # The start of the text parts rows that share an id or have none.
+    rows = docs.select("doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, 64))
+    rows.sortWithinPartitions("doc_id", "text").mapInArrow(encode, FILE_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,10 +8,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickflow.llm import fingerprints, languages, packing, quality, secret_scan, token_files, toxicity
 from clickflow.llm.jaccard import jaccard_components
+from clickflow.llm.order import id_buckets
 from clickflow.llm.tokens import word_ids
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, bucket string"
@@ -61,6 +63,35 @@ def test_token_files_round_trip(spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def clustered(spark):
+    """Dense ids, one far beyond them, an id that many rows share and rows without one."""
+    ids = [*range(3000), *range(1 << 40, (1 << 40) + 3000), 1 << 62, *[7] * 2500, *[None] * 2500]
+    return spark.createDataFrame([(d, f"text {i}") for i, d in enumerate(ids)], "doc_id bigint, text string")
+
+
+def test_buckets_are_bounded_for_any_ids(spark, tmp_path):
+    docs = clustered(spark)
+    rows = docs.withColumn("bucket", id_buckets(docs, 500)).groupBy("bucket")
+    got = rows.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).orderBy("bucket").collect()
+    assert sum(r.n for r in got) == docs.count() and max(r.n for r in got) <= 1200
+    known = [r for r in got if r.low is not None]
+    assert all(a.high <= b.low for a, b in zip(known, known[1:]))
+    token_files.write_token_files(docs, str(tmp_path / "ids"), tokenizer("word_bpe_49k.json"), end_id=1)
+    files = spark.read.parquet(str(tmp_path / "ids"))
+    assert files.agg(F.max(F.size("doc_ids"))).first()[0] <= 1024
+    back = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    ids = [r.doc_id for r in back]
+    assert ids == sorted((r.doc_id for r in docs.collect()), key=lambda d: -1 if d is None else d)
+
+
+def test_next_document_is_found_across_clusters(spark):
+    docs = clustered(spark).where("doc_id != 7")
+    got = {r.doc_id: r.next_text for r in fingerprints.with_next_document(docs.withColumn("fingerprint", F.lit(""))).collect()}
+    texts = dict(docs.collect())
+    ids = sorted(texts)
+    assert got == {d: texts[ids[i - 1]] for i, d in enumerate(ids)}
+
+
 def test_blocks_decode_by_segment_and_notice_damage():
     ids = np.random.default_rng(0).zipf(1.3, 300_000).clip(max=40_000).astype("<u4")
     table, places = token_files.FrequencyTable.of(ids)
