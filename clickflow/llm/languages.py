@@ -177,10 +177,11 @@ def identify_languages(docs: DataFrame, labels: DataFrame, pieces_path: str, mos
     """``docs`` with ``lang_pred`` and ``lang_score`` (its probability among the learned languages).
 
     The model learns from at most ``most_rows`` documents that ``labels`` (doc_id,
-    lang) marks.
+    lang) marks, or 250 of each language if that is more.
     A text without letters, null or empty, is ``und`` with score 0.
     """
-    model = train_languages(training_rows(docs, labels, "lang", most_rows), vocabulary(pieces_path))
+    rows, _ = training_rows(docs, labels, "lang", most_rows, least_each=250)
+    model = train_languages(rows, vocabulary(pieces_path))
 
     @F.pandas_udf(PREDICTION)
     def predict(texts: pd.Series) -> pd.DataFrame:

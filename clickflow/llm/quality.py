@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from clickflow.llm.labelled import sigmoid, training_rows
+from clickflow.llm.labelled import prior_shift, sigmoid, training_rows
 from clickflow.llm.text_hashes import mix, ngram_hashes, slices, words_of
 
 SLOT_BITS = 18
@@ -92,7 +92,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 5_000) ->
     The model learns from at most ``most_rows`` documents that ``labels`` (doc_id,
     quality) marks. Null and empty texts have no features and score the model's bias.
     """
-    model = train_quality(training_rows(docs, labels, "quality", most_rows))
+    rows, counts = training_rows(docs, labels, "quality", most_rows)
+    model = train_quality(rows)
+    model.bias += prior_shift(rows, counts)
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:

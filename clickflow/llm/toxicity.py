@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from clickflow.llm.labelled import sigmoid, training_rows
+from clickflow.llm.labelled import prior_shift, sigmoid, training_rows
 from clickflow.llm.text_hashes import ngram_hashes, slices
 
 # Terms of one line can stand for each other in a sentence.
@@ -134,7 +134,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 5_000) -
     toxic) marks. A text without letters, null or empty, gets the score of a text
     without any telling n-gram.
     """
-    model = train_toxicity(training_rows(docs, labels, "toxic", most_rows))
+    rows, counts = training_rows(docs, labels, "toxic", most_rows)
+    model = train_toxicity(rows)
+    model.bias += prior_shift(rows, counts)
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:

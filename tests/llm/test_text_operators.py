@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickflow.llm import fingerprints, languages, packing, quality, secret_scan, token_files, toxicity
+from clickflow.llm import fingerprints, labelled, languages, packing, quality, secret_scan, token_files, toxicity
 from clickflow.llm.jaccard import jaccard_components
 from clickflow.llm.order import id_buckets
 from clickflow.llm.tokens import word_ids
@@ -190,6 +190,16 @@ def test_toxicity_holds_no_mention_against_a_text():
     assert toxicity.train_toxicity([]).score("any") == 0.5
 
 
+def test_rare_labels_are_learned(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2000 == 0).cast("int").alias("toxic"))
+    rows, counts = labelled.training_rows(docs, labels, "toxic", 500)
+    assert sum(label for _, label in rows) == 20 and len(rows) == 500
+    assert counts == {0: 39_980, 1: 20}
+    assert labelled.prior_shift(rows, counts) == pytest.approx(np.log(20 / 39_980) - np.log(20 / 480))
+    assert labelled.training_rows(docs, labels.limit(0), "toxic", 500) == ([], {})
+
+
 def test_quality_tells_junk_from_prose():
     junk = lambda i: " ".join(w + "***" for w in prose(i).split()) if i % 2 else " ".join([prose(i, 1)] * 50)
     model = quality.train_quality([(prose(i), 1) for i in range(200)] + [(junk(i), 0) for i in range(60)])
