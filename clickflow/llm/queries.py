@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import fingerprints as fingerprints_
+from clickflow.llm.fill_in_middle import fill_in_middle, restored
 from clickflow.llm.jaccard import jaccard_components
 from clickflow.llm.labelled import held_out
 from clickflow.llm.languages import identify_languages
@@ -20,6 +21,8 @@ from clickflow.llm.mixing import mix_sources
 from clickflow.llm.nearest import integer_vectors, top_k
 from clickflow.llm.order import work_path
 from clickflow.llm.packing import pack_documents
+from clickflow.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
+from clickflow.llm.personal_data import find_personal_data
 from clickflow.llm.quality import score_quality
 from clickflow.llm.secret_scan import BASE_KINDS, find_secrets, span_list
 from clickflow.llm.token_files import read_token_files, write_token_files
@@ -113,3 +116,29 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: how many of each kind, and where."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("personal", lambda s: s["kind"].isin(*PERSONAL_KINDS))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PERSONAL_KINDS],
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("personal")).alias("spans"),
+    )
+
+
+def fill_in_the_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut in three and reordered, with digests of the new text and of the one restored from it."""
+    return fill_in_middle(_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored("fim_text", "form"), 256).alias("restored_sha256"),
+    )
