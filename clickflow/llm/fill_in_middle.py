@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -84,13 +84,13 @@ def rearrange(text: str | None, draws: tuple[int, int, int, int]) -> tuple[int,
     return n, "psm", first, second - first, f"{PREFIX}{prefix}{SUFFIX}{suffix}{MIDDLE}{middle}"
 
 
-def restore(text: str, form: str) -> str:
+def restored(text: Column, form: Column) -> Column:
     """The original text, from the rearranged one and its form."""
-    if form == "plain":
-        return text
-    rest, middle = text.split(MIDDLE)
-    one, two = rest[len(PREFIX) :].split(SUFFIX if form == "psm" else PREFIX)
-    return one + middle + two if form == "psm" else two + middle + one
+    parts = F.substr(F.substring_index(text, MIDDLE, 1), F.lit(len(PREFIX) + 1))  # all but the middle and the first marker
+    middle = F.substring_index(text, MIDDLE, -1)
+    psm = F.concat(F.substring_index(parts, SUFFIX, 1), middle, F.substring_index(parts, SUFFIX, -1))
+    spm = F.concat(F.substring_index(parts, PREFIX, -1), middle, F.substring_index(parts, PREFIX, 1))
+    return F.when(form == "psm", psm).when(form == "spm", spm).otherwise(text)
 
 
 @F.pandas_udf(CUT)
@@ -100,12 +100,6 @@ def _rearranged(texts: pd.Series, digests: pd.Series) -> pd.DataFrame:
     return found.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
 
 
-@F.pandas_udf(StringType())
-def restored(texts: pd.Series, forms: pd.Series) -> pd.Series:
-    """``restore`` as a column expression."""
-    return pd.Series(map(restore, texts, forms), dtype=object)
-
-
 def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
     """Every document (doc_id, text) with its rearranged text.
 

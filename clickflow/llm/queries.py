@@ -140,5 +140,5 @@ def fill_in_the_middle(spark: SparkSession, folder: str) -> DataFrame:
         "prefix_chars",
         "middle_chars",
         F.sha2("fim_text", 256).alias("output_sha256"),
-        F.sha2(restored("fim_text", "form"), 256).alias("restored_sha256"),
+        F.sha2(restored(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"),
     )
