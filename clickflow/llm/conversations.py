@@ -227,14 +227,12 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     - illegal: neighbours that may not follow each other
     - cost and audit: of the edits, as letters in order: Keep, Relabel, Delete, Insert
     """
-    seen = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
-    fault = (
-        F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "b")
-        .when(F.row_number().over(seen) > 1, "d")
-        .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*+\z"), "t")
-        .otherwise("k")
-    )
-    rows = _whole(turns).select("conv_id", "turn", "role", "digest", fault.alias("fault"))
+    blank = ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    broken_off = ~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*+\z")
+    rows = _whole(turns).withColumns({"blank": blank, "broken_off": broken_off}).drop("text")
+    seen = F.row_number().over(Window.partitionBy("conv_id", "role", "digest").orderBy("turn")) > 1
+    fault = F.when(F.col("blank"), "b").when(seen, "d").when(F.col("broken_off"), "t").otherwise("k")
+    rows = rows.select("conv_id", "turn", "role", "digest", fault.alias("fault"))
     rows = _by_conversation(rows, "turn", "role", "digest").select("conv_id", "turn", F.left("role", F.lit(1)), "fault")
     return rows.mapInArrow(lambda batches: _batches(_planned(_rows(batches)), PLAN), PLAN)
 
