@@ -16,9 +16,12 @@ from clickflow.functions.rates import percentage
 from clickflow.sources.tables import latest_fixings
 
 BASE_CURRENCY = "USD"
+LEDGER_COLUMNS = ["event_timestamp", "user_pseudo_id", "session_id", "product", "category", "amount", "currency", "usd_amount"]
 
 
-def _first_param(key: str, pred=None) -> Column:
+def first_param(key: str, pred=None) -> Column:
+    """The first parameter of an event with this key (and for which ``pred`` holds)."""
+
     def match(p: Column) -> Column:
         cond = p["key"] == F.lit(key)
         return cond & pred(p) if pred is not None else cond
@@ -27,19 +30,24 @@ def _first_param(key: str, pred=None) -> Column:
 
 
 def purchase_events(events: DataFrame) -> DataFrame:
-    """One row per purchase event: time, session, user, product, amount, currency, week, date.
+    """One row per purchase event: time, session, user, product, amount, currency, week, date."""
+    return purchase_attempts(events).where("amount IS NOT NULL")
+
+
+def purchase_attempts(events: DataFrame) -> DataFrame:
+    """As ``purchase_events``, with a row for every event that carries an ``amount`` key, even without a value.
 
     Computed per event with array functions, without flattening; the
     lambdas run only on events that carry an ``amount`` key at all.
     """
-    amount = _first_param("amount", lambda p: p["value"]["int_value"].isNotNull())
-    return events.where(has_key("amount")).where(amount.isNotNull()).select(
+    amount = first_param("amount", lambda p: p["value"]["int_value"].isNotNull())
+    return events.where(has_key("amount")).select(
         "event_timestamp",
         "session_id",
         "user_pseudo_id",
-        _first_param("product")["value"]["string_value"].alias("product"),
+        first_param("product")["value"]["string_value"].alias("product"),
         amount["value"]["int_value"].cast("long").alias("amount"),
-        _first_param("currency")["value"]["string_value"].alias("currency"),
+        first_param("currency")["value"]["string_value"].alias("currency"),
         iso_week("event_timestamp").alias("week"),
         utc_date("event_timestamp").alias("event_date"),
     )
@@ -133,6 +141,23 @@ def revenue_week_over_week(purchases: DataFrame) -> DataFrame:
     )
 
 
+def purchase_ledger(events: DataFrame, catalog: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Every purchase with its category and dollar amount, and in ``reason`` why it can't be booked.
+
+    ``reason`` is NULL for booked purchases, else the first of no_time, no_amount,
+    unknown_product and no_rate that applies. Negative and zero amounts are booked.
+    """
+    known = catalog.select("product", "category", F.lit(True).alias("known"))
+    rated = with_usd_rate(purchase_attempts(events), fx_rates).join(known, "product", "left")
+    reason = (
+        F.when(F.col("event_timestamp").isNull(), "no_time")
+        .when(F.col("amount").isNull(), "no_amount")
+        .when(F.col("known").isNull(), "unknown_product")
+        .when(F.col("rate").isNull(), "no_rate")
+    )
+    return rated.select(*LEDGER_COLUMNS, reason.alias("reason")).withColumn("amount", F.col("amount").cast("int"))
+
+
 def approx_top_products(purchases: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most purchased products by purchase events.
 

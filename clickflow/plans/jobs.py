@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import calendar_year, iso_week
-from clickflow.operators import flatten, metrics, quality, sessions
+from clickflow.functions.params import has_key
+from clickflow.operators import flatten, metrics, quality, repair, revenue, sessions
 from clickflow.sources import sinks, storage
 from clickflow.sources.events import conform_events, load_events, read_events
 
@@ -50,6 +51,27 @@ def store_deduped_events(spark: SparkSession, events_path: str, table_path: str)
     return sinks.replace_table(dedupe_events(raw), table_path)
 
 
+def store_repaired_events(spark: SparkSession, events_path: str, known: DataFrame, table_path: str) -> DataFrame:
+    """Store the events with misspelt funnel values corrected, replacing any earlier copy."""
+    return sinks.replace_table(repair.repair_events(load_events(spark, events_path), known), table_path)
+
+
+def store_purchase_ledger(
+    raw: DataFrame, known: DataFrame, catalog: DataFrame, fx_rates: DataFrame, out_dir: str
+) -> DataFrame:
+    """Book every purchase once and set aside those that can't be booked; return the booked ones.
+
+    Only events with an amount are looked at. Copies are merged and misspelt values
+    corrected first. One write stores both parts: ``outcome=booked``, and
+    ``outcome=rejected`` with the ``reason``.
+    """
+    purchases = dedupe_events(raw.where(has_key("amount")))
+    ledger = revenue.purchase_ledger(repair.repair_events(purchases, known), catalog, fx_rates)
+    outcome = F.when(F.col("reason").isNull(), "booked").otherwise("rejected")
+    stored = sinks.replace_table(ledger.withColumn("outcome", outcome), out_dir, partition_by=["outcome"])
+    return stored.where("outcome = 'booked'").select(*revenue.LEDGER_COLUMNS)
+
+
 def quarantine_job(events: DataFrame, out_dir: str) -> DataFrame:
     """Split events into clean rows and quarantined rows tagged with the first rule broken.
 

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from clickflow.functions import calendar
 from clickflow.operators import (
     approx,
+    campaigns,
     event_metrics,
     flatten,
     metrics,
     paths,
     propensity,
+    publication,
     quality,
+    repair,
     revenue,
     sessions,
     traffic,
@@ -401,6 +404,28 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _known_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.known_values(*[tables.table(spark, data_dir, t) for t in ("funnel_steps", "product_catalog", "fx_rates")])
+
+
+def repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events with misspelt steps, products, currencies and amounts corrected."""
+    path = f"{storage.output_root(spark)}/repaired_events"
+    known = _known_values(spark, data_dir)
+    return jobs.store_repaired_events(spark, tables.table_path(data_dir, "web_events"), known, path)
+
+
+def purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every purchase once in dollars, and the rejected ones with the reason; return those booked."""
+    return jobs.store_purchase_ledger(
+        tables.raw_events(spark, data_dir),
+        _known_values(spark, data_dir),
+        tables.table(spark, data_dir, "product_catalog"),
+        tables.table(spark, data_dir, "fx_rates"),
+        f"{storage.output_root(spark)}/purchase_ledger",
+    )
+
+
 def funnel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the stored session table and weekly reports; returns funnel conversion."""
     return jobs.run_pipeline(spark, tables.table_path(data_dir, "web_events"), f"{storage.output_root(spark)}/report")
@@ -429,6 +454,16 @@ def funnel_conversion_without_bots(spark: SparkSession, data_dir: str) -> DataFr
     return metrics.funnel_conversion(summary)
 
 
+def campaign_revenue_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and dollar revenue per week and the campaign that last brought the device to the shop."""
+    return campaigns.campaign_revenue_by_week(tables.events(spark, data_dir), tables.table(spark, data_dir, "fx_rates"))
+
+
+def published_funnel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's funnel figures a day after its end, next to the final ones."""
+    return publication.published_funnel_drift(tables.raw_events(spark, data_dir))
+
+
 # Sources and sinks ------------------------------------------------------------
 
 
