@@ -127,3 +127,32 @@ def test_a_clock_in_the_future_drops_no_later_hours(spark, tmp_path):
     hours = sorted(r.hour_start.hour for r in spark.read.parquet(str(tmp_path / "h")).collect())
     assert hours == list(range(9))  # the last hours are not final yet
     assert spark.read.parquet(str(tmp_path / "a")).count() == 1
+
+
+def test_checkout_list_follows_late_rows_timers_and_restarts(spark, tmp_path):
+    import time
+
+    from clickflow.sources.events import RAW_SCHEMA
+    from clickflow.streaming import checkouts
+
+    old, soon = 1_736_164_800_000, int(time.time() * 1000) + 3_600_000
+    hour, paths = 3_600_000, [str(tmp_path / name) for name in ("src", "changes", "checkpoint", "list")]
+
+    def arrive(*rows):  # made-up steps of sessions: (session, step, time)
+        events = [(at, "e", [("step", (None, s))], None, f"d{i}", i, "20250106", "WEB", None) for i, s, at in rows]
+        spark.createDataFrame(events, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(paths[0])
+        checkouts.start_checkout_watch(spark, *paths[:3]).awaitTermination()
+        return found(ended=False)
+
+    def found(ended):
+        rows = checkouts.store_abandoned_checkouts(spark, *paths[1::2], ended=ended).collect()
+        return {r.session_id: (r.user_pseudo_id, r.checkout_ms, r.purchased_ms) for r in rows}
+
+    almost = soon - 2 * hour + 25_000  # its wait is over in 25 seconds
+    first = arrive((1, "checkout", old), (2, "checkout", old), (3, "purchase", old + 5), (4, "checkout", soon), (5, "checkout", almost))
+    assert first == {1: ("d1", old, None), 2: ("d2", old, None)}
+    assert found(ended=True) == first | {4: ("d4", soon, None), 5: ("d5", almost, None)}
+    time.sleep(max(0, (almost + hour) / 1000 - time.time()) + 1)
+    # Late rows: 1 had paid in time, 2 came back and paid after two hours, 3 had checked out before.
+    second = arrive((1, "purchase", old + hour), (2, "checkout", old + 9), (2, "purchase", old + 2 * hour), (3, "checkout", old))
+    assert second == {2: ("d2", old + 9, old + 2 * hour), 5: ("d5", almost, None)}
