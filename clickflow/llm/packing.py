@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.order import settled
-from clickflow.llm.tokens import word_ids
+from clickflow.llm.tokens import WordIds, word_ids
 
 PIECES_PER_GROUP = 50_000
 SEQUENCES = (
@@ -74,18 +74,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     fields = ("doc_id", "piece", "start", "length", "ids_crc32")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.encode(text.as_py()) + end
-                n = len(ids) // 4
-                cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                doc_id = doc_id.as_py()
-                rows += [
-                    (doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
-                ]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], fields) if rows else batch.slice(0, 0)
+        with word_ids(tokenizer).kept_for_partition() as words:
+            for batch in batches:
+                yield pieces_of(batch, words)
+
+    def pieces_of(batch: pa.RecordBatch, words: WordIds) -> pa.RecordBatch:
+        rows = []
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids = words.encode(text.as_py()) + end
+            n = len(ids) // 4
+            cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+            doc_id = doc_id.as_py()
+            rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], fields) if rows else batch.slice(0, 0)
 
     kinds = "doc_id bigint, piece bigint, start bigint, length bigint, ids_crc32 bigint"
     return docs.select("doc_id", "text").mapInArrow(cut, kinds)

@@ -149,15 +149,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, bucket = word_ids(tokenizer), TaskContext.get().partitionId() << 32
+        bucket = TaskContext.get().partitionId() << 32
         doc_ids, ids, size = [], [], 0
-        for doc_id, text in ((d, t) for batch in batches for d, t in zip(batch["doc_id"], batch["text"])):
-            doc_ids.append(doc_id.as_py())
-            ids.append(words.encode(text.as_py()) + end)
-            size += len(ids[-1])
-            if len(ids) == DOCS_PER_BUCKET or size >= BUCKET_BYTES:
-                yield pa.RecordBatch.from_pylist([encode_bucket(bucket, doc_ids, ids)], arrow)
-                doc_ids, ids, size, bucket = [], [], 0, bucket + 1
+        with word_ids(tokenizer).kept_for_partition() as words:
+            for doc_id, text in ((d, t) for batch in batches for d, t in zip(batch["doc_id"], batch["text"])):
+                doc_ids.append(doc_id.as_py())
+                ids.append(words.encode(text.as_py()) + end)
+                size += len(ids[-1])
+                if len(ids) == DOCS_PER_BUCKET or size >= BUCKET_BYTES:
+                    yield pa.RecordBatch.from_pylist([encode_bucket(bucket, doc_ids, ids)], arrow)
+                    doc_ids, ids, size, bucket = [], [], 0, bucket + 1
         if ids:
             yield pa.RecordBatch.from_pylist([encode_bucket(bucket, doc_ids, ids)], arrow)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import re
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from tokenizers import Tokenizer
 
@@ -13,13 +15,14 @@ from tokenizers import Tokenizer
 # text are those of its pieces. The four separators below are no white space to
 # the tokenizers.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# A word with ASCII punctuation after it: the ids of the two just follow each other.
-PUNCTUATED = re.compile(r"(.*[^\W\d_])([!-/:-@\[-^`{-~]+)", re.DOTALL)
 # Marks may join a capital but not its small letter, or the reverse, so a text with
 # marks can't be lower-cased before the tokenizer sees it.
 MARKS_OR_SEPARATORS = re.compile("[\u0300-\u036f\x1c-\x1f]")
 LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
 PLAIN = re.compile(f" ?[{LETTERS}]+")
+# A word with ASCII punctuation after it: the ids of the two just follow each other. Other
+# letters may turn into a letter and a mark, which a tokenizer then joins to the punctuation.
+PUNCTUATED = re.compile(rf"(.*[{LETTERS}])([!-/:-@\[-^`{{-~]+)", re.DOTALL)
 LONGEST_KEPT = 64
 MOST_KEPT = 400_000
 
@@ -68,6 +71,14 @@ class WordIds(dict):
         folds = self.folds and not MARKS_OR_SEPARATORS.search(text)
         return b"".join(map(self.__getitem__, low.decode().split() if folds else PIECE.findall(text)))
 
+    @contextmanager
+    def kept_for_partition(self) -> Iterator[WordIds]:
+        """Forget all words at the end: Spark uses Python workers again, for tasks that need the memory."""
+        try:
+            yield self
+        finally:
+            self.clear()
+
 
 @functools.cache
 def word_ids(path: str) -> WordIds:

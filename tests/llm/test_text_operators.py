@@ -42,6 +42,8 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
     draw = random.Random(1)
     mixed = ["".join(draw.choice("ab'sÉ1 \n\t  \x1c!.́") for _ in range(40)) for _ in range(300)]
     marked = ["H\u0331at T\u0308or", "h\u0331at", "I\u0307 \u0130x", "ΟΔΟΣ Σ", "A\u00a0B\u2003C\x85D", "DON'T 'S X'LL"]
+    signs = [*"aZé.,!'İŉǰΐßΣяЖहि中③½ﬁ\u0301\u0345\u200d 7\n", "DENİZLİ,", "'s", "x."]
+    marked += ["".join(draw.choice(signs) for _ in range(12)) for _ in range(3000)]
     named = ["a <|endoftext|> b", "x<|endoftext|>y<|startoftext|>", "<|ENDOFTEXT|> Z", "<|endoftext|>\u0301 e\u0301"]
     for text in [*[x or "" for x in ODD], *mixed, *marked, *named, *[prose(i).title() + "'s " + prose(-i) for i in range(1, 30)]]:
         ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
