@@ -10,6 +10,7 @@ different words of a batch are handled at once, as columns of bytes.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 from clickflow.llm.labelled import training_rows
 from clickflow.llm.text_hashes import slices, words_of
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Signs such as ½ and ③ count as word characters but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
 LONGEST_PIECE = 10  # bytes
 LONGEST_WORD = 32  # bytes; a longer word counts as several
 BATCH_BYTES = 1 << 20

@@ -272,3 +272,8 @@ def test_whole_placeholders_are_no_secrets(value):
 
 def test_texts_about_a_secret_are_none():
     assert secret_scan.secret_spans('password_hint = "The name of the first pet"') == []
+
+
+def test_number_signs_are_no_letters():
+    assert languages.letters("½ ² ③ Ⅷ _ 7").strip() == ""
+    assert languages.letters("Año ½ 一").split() == ["año", "一"]
