@@ -9,7 +9,9 @@ least a threshold. The order of all shingles is cut into fragments:
    one of their first shingles in common, and its places bound how much they can
    share. Documents that meet in such a shingle are compared with the most typical
    one there, and only then with those that aren't linked yet, so a large group of
-   copies is never spelled out as pairs.
+   copies is never spelled out as pairs. There, a document only meets those of a size
+   that the place of the shingle still allows in both, so pages that have a template
+   in common, but too little else, don't meet at all.
 3. Overlaps of the pairs are counted in each fragment alone and summed per pair.
 
 Shingles are compared by 48-bit hashes: two different ones of a pair of documents
@@ -19,6 +21,7 @@ with 500 shingles each are taken for the same once in a billion pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +38,8 @@ HASH_BYTES = 6
 DIGEST_BYTES = 16
 SHINGLES_PER_ROW_GROUP = 1_000_000
 OVERLAP_FRAGMENTS = 8
+TEXT_PER_FRAGMENT = 64 << 20  # bytes of text for each fragment, so that these don't grow with the corpus
+SIZE_STEP = 1.1  # sets whose sizes differ by less than this factor are looked up together
 STATS = -1  # the fragment of rows that describe whole documents
 
 FRAGMENTS = "fragment int, spread int, doc_ids binary, sizes binary, payload binary"
@@ -101,6 +106,12 @@ def _joined(rows: pa.Table, name: str) -> bytes:
     return b"".join(rows[name].to_pylist())
 
 
+def _block(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """Which block a document belongs to; ids at even distances are spread too."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+
+
 def _digests(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"V{DIGEST_BYTES}")
 
@@ -117,7 +128,7 @@ def _shared(blocks: int):
         payload = _joined(rows, "payload")
         found = []
         if key[0].as_py() == STATS:
-            block, digests = ids % blocks, _digests(payload)
+            block, digests = _block(ids, blocks), _digests(payload)
             for k in np.unique(block):
                 own = block == k
                 found.append((k, ids[own].tobytes(), sizes[own].tobytes(), digests[own].tobytes(), None))
@@ -126,9 +137,9 @@ def _shared(blocks: int):
             _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
             counts = counts[which].astype("<u4")
             order = np.flatnonzero(counts > 1)
-            order = order[np.lexsort((owner[order], owner[order] % blocks))]
+            order = order[np.lexsort((owner[order], _block(owner[order], blocks)))]
             hashes, owner, counts = hashes[order], owner[order], counts[order]
-            cuts = np.searchsorted(owner % blocks, np.arange(blocks + 1))
+            cuts = np.searchsorted(_block(owner, blocks), np.arange(blocks + 1))
             for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
                     own, sizes = np.unique(owner[a:b], return_counts=True)
@@ -201,6 +212,31 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return most * 100 >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n") - most)
 
 
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different components that have a shingle in common and can still link.
+
+    With ``rest`` shingles from the common one on, a document can link only if both
+    sizes add up to at most ``rest * (100 + percent) / percent``. This gives the sizes
+    that its partner may have. The larger document looks for smaller ones among its
+    range of sizes and the smaller one for larger ones, so both ranges must agree
+    before a pair is formed.
+    """
+    step = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+    most = F.floor((F.col("n") - F.col("place")) * (100 + percent) / percent) - F.col("n")
+    least = F.ceil(F.col("n") * percent / 100)
+
+    def looking(low: Column, high: Column) -> DataFrame:
+        found = rows.where(low <= high).withColumn("own", step(F.col("n")))
+        return found.withColumn("other", F.explode(F.sequence(step(low), step(high))))
+
+    larger, smaller = looking(least, F.least("n", most)), looking(F.col("n"), most)
+    meet = F.expr(
+        "x.hash = y.hash AND x.own = y.other AND x.other = y.own AND x.component != y.component"
+        " AND (x.n > y.n OR x.n = y.n AND x.node > y.node)"
+    )
+    return _pairs(larger.alias("x").join(smaller.alias("y"), meet & _may_link("x", "y", percent)))
+
+
 def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
@@ -217,7 +253,8 @@ def jaccard_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     ignored. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / TEXT_PER_FRAGMENT))
     described = (
         _fragmented(docs, fragments)
         .groupBy("fragment", "spread")
@@ -247,8 +284,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = prefix.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = named.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     named = settled(named.join(mixed.select("hash"), "hash"), "unlinked")
-    across = named.alias("x").join(named.alias("y"), F.expr("x.hash = y.hash AND x.component < y.component") & _may_link("x", "y", percent))
-    more = _overlaps(_pairs(across), sets, percent)
+    more = _overlaps(_meetings(named, percent), sets, percent)
 
     found = connected_components(links.unionByName(more))
     classes = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))

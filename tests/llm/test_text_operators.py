@@ -149,7 +149,9 @@ def test_near_duplicates_match_brute_force(spark):
     near = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(3, 80, 4)]  # one group of near copies
     twice = [" ".join(["odd", *text.split(" ")[2:]]) for text in near[:8]]
     shared = prose(2, 30)  # a passage in otherwise different texts
-    texts = [*ODD, *near, *twice, near[0].upper(), "ONE", *[f"{prose(i, 50)} {shared}" for i in range(10, 30)]]
+    template = prose(3, 104)  # pages around one template, some with too much of their own to link
+    pages = [f"{prose(100 + i, 6 + i)} {template}" for i in range(36)]
+    texts = [*ODD, *near, *twice, near[0].upper(), "ONE", *[f"{prose(i, 50)} {shared}" for i in range(10, 30)], *pages]
     docs = table(spark, texts)
     sets = {d: shingles(t) for d, t in docs.select("doc_id", "text").collect()}
     label = {d: d for d in sets}
