@@ -9,7 +9,9 @@ second run gives the same mixture. Only Spark expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.order import settled
@@ -20,17 +22,30 @@ def _uniform(*columns: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 0.5) * F.lit(2.0**-53)
 
 
-def _poisson_steps(rate: Column) -> Column:
-    """The distribution function of a Poisson distribution at 0, 1, 2, ... until it is 1 in doubles."""
-    last = (rate + 12 * F.sqrt(rate) + 40).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("steps"))
-
-    def add(s: Column, k: Column) -> Column:
-        log_p = s["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = s["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(s["steps"], F.array(total)).alias("steps"))
+def _poisson_steps(rates: DataFrame) -> DataFrame:
+    """Per source, the distribution function of its Poisson distribution: ``steps`` at ``first``, ``first`` + 1, ...
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda s: s["steps"])
+    Only numbers of copies up to 12 standard deviations from the mean are listed,
+    since in doubles no others have any weight. So a rate of a million needs some
+    thousand steps. ``rates`` has (source, rate).
+    """
+    reach = 12 * F.sqrt("rate") + 40
+    lowest = F.floor(F.col("rate") - reach)
+    spans = rates.withColumn("first", F.when(lowest < 100, F.lit(0).cast("long")).otherwise(lowest))
+    rows = spans.withColumn("k", F.explode(F.sequence("first", F.floor(F.col("rate") + reach))))
+
+    k, rate = F.col("k").cast("double"), F.col("rate")
+    # The logarithm of the first probability, with Stirling's series for the factorial of 100 or more.
+    series = 0.5 * F.log(2 * math.pi * k) + 1 / (12 * k) - 1 / (360 * k * k * k)
+    start = F.when(F.col("k") == 0, -rate).otherwise(k * F.log(rate / k) + k - rate - series)
+    change = F.when(F.col("k") == F.col("first"), start).otherwise(F.log(rate / k))
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("log_p", F.sum(change).over(so_far))
+        .withColumn("total", F.sum(F.exp("log_p")).over(so_far))
+        .groupBy("source", "first")
+        .agg(F.array_sort(F.collect_list("total")).alias("steps"))
+    )
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.5) -> DataFrame:
@@ -57,24 +72,23 @@ def mix_sources(
 ) -> DataFrame:
     """Copies of ``docs`` in a global random order, with the sources at their target weights.
 
-    All columns are kept; ``copy`` numbers the copies of a row from 0. Null
-    sources form a source of their own, and null and empty texts are copied like
-    others. Equal rows get equal numbers of copies. An empty table stays empty.
+    All columns are kept; ``copy`` numbers the copies of a row from 0, unless
+    ``docs`` has a column of that name, which then stays as it is. Null sources
+    form a source of their own, and null and empty texts are copied like others.
+    Equal rows get equal numbers of copies. An empty table stays empty.
     """
-    rates = repetition_rates(docs, weights, exponent).where("rate > 0")
-    steps = settled(rates.select(F.col("source").alias("_source"), _poisson_steps(F.col("rate")).alias("_steps")), "rates")
+    steps = settled(_poisson_steps(repetition_rates(docs, weights, exponent).where("rate > 0")), "rates")
     draw = _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
-    copies = F.size(F.filter("_steps", lambda step: step < F.col("_draw")))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
+    copies = (F.col("rate.first") + F.size(F.filter("rate.steps", lambda step: step < F.col("draw")))).cast("int")
+    number = [] if "copy" in map(str.lower, docs.columns) else ["copy"]
     return (
-        docs.withColumn("_draw", draw)
-        .join(steps, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copies", copies)
-        .where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .withColumn("_place", place)
-        .drop("_source", "_steps", "_draw", "_copies")
-        .repartition("_place")
-        .sortWithinPartitions("_place")
-        .drop("_place")
+        docs.select(F.struct("*").alias("doc"), draw.alias("draw"))
+        .join(steps.select(F.struct("*").alias("rate")), F.col("doc.source").eqNullSafe(F.col("rate.source")))
+        .select("doc", copies.alias("copies"))
+        .where("copies > 0")
+        .select("doc", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy"))
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .select("doc.*", *number)
     )

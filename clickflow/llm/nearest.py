@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_BITS = 5
-VECTORS_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+VECTORS_PER_BLOCK = 8192  # equal blocks of both kinds send the fewest rows
+QUERIES_PER_BLOCK = 8192
 READ = 32  # exact vectors read at a time
+MOST = (1 << 63) - 1
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -27,26 +28,34 @@ class ApproximationFile:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        self.low = self.vectors.min(axis=0)
-        self.width = np.maximum((self.vectors.max(axis=0) - self.low) / (1 << CELL_BITS), 1e-9)
-        cells = np.minimum((self.vectors - self.low) // self.width, (1 << CELL_BITS) - 1)
+        self.ids, self.vectors = ids[order], vectors[order]
+        rough = self.vectors.astype(np.float64)
+        self.largest = np.abs(rough).max(axis=0)
+        self.low = rough.min(axis=0)
+        self.width = np.maximum((rough.max(axis=0) - self.low) / (1 << CELL_BITS), 1e-9)
+        cells = np.minimum((rough - self.low) // self.width, (1 << CELL_BITS) - 1)
         self.cells = cells.astype(np.uint8)
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """Upper bound of the inner product of each query with each vector, from the cells alone."""
+        queries = queries.astype(np.float64)
         steps = queries * self.width
-        return steps @ self.cells.T.astype(np.float64) + (queries @ self.low + np.maximum(steps, 0).sum(axis=1))[:, None]
+        # Sums in doubles are a little off, so a little is added before they rule anything out.
+        highest = queries @ self.low + np.maximum(steps, 0).sum(axis=1) + 1e-9 * (np.abs(queries) @ self.largest + 1)
+        return steps @ self.cells.T.astype(np.float64) + highest[:, None]
+
+    def products(self, some: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products, in integers of any size where 64 bits might not hold them."""
+        if np.abs(query.astype(np.float64)) @ self.largest < MOST / 2:
+            return self.vectors[some] @ query
+        return np.clip(self.vectors[some].astype(object) @ query.astype(object), -MOST - 1, MOST)
 
     def search(self, query_id: int, query: np.ndarray, bounds: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The k best (score, vec_id) but for the query's own, ties to the smaller id."""
-        # The bounds are sums in doubles, so a little is added before they rule anything out.
-        bounds = bounds + 1e-6 * (1 + np.abs(bounds))
         order, best, at = np.argsort(-bounds, kind="stable"), [], 0
         while at < len(order) and (len(best) < k or bounds[order[at]] >= best[-1][0]):
             some = order[at : at + READ]
-            scores = np.rint(self.vectors[some] @ query).astype(np.int64)
-            new = [(int(s), int(i)) for s, i in zip(scores, self.ids[some]) if i != query_id]
+            new = [(int(s), int(i)) for s, i in zip(self.products(some, query), self.ids[some]) if i != query_id]
             best = sorted(best + new, key=lambda x: (-x[0], x[1]))[:k]
             at += READ
         return best
@@ -69,10 +78,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     Queries and vectors meet block by block, and each pair of blocks returns at
     most ``k`` rows for each query. Returns query_id, rank (from 1), vec_id and
-    score; ties go to the smaller vec_id. Repeated rows count once. Vectors must
-    be of one length; an empty table gives no rows.
+    score; ties go to the smaller vec_id. Repeated rows count once. A query only
+    meets vectors of its own length, and empty vectors take no part. Products beyond
+    64 bits count as the largest or smallest number of 64 bits. An empty table gives
+    no rows.
     """
-    vectors = vectors.distinct()
+    vectors = vectors.select("vec_id", "vector", F.size("vector").alias("length")).where("length > 0").distinct()
     queries = vectors.where(is_query)
     n, n_queries = vectors.count(), queries.count()
     blocks, query_blocks = (math.ceil(max(1, x) / y) for x, y in ((n, VECTORS_PER_BLOCK), (n_queries, QUERIES_PER_BLOCK)))
@@ -82,7 +93,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         return rows.select("*", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other))
 
     def matrix(rows: pa.Table) -> np.ndarray:
-        return np.array(rows["vector"].combine_chunks().flatten()).reshape(rows.num_rows, -1).astype(np.float64)
+        return np.array(rows["vector"].combine_chunks().flatten()).reshape(rows.num_rows, -1)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
@@ -96,7 +107,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         columns = zip(*found) if found else ([], [], [])
         return pa.table([pa.array(x, pa.int64()) for x in columns], ["query_id", "vec_id", "score"])
 
-    keys = ("block", "query_block")
+    keys = ("length", "block", "query_block")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
         dealt(queries, "query_block", query_blocks, "block", blocks)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickflow.llm.mixing import mix_sources, repetition_rates
+from clickflow.llm.mixing import _poisson_steps, mix_sources, repetition_rates
 from clickflow.llm.nearest import integer_vectors, top_k
 
 
@@ -28,6 +28,29 @@ def test_mixture_meets_its_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_copies_follow_the_distribution_at_any_rate(spark):
+    rates = [0.3, 7.0, 390.0, 1000.0, 100_000.0]
+    table = spark.createDataFrame([(str(r), r) for r in rates], "source string, rate double")
+    for source, first, steps in _poisson_steps(table).collect():
+        rate, log_p, total, plain = float(source), -float(source), 0.0, {}
+        for k in range(first + len(steps)):
+            log_p += math.log(rate / k) if k else 0
+            total += math.exp(log_p)
+            plain[k] = total
+        assert np.allclose(steps, [plain[first + i] for i in range(len(steps))], atol=1e-9), source
+        assert steps[0] < 1e-15 or first == 0
+        assert abs(steps[-1] - 1) < 1e-11 and len(steps) < 30 * math.sqrt(rate) + 100
+
+
+def test_small_source_of_a_large_corpus(spark):
+    rows = [(1, "x" * 9, "small", "own"), (2, "y" * 3_999_999, "large", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy string")
+    got = mix_sources(docs, {"small": 1.0, "large": 1.0})
+    assert got.columns == docs.columns
+    copies = got.where("doc_id = 1 AND copy = 'own'").count()
+    assert abs(copies - 200_000) < 6 * math.sqrt(200_000)
+
+
 def test_top_k_matches_brute_force(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(400, 8)).round(1)  # with ties
@@ -46,6 +69,19 @@ def test_top_k_matches_brute_force(spark):
     assert top_k(integer_vectors(table.limit(0)), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_is_exact_for_large_numbers_and_keeps_lengths_apart(spark):
+    big = 3_037_000_499  # its square is just below 2 ** 63
+    rows = [(0, [big, 1]), (1, [big, 1]), (2, [big, 0]), (3, [big, 2]), (4, [1, 2, 3]), (5, [3, 2, 1]), (6, []), (7, [9])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(table, F.col("vec_id") % 4 == 0).collect()}
+    assert got == {(0, 1): (3, big**2 + 2), (0, 2): (1, big**2 + 1), (0, 3): (2, big**2), (4, 1): (5, 10)}
+    huge = spark.createDataFrame([(0, [1 << 62] * 2), (1, [1 << 62] * 2), (2, [-(1 << 62)] * 2)], table.schema)
+    assert [(r.vec_id, r.score) for r in top_k(huge, F.col("vec_id") == 0).orderBy("rank").collect()] == [
+        (1, (1 << 63) - 1),
+        (2, -(1 << 63)),
+    ]
+
+
 def test_pipeline_keeps_columns_until_it_packs(spark, data_dir):
     folder = str(data_dir / "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
