@@ -118,7 +118,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, slack: int, pieces_per_group:
     n = waiting.count()
     while True:
         groups = max(1, math.ceil(n / pieces_per_group))
-        group = F.pmod(F.xxhash64(F.lit(number), "doc_id", "piece"), F.lit(groups))
+        # By their places in the stored rows, since copies of a document share their ids.
+        group = F.pmod(F.xxhash64(F.lit(number), F.monotonically_increasing_id()), F.lit(groups))
         packed = waiting.withColumn("group", group).groupBy("group").applyInArrow(pack(number), SEQUENCES)
         packed = settled(packed, "sequences")
         waiting = packed.where(F.col("fill") < capacity - slack)
