@@ -112,6 +112,35 @@ def identity_graph_components(events: DataFrame) -> DataFrame:
     )
 
 
+def _days_seen(raw: DataFrame, most_days_off: int) -> DataFrame:
+    """Device and UTC day of each event whose time is at most ``most_days_off`` days from its arrival."""
+    off = F.abs(F.unix_micros("ingested_at") / 1000 - F.col("event_timestamp"))
+    return raw.where(off <= most_days_off * MS_PER_DAY).select("user_pseudo_id", utc_date("event_timestamp").alias("day"))
+
+
+def active_devices_by_day(raw: DataFrame, spans: Sequence[int] = (1, 7, 28), most_days_off: int = 30) -> DataFrame:
+    """Per UTC day, the devices active within the last 1, 7 and 28 days (``devices_1d``, ...).
+
+    Takes events with their arrival time, like ``weekly_retention_cohorts``. An
+    active day counts for the days after it until the span ends or the device is
+    active again. So each one adds a device on its day and takes it away on a later
+    one, and running sums over the days give the counts without repeating any row.
+    """
+    again = F.lead("day").over(Window.partitionBy("user_pseudo_id").orderBy("day"))
+    active = _days_seen(raw, most_days_off).distinct().withColumn("again", again)
+    names = [f"devices_{n}d" for n in spans]
+    comes = F.struct("day", *[F.lit(1).alias(name) for name in names])
+    goes = [
+        F.struct(F.least(F.date_add("day", n), "again").alias("day"), *[F.lit(-1 if m == n else 0).alias(f"devices_{m}d") for m in spans])
+        for n in spans
+    ]
+    changes = active.select(F.inline(F.array(comes, *goes))).groupBy("day").agg(*[F.sum(name).alias(name) for name in names])
+    days = active.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    days = days.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return days.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in names])
+
+
 def weekly_retention_cohorts(raw: DataFrame, most_days_off: int = 30) -> DataFrame:
     """Of the devices first seen in each ISO week, how many are active in each later week.
 
@@ -119,13 +148,8 @@ def weekly_retention_cohorts(raw: DataFrame, most_days_off: int = 30) -> DataFra
     ``most_days_off`` days from arrival are clock faults and left out. Events are
     first reduced to one row per device and week.
     """
-    off = F.abs(F.unix_micros("ingested_at") / 1000 - F.col("event_timestamp"))
-    day = utc_date("event_timestamp")
-    active = (
-        raw.where(off <= most_days_off * MS_PER_DAY)
-        .select("user_pseudo_id", F.date_sub(day, F.weekday(day)).alias("week"))
-        .distinct()
-    )
+    monday = F.date_sub("day", F.weekday("day"))
+    active = _days_seen(raw, most_days_off).select("user_pseudo_id", monday.alias("week")).distinct()
     cohort = F.min("week").over(Window.partitionBy("user_pseudo_id"))
     counts = (
         active.withColumn("cohort_week", cohort)

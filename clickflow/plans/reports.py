@@ -26,6 +26,7 @@ from clickflow.operators import (
     quality,
     repair,
     revenue,
+    search,
     sessions,
     traffic,
     users,
@@ -315,6 +316,16 @@ def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.identity_graph_components(tables.events(spark, data_dir))
 
 
+def active_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the devices active on that day, in the last 7 days and in the last 28 days."""
+    return users.active_devices_by_day(tables.raw_events(spark, data_dir))
+
+
+def search_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term, the sessions that searched for it and then viewed or bought something."""
+    return search.search_to_purchase(tables.events(spark, data_dir))
+
+
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices by the week they were first seen in, and how many come back in later weeks."""
     return users.weekly_retention_cohorts(tables.raw_events(spark, data_dir))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from clickflow.operators import revenue, users
+from clickflow.operators import revenue, search, users
 from clickflow.sources.events import EVENT_SCHEMA
 
 UTC = dt.timezone.utc
@@ -43,6 +43,33 @@ def buy(session, product, amount, currency, day="2025-01-01"):
     return (ms(f"{day}T12:00"), "purchase", params, None, "d", session)
 
 
+def test_active_devices_count_once_in_each_span(spark):
+    days = [("a", 1), ("a", 1), ("a", 3), ("b", 9), ("a", 32), ("c", None)]
+    start = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    rows = [(d, n and int((start + dt.timedelta(days=n)).timestamp() * 1000), start + dt.timedelta(days=n or 0)) for d, n in days]
+    raw = spark.createDataFrame(rows, "user_pseudo_id string, event_timestamp long, ingested_at timestamp")
+    got = {(r.day - start.date()).days: tuple(r)[1:] for r in users.active_devices_by_day(raw).collect()}
+    seen = {(d, n) for d, n in days if n}
+    count = lambda day, span: len({d for d, n in seen if day - span < n <= day})
+    assert got == {day: tuple(count(day, span) for span in (1, 7, 28)) for day in range(1, 33)}
+    assert users.active_devices_by_day(raw.limit(0)).count() == 0
+
+
+def test_searches_lead_to_later_views_and_purchases(spark):
+    def event(session, minute, name, key="other", text=None, number=None):
+        return (minute and ms("2025-01-01T10:00") + minute * 60_000, name, [(key, (number, text))], None, "d", session)
+
+    events = [
+        event(1, 5, "search", "search_term", " Red\u3000"), event(1, 9, "search", "search_term", "red"),
+        event(1, 5, "view_item"), event(1, 4, "purchase", "amount", None, 3),
+        event(2, 5, "search", "search_term", "RED"), event(2, 4, "view_item"), event(2, 6, "purchase", "amount", None, 3),
+        event(3, 5, "search", "search_term", "blue"), event(3, 5, "search", "search_term", " "),
+        event(None, 5, "search", "search_term", "red"), event(4, None, "search", "search_term", "red"),
+    ]
+    got = search.search_to_purchase(spark.createDataFrame(events, EVENT_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [("blue", 1, 0, 0), ("red", 2, 1, 1)]
+
+
 def test_product_conversion_counts_sessions_once(spark):
     events = [
         view(1, "A"), view(1, "A"), view(2, "A", "product"), view(3, "a"), view(4, "A", name="click"), view(None, "A"),
