@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 import sys
+import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +25,17 @@ from sentencepiece import SentencePieceProcessor
 from clickflow.llm.labelled import training_rows
 from clickflow.llm.text_hashes import slices, words_of
 
+def _characters(wanted: Callable[[str], bool]) -> str:
+    return "".join(c for c in map(chr, range(sys.maxunicode + 1)) if wanted(c))
+
+
 # Signs such as ½ and ③ count as word characters but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
-NOT_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
-LONGEST_PIECE = 10  # bytes
-LONGEST_WORD = 32  # bytes; a longer word counts as several
+NUMBER_SIGNS = _characters(lambda c: c.isnumeric() and not (c.isalpha() or c.isdecimal()))
+# Vowel signs and accents that follow a letter belong to its word.
+MARKS = _characters(lambda c: unicodedata.category(c)[0] == "M")
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+(?:[{MARKS}]+[^\W\d_{NUMBER_SIGNS}]*)*")
+RESCALE_EVERY = 8  # bytes, so that the sums of long words stay within a double's range
+BLOCK_CELLS = 1 << 18  # places of words whose pieces are looked up at once
 BATCH_BYTES = 1 << 20
 UNKNOWN = "und"
 PREDICTION = StructType().add("lang_pred", StringType()).add("score", DoubleType())
@@ -37,54 +45,84 @@ def vocabulary(path: str) -> list[bytes]:
     """The letters-only pieces of a sentencepiece file in lower case, and all single bytes."""
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    letters = {p.encode() for p in pieces if p.isalpha()}
-    return sorted({p for p in letters if len(p) <= LONGEST_PIECE} | {bytes([i]) for i in range(256)})
+    return sorted({p.encode() for p in pieces if p.isalpha()} | {bytes([i]) for i in range(256)})
+
 
+def _longer(keys: np.ndarray | int, column: np.ndarray) -> np.ndarray:
+    """Integer keys of pieces that are one byte longer than those of ``keys``."""
+    mixed = (keys ^ column.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(29)
 
-def _grams(words: np.ndarray, start: int, length: int) -> np.ndarray:
-    """Integer keys of the pieces of ``length`` bytes at ``start`` of all words."""
-    key = np.full(len(words), length, np.uint64)
-    for column in range(start, start + length):
-        key = (key ^ words[:, column]) * np.uint64(0x100000001B3)
-    return key ^ key >> np.uint64(29)
+
+def piece_key(piece: bytes) -> np.uint64:
+    key = np.zeros(1, np.uint64)
+    for byte in piece:
+        key = _longer(key, np.array([byte]))
+    return key[0]
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
     keys: np.ndarray  # of the pieces, sorted
-    shares: np.ndarray  # piece x language; the last row is 0, for what is no piece
-
-    def lattice(self, words: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """For each (start, length), which piece every word has there."""
-        found = {}
-        for start in range(words.shape[1]):
-            for length in range(1, min(LONGEST_PIECE, words.shape[1] - start) + 1):
-                keys = _grams(words, start, length)
+    shares: np.ndarray  # piece x language
+    longest: int  # bytes of the longest piece
+
+    def lattice(self, words: np.ndarray, backwards: bool = False) -> Iterator[tuple[int, list[tuple]]]:
+        """For each place in words of one length, the pieces that start there: (end, words, pieces).
+
+        Places are looked up in blocks, so a very long word needs little memory.
+        """
+        count, size = words.shape
+        step = max(1, BLOCK_CELLS // count)
+        blocks = range(0, size, step)
+        for first in reversed(blocks) if backwards else blocks:
+            last = min(first + step, size)
+            found: list[list[tuple]] = [[] for _ in range(first, last)]
+            keys = np.zeros((last - first, count), np.uint64)
+            for length in range(1, min(self.longest, size - first) + 1):
+                starts = min(last, size - length + 1) - first
+                keys = _longer(keys[:starts], words[:, first + length - 1 : first + length - 1 + starts].T)
                 at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                found[start, length] = np.where(self.keys[at] == keys, at, len(self.keys))
-        return found
-
-    def forward(self, words: np.ndarray, lattice: dict) -> np.ndarray:
-        """Summed probability of all cuts of the first i bytes: i x word x language."""
-        sums = np.zeros((words.shape[1] + 1, len(words), len(self.languages)))
+                places, members = np.nonzero(self.keys[at] == keys)
+                pieces = at[places, members]
+                ends = np.searchsorted(places, np.arange(starts + 1))
+                for place in np.flatnonzero(np.diff(ends)):
+                    part = slice(ends[place], ends[place + 1])
+                    found[place].append((first + place + length, members[part], pieces[part]))
+            order = range(first, last)
+            for start in reversed(order) if backwards else order:
+                yield start, found[start - first]
+
+    def forward(self, words: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed probability of all cuts of the first i bytes: i x word x language."""
+        count, size = words.shape
+        sums = np.zeros((size + 1, count, len(self.languages)))
         sums[0] = 1
-        for (start, length), piece in lattice.items():
-            sums[start + length] += sums[start] * self.shares[piece]
+        scale = np.zeros(sums.shape[1:])
+        for start, pieces in self.lattice(words):
+            if start and start % RESCALE_EVERY == 0:
+                top = sums[start].copy()
+                sums[start : start + self.longest] /= top
+                scale += np.log(top)
+            for end, members, piece in pieces:
+                sums[end][members] += sums[start][members] * self.shares[piece]
+            sums[start] = np.log(sums[start]) + scale
+        sums[size] = np.log(sums[size]) + scale
         return sums
 
     def expected(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected use of each piece when words occur ``counts`` (word x language) times."""
-        lattice = self.lattice(words)
-        ahead = self.forward(words, lattice)
-        behind = np.zeros_like(ahead)
-        behind[-1] = 1
+        ahead = self.forward(words)
+        cuts = np.zeros_like(ahead)  # how often a cut is expected at each place
+        cuts[-1] = counts
         used = np.zeros_like(self.shares)
-        scale = counts / np.maximum(ahead[-1], 1e-300)
-        for (start, length), piece in reversed(lattice.items()):
-            rest = self.shares[piece] * behind[start + length]
-            behind[start] += rest
-            np.add.at(used, piece, ahead[start] * rest * scale)
+        for start, pieces in self.lattice(words, backwards=True):
+            for end, members, piece in pieces:
+                odds = np.exp(ahead[start][members] - ahead[end][members]) * self.shares[piece]
+                uses = cuts[end][members] * odds
+                cuts[start][members] += uses
+                np.add.at(used, piece, uses)
         return used
 
     def log_probabilities(self, texts: list[str]) -> np.ndarray:
@@ -92,8 +130,7 @@ class LanguageModel:
         total = np.zeros((len(texts), len(self.languages)))
         for owners, groups in _word_groups(texts):
             for words, members, which in groups:
-                logs = np.log(np.maximum(self.forward(words, self.lattice(words))[-1], 1e-300))
-                np.add.at(total, owners[members], logs[which])
+                np.add.at(total, owners[members], self.forward(words)[-1][which])
         return total
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
@@ -109,7 +146,7 @@ class LanguageModel:
 
 def letters(text: str | None) -> str:
     """Lower-case words between single spaces."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return " ".join(WORD.findall((text or "").lower()))
 
 
 def _word_groups(texts: list[str]):
@@ -139,12 +176,6 @@ def _grouped(batch: list[bytes], owners: list[int]):
     lengths = lengths - 1  # a single space follows each word
     ends = np.cumsum([len(part) + 1 for part in batch])
     owner = np.array(owners)[np.searchsorted(ends, starts, side="right")]
-    parts = -(-lengths // LONGEST_WORD)
-    if len(parts) and parts.max() > 1:  # cut the long words
-        k = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts, lengths, hashes, owner = (np.repeat(x, parts) for x in (starts, lengths, hashes, owner))
-        starts, hashes = starts + k * LONGEST_WORD, hashes + k.astype(np.uint64)
-        lengths = np.minimum(lengths - k * LONGEST_WORD, LONGEST_WORD)
     text = np.frombuffer(data, np.uint8)
     groups = []
     for length in np.unique(lengths):
@@ -158,10 +189,9 @@ def _grouped(batch: list[bytes], owners: list[int]):
 def train_languages(rows: list[tuple[str, str]], pieces: list[bytes], rounds: int = 3) -> LanguageModel:
     """Fit the piece probabilities to (text, language) rows, from even ones on."""
     languages = sorted({language for _, language in rows})
-    keys = np.unique(np.concatenate([_grams(np.frombuffer(p, np.uint8)[None], 0, len(p)) for p in pieces]))
-    shares = np.full((len(keys) + 1, len(languages)), 1 / len(keys))
-    shares[-1] = 0
-    model = LanguageModel(languages, keys, shares)
+    keys = np.unique([piece_key(piece) for piece in pieces])
+    shares = np.full((len(keys), len(languages)), 1 / len(keys))
+    model = LanguageModel(languages, keys, shares, max(map(len, pieces)))
     texts = [letters(text) for text, _ in rows]
     spoken = np.array([languages.index(language) for _, language in rows])
     for _ in range(rounds if languages else 0):
@@ -171,8 +201,8 @@ def train_languages(rows: list[tuple[str, str]], pieces: list[bytes], rounds: in
                 counts = np.zeros((len(words), len(languages)))
                 np.add.at(counts, (which, spoken[owners[members]]), 1)
                 used += model.expected(words, counts)
-        used = used[:-1] + 0.01
-        model.shares = np.vstack([used / used.sum(axis=0), np.zeros(len(languages))])
+        used += 0.01
+        model.shares = used / used.sum(axis=0)
     return model
 
 

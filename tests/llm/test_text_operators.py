@@ -217,7 +217,23 @@ def test_language_probability_sums_over_all_cuts():
     model = languages.train_languages([("ab", "x")], pieces, rounds=0)
     word = np.frombuffer(b"aba", np.uint8)[None]
     # a|b|a, ab|a and a|ba, with a quarter for each piece
-    assert model.forward(word, model.lattice(word))[-1][0, 0] == pytest.approx(1 / 64 + 2 / 16)
+    assert np.exp(model.forward(word)[-1][0, 0]) == pytest.approx(1 / 64 + 2 / 16)
+
+
+def test_long_words_and_pieces_are_summed_over_all_cuts():
+    pieces = [b"a", b"b", b"ab", b"ba", b"abbaabbaabba"]
+    model = languages.train_languages([("abba ab", "x"), ("ba a b", "y")], pieces, rounds=2)
+    text = b"abba" * 700 + b"b"
+    share = {languages.piece_key(p): model.shares[i] for p in pieces for i in [np.searchsorted(model.keys, languages.piece_key(p))]}
+    logs = [np.zeros(2)]
+    for end in range(1, len(text) + 1):
+        last = [(p, logs[end - len(p)]) for p in pieces if text[:end].endswith(p)]
+        logs.append(np.logaddexp.reduce([before + np.log(share[languages.piece_key(p)]) for p, before in last]))
+    found = model.forward(np.frombuffer(text, np.uint8)[None])
+    assert np.allclose(found[:, 0], logs)
+    used = model.expected(np.frombuffer(text, np.uint8)[None], np.array([[2.0, 0.0]]))
+    sizes = {languages.piece_key(p): len(p) for p in pieces}
+    assert sum(used[:, 0] * [sizes[k] for k in model.keys]) == pytest.approx(2 * len(text)) and not used[:, 1].any()
 
 
 def test_languages_are_told_apart():
@@ -279,3 +295,7 @@ def test_texts_about_a_secret_are_none():
 def test_number_signs_are_no_letters():
     assert languages.letters("½ ² ③ Ⅷ _ 7").strip() == ""
     assert languages.letters("Año ½ 一").split() == ["año", "一"]
+
+
+def test_vowel_signs_stay_in_their_word():
+    assert languages.letters("हिन्दी, \u0301 3").split() == ["हिन्दी"]
