@@ -3,15 +3,18 @@
 Fixed patterns find passwords and tokens after well-known names, access keys and
 long hexadecimal runs. Beyond these, a small lexer reads assignments of source
 and configuration syntax as pairs of a name and a literal. Constants are followed
-(``k = "..."`` and then ``password = k``), and a literal is reported when a
-sensitive target name and the literal's own look score high enough together.
+(``k = "..."`` and, before or after it, ``password = k``), and a literal is reported
+when a sensitive target name and the literal's own look score high enough together.
+Literals that one assignment joins are judged as one value.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,13 +33,15 @@ ASSIGN_NAMES = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-_LITERAL = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
-_OPERAND = rf"""(?:{_LITERAL}|[^\s"',;(){{}}\[\]<>+]++)"""
+_LITERAL = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`(?:[^`\\\n]|\\.)*+`"""
+_OPERAND = rf"""(?:{_LITERAL}|[^\s"'`,;(){{}}\[\]<>+]++)"""
+_BLOCK = r"""[|>][+-]?[ \t]*+(?:\n[ \t]++[^\s][^\n]*+)++"""  # indented lines below a name, as in YAML
 PAIR = re.compile(
     rf"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!//))[ \t]*+"""
-    rf"""({_OPERAND}(?:[ \t]*+\+[ \t]*+{_OPERAND})*+)"""
+    rf"""(?:({_BLOCK})|\(?({_OPERAND}(?:\s*+\+\s*+{_OPERAND}|[ \t]*+(?:\\\n[ \t]*+)?(?:{_LITERAL}))*+))"""
 )
 OPERAND = re.compile(_OPERAND)
+BLOCK_LINE = re.compile(r"\n[ \t]++([^\n]*[^\s])")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # How much a word in a target's name speaks for a secret.
@@ -45,6 +50,12 @@ SENSITIVE = {
     "credential": 1.0, "credentials": 1.0, "pass": 0.8, "auth": 0.7, "bearer": 0.7, "private": 0.7, "key": 0.6,
     "signature": 0.6, "salt": 0.6, "pin": 0.6,
 }
+# Last words of names for something that belongs to a secret or is found by it, such as auth_url.
+ATTRIBUTES = {
+    "algorithm", "count", "endpoint", "expiry", "file", "host", "id", "length", "name", "path", "type", "uri", "url",
+}
+# Keys that find or order things and open nothing.
+PLAIN_KEYS = {"cache", "foreign", "index", "partition", "primary", "public", "row", "sort", "unique"}
 # Words that turn a name such as password_hint into one for a text about the secret.
 DESCRIBING = {"description", "error", "help", "hint", "label", "message", "msg", "placeholder", "prompt", "text", "title"}
 _STAND_IN = r"""
@@ -64,9 +75,16 @@ PLACEHOLDER = re.compile(
 THRESHOLD = 0.5
 
 
+def name_parts(name: str) -> list[str]:
+    return [part.lower() for part in NAME_PART.findall(name)]
+
+
 def name_score(name: str) -> float:
     """0 to 1: how surely a variable or setting of this name holds a secret."""
-    return max((SENSITIVE.get(part.lower(), 0.0) for part in NAME_PART.findall(name)), default=0.0)
+    parts = name_parts(name)
+    if not parts or parts[-1] in ATTRIBUTES or (parts[-1] == "key" and not PLAIN_KEYS.isdisjoint(parts)):
+        return 0.0
+    return max(SENSITIVE.get(part, 0.0) for part in parts)
 
 
 def literal_score(value: str) -> float:
@@ -80,30 +98,69 @@ def literal_score(value: str) -> float:
 
 def holds_phrases(name: str) -> bool:
     """Whether a value with white space can be the secret itself, as a passphrase is, and not a text about it."""
-    return name_score(name) == 1.0 and DESCRIBING.isdisjoint(part.lower() for part in NAME_PART.findall(name))
+    return name_score(name) == 1.0 and DESCRIBING.isdisjoint(name_parts(name))
 
 
-def assigned_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+@dataclass
+class Assignment:
+    name: str
+    literals: list[tuple[int, int]]
+    sources: list[str]  # names whose values it takes over
+
+
+def assignments(text: str) -> list[Assignment]:
+    """All pairs of a name and what is assigned to it, in order."""
     found = []
     for pair in PAIR.finditer(text):
-        literals = []
-        for value in OPERAND.finditer(pair[2]):
-            start, end = value.start() + pair.start(2), value.end() + pair.start(2)
-            if value[0][0] in "\"'" and len(value[0]) > 1:
+        literals, sources = [], []
+        if pair[2]:
+            literals = [(m.start(1) + pair.start(2), m.end(1) + pair.start(2)) for m in BLOCK_LINE.finditer(pair[2])]
+        for value in OPERAND.finditer(pair[3] or ""):
+            start, end = value.start() + pair.start(3), value.end() + pair.start(3)
+            if value[0][0] in "\"'`" and len(value[0]) > 1:
                 literals.append((start + 1, end - 1))
-            elif value[0] in constants:
-                literals += constants[value[0]]
-            elif name_score(pair[1]) == 1.0 and any(c.isdigit() for c in value[0]):
-                literals.append((start, end))  # configuration files leave quotes out
-        constants[pair[1]] = literals
-        score = name_score(pair[1])
-        if score:
-            likely = [(a, b) for a, b in literals if score * literal_score(text[a:b]) >= THRESHOLD]
-            phrases = holds_phrases(pair[1])
-            found += [(a, b) for a, b in likely if phrases or not any(c.isspace() for c in text[a:b])]
-    return sorted(set(found))
+            else:
+                sources.append((value[0], start, end))
+        found.append((pair[1], literals, sources))
+    names = {name for name, _, _ in found}
+    result = []
+    for name, literals, sources in found:
+        # Configuration files leave quotes out.
+        bare = [(a, b) for word, a, b in sources if word not in names and any(c.isdigit() for c in word)]
+        literals = sorted(literals + bare) if name_score(name) == 1.0 else literals
+        result.append(Assignment(name, literals, [word for word, _, _ in sources if word in names]))
+    return result
+
+
+def assigned_literals(text: str) -> list[tuple[int, int]]:
+    """Spans of literals that reach a sensitive name, directly or through constants.
+
+    A constant stands for its last value before the place that uses it, or else for
+    its first one after it. Each assignment is judged once, by the most sensitive
+    name that it reaches, so chains and circles of constants take linear time.
+    """
+    pairs = assignments(text)
+    places: dict[str, list[int]] = {}
+    for i, pair in enumerate(pairs):
+        places.setdefault(pair.name, []).append(i)
+    found = []
+    judged = set()
+    targets = [(name_score(pair.name), holds_phrases(pair.name), i) for i, pair in enumerate(pairs)]
+    for score, phrases, target in sorted(targets, key=lambda t: (-t[0], not t[1], t[2])):
+        waiting = [target] if score else []
+        while waiting:
+            i = waiting.pop()
+            if i in judged:
+                continue
+            judged.add(i)
+            value = "".join(text[a:b] for a, b in pairs[i].literals)
+            if score * literal_score(value) >= THRESHOLD:
+                found += [(a, b) for a, b in pairs[i].literals if a < b and (phrases or not any(map(str.isspace, text[a:b])))]
+            for name in pairs[i].sources:
+                at = bisect_left(places[name], i)
+                later = [j for j in places[name][at : at + 2] if j != i]
+                waiting += places[name][at - 1 : at] if at else later[:1]
+    return sorted(found)
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -146,7 +203,7 @@ def span_list(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``secrets``: the spans found in ``text``. Null and empty texts have none."""
+    """``docs`` with ``secrets``: the spans found in ``text``. Null and empty texts have none; repeated rows stay."""
     return docs.withColumn("secrets", _spans("text"))
 
 

@@ -288,6 +288,47 @@ def test_whole_placeholders_are_no_secrets(value):
     assert secret_scan.assigned_literals(f'passphrase = "{value}"') == []
 
 
+# All values are invented.
+@pytest.mark.parametrize(
+    "text, secrets",
+    [
+        ('password = "hunt" + "er2!x9Q"', ["hunt", "er2!x9Q"]),
+        ('password = ("hunt" \'er2!x9Q\')', ["hunt", "er2!x9Q"]),
+        ("token = `hq7-Zr5tW2x`", ["hq7-Zr5tW2x"]),
+        ("password: |\n  hunter2!x9Q\nuser: me", ["hunter2!x9Q"]),
+        ('db_password = k\nk = "q8Zr5tW2xY9b"', ["q8Zr5tW2xY9b"]),
+        ('k = "q8Zr5tW2xY9b"\nm = k\nk = "other4Value7x"\npassword = m', ["q8Zr5tW2xY9b"]),
+        ('a = b\nb = a + "q8Zr5tW2xY9b"\npassword = a', ["q8Zr5tW2xY9b"]),
+        ('primary_key = "customer_id_2024x"', []),
+        ('auth_url = "https://login.example.org/v2"', []),
+        ('secret_name = "billing-db-2024"', []),
+    ],
+)
+def test_literals_are_judged_by_whole_values_and_names(text, secrets):
+    assert [text[a:b] for a, b in secret_scan.assigned_literals(text)] == secrets
+
+
+def test_base_spans_equal_a_plain_reading():
+    """Random texts of fragments that begin, end or break a match."""
+    kinds = {
+        "assign": (r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 1, 6, re.I | re.A),
+        "access": (r"(AKIA[A-Z0-9]+)", 1, 20, 0),
+        "hex": (r"([0-9a-f]+)", 1, 24, 0),
+    }
+    bits = ["password", "ToKen", "api_key", "apikey", " = ", ":", '"', "'", "AKIA", "Z9" * 8, "0af3" * 6, "x1y2z3", "é", "\n", " ", "İ", "ſecret"]
+    draw = random.Random(5)
+    for _ in range(3000):
+        text = "".join(draw.choices(bits, k=draw.randint(1, 14)))
+        plain = [
+            (m.start(), kind, m.end())
+            for kind, (pattern, group, least, flags) in kinds.items()
+            for m in re.finditer(pattern, text, flags)
+            if len(m[group]) >= least
+        ]
+        found = [(a, kind, b) for kind, a, b in secret_scan.secret_spans(text) if kind != "literal"]
+        assert found == sorted(plain, key=lambda s: (s[0], list(kinds).index(s[1]))), text
+
+
 def test_texts_about_a_secret_are_none():
     assert secret_scan.secret_spans('password_hint = "The name of the first pet"') == []
 
