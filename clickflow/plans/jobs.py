@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import calendar_year, iso_week
 from clickflow.functions.params import has_key
-from clickflow.operators import flatten, metrics, quality, repair, revenue, sessions
+from clickflow.operators import customers, flatten, metrics, quality, repair, revenue, sessions, users
 from clickflow.sources import sinks, storage
 from clickflow.sources.events import conform_events, load_events, read_events
 
+REVENUE_WEEKS = "product string, purchases long, revenue long, week long"
+
 
 def ingest_events_table(spark: SparkSession, events_path: str, table_path: str) -> DataFrame:
     """Load raw event files into the stored events table, replacing the previous load."""
@@ -72,6 +74,12 @@ def store_purchase_ledger(
     return stored.where("outcome = 'booked'").select(*revenue.LEDGER_COLUMNS)
 
 
+def store_active_people(raw: DataFrame, table_path: str, days: int) -> DataFrame:
+    """Store the events of people seen within ``days`` days in place of the earlier copy, whose files go."""
+    people = users.identity_graph_components(raw)
+    return sinks.replace_table(customers.without_inactive_people(raw, people, days), table_path)
+
+
 def quarantine_job(events: DataFrame, out_dir: str) -> DataFrame:
     """Split events into clean rows and quarantined rows tagged with the first rule broken.
 
@@ -136,22 +144,33 @@ def run_pipeline(spark: SparkSession, events_path: str, out_dir: str) -> DataFra
     return funnel
 
 
+def read_revenue_weeks(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored weekly revenue; without rows if nothing has been stored yet."""
+    if not storage.exists(spark, table_path):
+        return spark.createDataFrame([], REVENUE_WEEKS)
+    stored = spark.read.schema(REVENUE_WEEKS).parquet(table_path)
+    return stored.where("purchases IS NOT NULL")
+
+
 def backfill_revenue_weeks(events: DataFrame, table_path: str, first_week: int, last_week: int) -> DataFrame:
     """Recompute weekly product revenue for weeks ``first_week..last_week`` only.
 
-    The new version of the stored table holds the recomputed weeks and, as they
-    were, all others; a week without rows any more is empty in it. Readers use
-    ``storage.read_snapshot``. Returns the recomputed rows.
+    The table is partitioned by week and only the partitions of these weeks are
+    written; the files of other weeks stay. A stored week that has no rows any more is
+    replaced by a row without values, which ``read_revenue_weeks`` leaves out.
+    Returns the recomputed rows, read back.
     """
     if first_week > last_week:
         raise ValueError("first_week must not exceed last_week")
+    spark = events.sparkSession
+    in_range = F.col("week").between(first_week, last_week)
     summary = sessions.session_summary(events)
-    in_range = F.coalesce(F.col("week").between(first_week, last_week), F.lit(False))
-    rows = metrics.revenue_by_product_week(summary).where(in_range).select("product", "week", "purchases", "revenue")
-    stored = storage.read_snapshot(events.sparkSession, table_path)
-    if stored is not None:
-        rows = rows.unionByName(stored.where(~in_range))
-    return storage.write_snapshot(rows, table_path).where(in_range)
+    rows = metrics.revenue_by_product_week(summary).where(in_range).select("product", "purchases", "revenue", "week")
+    weeks = read_revenue_weeks(spark, table_path).where(in_range).select("week").distinct().collect()
+    stored = spark.createDataFrame(weeks, "week long")
+    writer = rows.join(stored, "week", "full").write.mode("overwrite").partitionBy("week")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path)
+    return read_revenue_weeks(spark, table_path).where(in_range).select("product", "week", "purchases", "revenue")
 
 
 def read_fragment_state(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from clickflow.functions import calendar
 from clickflow.operators import (
     approx,
     campaigns,
+    customers,
     event_metrics,
     flatten,
     metrics,
@@ -437,6 +438,17 @@ def purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought on all their devices."""
+    people = users.identity_graph_components(tables.events(spark, data_dir))
+    return customers.customer_segments(purchase_ledger(spark, data_dir), people)
+
+
+def purge_inactive_people(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """Store the events without those of people not seen for ``days`` days on any of their devices."""
+    return jobs.store_active_people(tables.raw_events(spark, data_dir), f"{storage.output_root(spark)}/kept_events", days)
+
+
 def funnel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the stored session table and weekly reports; returns funnel conversion."""
     return jobs.run_pipeline(spark, tables.table_path(data_dir, "web_events"), f"{storage.output_root(spark)}/report")
@@ -446,7 +458,7 @@ def backfill_revenue_weeks(spark: SparkSession, data_dir: str, first_week: int =
     """Recompute weekly product revenue for a range of weeks in the stored revenue table."""
     return jobs.backfill_revenue_weeks(
         tables.events(spark, data_dir),
-        f"{storage.output_root(spark)}/revenue_by_product_week",
+        f"{storage.output_root(spark)}/revenue_weeks",
         first_week,
         last_week,
     )

@@ -42,6 +42,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def committed_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` whose writes completed.
 

@@ -45,14 +45,16 @@ def test_archive_reads_back_one_week(spark, data_dir, out):
 def test_backfill_replaces_only_its_weeks(spark, data_dir, out):
     events = tables.events(spark, str(data_dir / "sf0.001"))
     full = bag(jobs.backfill_revenue_weeks(events, f"{out}/rev", 1, 53).where("week between 2 and 3"))
-    before = bag(storage.read_snapshot(spark, f"{out}/rev").where("week not between 2 and 3"))
+    before = bag(jobs.read_revenue_weeks(spark, f"{out}/rev").where("week not between 2 and 3"))
     again = bag(jobs.backfill_revenue_weeks(events, f"{out}/rev", 2, 3))
-    after = storage.read_snapshot(spark, f"{out}/rev")
+    after = jobs.read_revenue_weeks(spark, f"{out}/rev")
     assert bag(after.where("week not between 2 and 3")) == before
     assert again == full
     whole = bag(after)
+    others = {f: f.stat().st_mtime_ns for f in Path(out).glob("rev/week=*/*.parquet") if f.parent.name not in ("week=2", "week=3")}
     jobs.backfill_revenue_weeks(events, f"{out}/rev", 2, 3)
-    assert bag(storage.read_snapshot(spark, f"{out}/rev")) == whole
+    assert bag(jobs.read_revenue_weeks(spark, f"{out}/rev")) == whole
+    assert others and all(f.stat().st_mtime_ns == written for f, written in others.items())
 
 
 def test_backfill_empties_a_week_that_lost_its_rows(spark, data_dir, out):
@@ -61,7 +63,7 @@ def test_backfill_empties_a_week_that_lost_its_rows(spark, data_dir, out):
     assert jobs.backfill_revenue_weeks(events, f"{out}/rev", 1, 5).count() > 0
     others = jobs.backfill_revenue_weeks(events, f"{out}/rev", 44, 52).count()
     assert jobs.backfill_revenue_weeks(events.limit(0), f"{out}/rev", 1, 5).count() == 0
-    assert storage.read_snapshot(spark, f"{out}/rev").count() == others > 0
+    assert jobs.read_revenue_weeks(spark, f"{out}/rev").count() == others > 0
 
 
 @pytest.mark.parametrize("cutoff", ["2024-11-20", "2025-01-02", "2025-02-10"])
