@@ -30,10 +30,10 @@ def _characters(wanted: Callable[[str], bool]) -> str:
 
 
 # Signs such as ½ and ③ count as word characters but are no letters.
-NUMBER_SIGNS = _characters(lambda c: c.isnumeric() and not (c.isalpha() or c.isdecimal()))
-# Vowel signs and accents that follow a letter belong to its word.
+NUMBER_SIGNS = frozenset(_characters(lambda c: c.isnumeric() and not (c.isalpha() or c.isdecimal())))
+# Vowel signs and accents that follow a letter belong to its word. None is ASCII, which is quicker to test.
 MARKS = _characters(lambda c: unicodedata.category(c)[0] == "M")
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+(?:[{MARKS}]+[^\W\d_{NUMBER_SIGNS}]*)*")
+WORD = re.compile(rf"[^\W\d_]+(?:(?![\x00-\x7f])[{MARKS}]+[^\W\d_]*)*")
 RESCALE_EVERY = 8  # bytes, so that the sums of long words stay within a double's range
 BLOCK_CELLS = 1 << 18  # places of words whose pieces are looked up at once
 BATCH_BYTES = 1 << 20
@@ -146,7 +146,10 @@ class LanguageModel:
 
 def letters(text: str | None) -> str:
     """Lower-case words between single spaces."""
-    return " ".join(WORD.findall((text or "").lower()))
+    text = (text or "").lower()
+    for sign in NUMBER_SIGNS.intersection(text):
+        text = text.replace(sign, " ")
+    return " ".join(WORD.findall(text))
 
 
 def _word_groups(texts: list[str]):
