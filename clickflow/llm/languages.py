@@ -25,6 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from clickflow.llm.labelled import training_rows
 from clickflow.llm.text_hashes import slices, words_of
 
+
 def _characters(wanted: Callable[[str], bool]) -> str:
     return "".join(c for c in map(chr, range(sys.maxunicode + 1)) if wanted(c))
 
@@ -36,7 +37,7 @@ MARKS = _characters(lambda c: unicodedata.category(c)[0] == "M")
 WORD = re.compile(rf"[^\W\d_]+(?:(?![\x00-\x7f])[{MARKS}]+[^\W\d_]*)*")
 RESCALE_EVERY = 8  # bytes, so that the sums of long words stay within a double's range
 BLOCK_CELLS = 1 << 18  # places of words whose pieces are looked up at once
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 22
 UNKNOWN = "und"
 PREDICTION = StructType().add("lang_pred", StringType()).add("score", DoubleType())
 
