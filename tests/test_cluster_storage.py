@@ -9,6 +9,7 @@ from tests.fixtures import shop_folder
 STORED = {
     "archive_events_by_week": 17,
     "backfill_revenue_weeks": 0,
+    "dedupe_events": 17,
 }
 
 
