@@ -10,6 +10,7 @@ STORED = {
     "archive_events_by_week": 17,
     "backfill_revenue_weeks": 0,
     "dedupe_events": 17,
+    "funnel_report_job": 9,
 }
 
 
