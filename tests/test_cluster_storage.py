@@ -11,6 +11,7 @@ STORED = {
     "backfill_revenue_weeks": 0,
     "dedupe_events": 17,
     "funnel_report_job": 9,
+    "data_quality_report": 6,
 }
 
 
