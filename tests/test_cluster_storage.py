@@ -12,6 +12,7 @@ STORED = {
     "dedupe_events": 17,
     "funnel_report_job": 9,
     "data_quality_report": 6,
+    "ingest_events_table": 17,
 }
 
 
