@@ -13,6 +13,7 @@ STORED = {
     "funnel_report_job": 9,
     "data_quality_report": 6,
     "ingest_events_table": 17,
+    "customer_segments": 3,
 }
 
 
