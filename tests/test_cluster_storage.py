@@ -14,6 +14,7 @@ STORED = {
     "data_quality_report": 6,
     "ingest_events_table": 17,
     "customer_segments": 3,
+    "purchase_ledger": 3,
 }
 
 
