@@ -15,6 +15,7 @@ STORED = {
     "ingest_events_table": 17,
     "customer_segments": 3,
     "purchase_ledger": 3,
+    "purge_inactive_people": 17,
 }
 
 
