@@ -16,6 +16,7 @@ STORED = {
     "customer_segments": 3,
     "purchase_ledger": 3,
     "purge_inactive_people": 17,
+    "quarantine_invalid_events": 0,
 }
 
 
