@@ -17,6 +17,7 @@ STORED = {
     "purchase_ledger": 3,
     "purge_inactive_people": 17,
     "quarantine_invalid_events": 0,
+    "repair_events": 17,
 }
 
 
