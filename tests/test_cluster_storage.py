@@ -18,6 +18,7 @@ STORED = {
     "purge_inactive_people": 17,
     "quarantine_invalid_events": 0,
     "repair_events": 17,
+    "replace_table": 6,
 }
 
 
