@@ -19,6 +19,7 @@ STORED = {
     "quarantine_invalid_events": 0,
     "repair_events": 17,
     "replace_table": 6,
+    "run_pipeline": 9,
 }
 
 
