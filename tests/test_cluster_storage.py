@@ -20,6 +20,7 @@ STORED = {
     "repair_events": 17,
     "replace_table": 6,
     "run_pipeline": 9,
+    "write_json_records": 9,
 }
 
 
