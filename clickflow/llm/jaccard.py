@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.graph import connected_components
+from clickflow.llm.memory import release_memory, releasing
 from clickflow.llm.order import settled
 from clickflow.llm.text_hashes import shingle_set
 
@@ -98,6 +99,8 @@ def _fragmented(docs: DataFrame, fragments: int) -> DataFrame:
                     doc_ids, sets, digests, size = [], [], [], 0
         if doc_ids:
             yield batch(rows(doc_ids, sets, digests))
+        doc_ids, sets, digests = [], [], []
+        release_memory()
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(extract, FRAGMENTS)
 
@@ -123,6 +126,7 @@ def _shared(blocks: int):
     that describe whole documents pass through, without counts.
     """
 
+    @releasing
     def shared(key: tuple, rows: pa.Table) -> pa.Table:
         ids, sizes = np.frombuffer(_joined(rows, "doc_ids"), np.int64), np.frombuffer(_joined(rows, "sizes"), "<u4")
         payload = _joined(rows, "payload")
@@ -155,6 +159,7 @@ def _shared(blocks: int):
 def _sets(percent: int):
     """The documents of one block, with what they share from rare to common if it is enough to link."""
 
+    @releasing
     def sets(key: tuple, rows: pa.Table) -> pa.Table:
         whole = rows.filter(pc.is_null(rows["counts"]))
         parts = rows.filter(pc.is_valid(rows["counts"]))

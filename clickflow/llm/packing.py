@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.memory import releasing
 from clickflow.llm.order import settled
 from clickflow.llm.tokens import WordIds, word_ids
 
@@ -99,6 +100,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, slack: int, pieces_per_group:
     """
 
     def pack(number: int):
+        @releasing
         def pack_group(key: tuple, rows: pa.Table) -> pa.Table:
             rows = rows.drop_columns("group").sort_by([("fill", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
             chosen = np.array(best_fit(rows["fill"].to_pylist(), capacity))

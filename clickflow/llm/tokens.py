@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from tokenizers import Tokenizer
 
+from clickflow.llm.memory import release_memory
+
 # White space and the word after it. No token of the supported vocabularies
 # spans the place where a word ends and white space begins, so the ids of a
 # text are those of its pieces. The four separators below are no white space to
@@ -78,6 +80,7 @@ class WordIds(dict):
             yield self
         finally:
             self.clear()
+            release_memory()
 
 
 @functools.cache

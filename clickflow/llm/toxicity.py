@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from clickflow.llm.labelled import prior_shift, sigmoid, training_rows
+from clickflow.llm.memory import release_memory
 from clickflow.llm.text_hashes import ngram_hashes, slices
 
 # Terms of one line can stand for each other in a sentence.
@@ -140,6 +141,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 5_000) -
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(model.score).astype(float)
+        scores = texts.map(model.score).astype(float)
+        release_memory()
+        return scores
 
     return docs.withColumn("toxicity", score("text"))
