@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickflow.llm.order import DOCS_PER_BUCKET, with_totals_before
+from clickflow.llm.order import DOCS_PER_BUCKET, settled, with_totals_before
 from clickflow.llm.tokens import word_ids
 
 LANES = 1024
 SEGMENT_STEPS = 128
 BLOCK_IDS = 1 << 19
+WORDS_BETWEEN_PARTITIONS = 200_000  # about 30 MB in each Python worker
 BUCKET_BYTES = 1 << 27  # of ids before they are compressed; a longer document has a bucket of its own
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)  # states stay in [2**31, 2**63)
@@ -151,7 +152,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = TaskContext.get().partitionId() << 32
         doc_ids, ids, size = [], [], 0
-        with word_ids(tokenizer).kept_for_partition() as words:
+        with word_ids(tokenizer).kept_for_partition(WORDS_BETWEEN_PARTITIONS) as words:
             for doc_id, text in ((d, t) for batch in batches for d, t in zip(batch["doc_id"], batch["text"])):
                 doc_ids.append(doc_id.as_py())
                 ids.append(words.encode(text.as_py()) + end)
@@ -187,6 +188,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     before = with_totals_before(files.select("bucket", "n_tokens"), "n_tokens", "before").select("bucket", "before")
+    before = settled(before, "token-starts")  # few rows; while Spark can broadcast them, the ids need no shuffle
     return (
         files.mapInArrow(decode, "bucket bigint, doc_id bigint, inside bigint, ids binary")
         .join(before, "bucket")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import struct
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ PLAIN = re.compile(f" ?[{LETTERS}]+")
 # letters may turn into a letter and a mark, which a tokenizer then joins to the punctuation.
 PUNCTUATED = re.compile(rf"(.*[{LETTERS}])([!-/:-@\[-^`{{-~]+)", re.DOTALL)
 LONGEST_KEPT = 64
-MOST_KEPT = 400_000
+MOST_KEPT = 500_000
 
 
 class WordIds(dict):
@@ -74,12 +75,19 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, low.decode().split() if folds else PIECE.findall(text)))
 
     @contextmanager
-    def kept_for_partition(self) -> Iterator[WordIds]:
-        """Forget all words at the end: Spark uses Python workers again, for tasks that need the memory."""
+    def kept_for_partition(self, most_after: int = 0) -> Iterator[WordIds]:
+        """Forget the words at the end: Spark uses Python workers again, for tasks that need the memory.
+
+        The first ``most_after`` words stay for the next partition. Frequent words are
+        among the first, so most of the next texts' words are known from the start.
+        """
         try:
             yield self
         finally:
+            first = dict(itertools.islice(self.items(), most_after))
             self.clear()
+            self.update(first)
+            del first
             release_memory()
 
 

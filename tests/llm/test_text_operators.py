@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from clickflow.llm import fingerprints, labelled, languages, packing, quality, secret_scan, token_files, toxicity
 from clickflow.llm.jaccard import jaccard_components
 from clickflow.llm.order import id_buckets
-from clickflow.llm.tokens import word_ids
+from clickflow.llm.tokens import WordIds, word_ids
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, bucket string"
 WORDS = [a + b for a in ("ba", "ko", "ri", "tu", "me", "so") for b in ("lan", "der", "fin", "gor", "pel", "x")]
@@ -50,6 +50,16 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
         assert word_ids(tokenizer(name)).encode(text) == ids.tobytes(), repr(text)
 
 
+def test_first_words_stay_for_the_next_partition():
+    words = WordIds(tokenizer("word_bpe_49k.json"))
+    with words.kept_for_partition(2) as known:
+        ids = known.encode("the cat sat")
+    assert list(words) == ["the", "cat"]
+    with words.kept_for_partition() as known:
+        assert known.encode("the cat sat") == ids
+    assert not words
+
+
 def test_token_files_round_trip(spark, tmp_path):
     texts = [*ODD, *[prose(i, 400) for i in range(20)]]
     docs = table(spark, texts)
