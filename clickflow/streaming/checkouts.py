@@ -1,88 +1,29 @@
 """Keep a list of checkouts that were left without a purchase while events stream in.
 
-Spark's state store holds, for each session, its latest checkout and the purchases
-since. A checkout waits for a purchase at first; a timer moves it to the list when the
-wait is over. Rows may arrive late and in any order: a later checkout replaces the
-listed one, and a late purchase withdraws it. Each change is appended as a row with a
-version number, and the list is the latest version of each session.
+Spark's state store holds, for each session, its latest checkout and a row for each
+purchase. Rows may arrive late and in any order: a later checkout replaces the listed
+one, and a late purchase withdraws it. What a batch changes is appended to a log. The
+list follows from the log and the clock: a checkout is on it once its wait for a
+purchase is over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators.flatten import flat_rows
 from clickflow.sources import sinks
 from clickflow.sources.events import conform_events
 from clickflow.streaming.ingest import event_stream
 
-STATE = "checkout_ms bigint, user_pseudo_id string, purchases array<bigint>, version bigint, status string, purchased_ms bigint"
-CHANGES = "session_id bigint, user_pseudo_id string, checkout_ms bigint, purchased_ms bigint, status string, version bigint"
-WAITING, ABANDONED, BOUGHT = "waiting", "abandoned", "bought"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class CheckoutWatch(StatefulProcessor):
-    """Follows the latest checkout of each session. ``grace_ms``: how long it may wait for a purchase."""
-
-    def __init__(self, grace_ms: int):
-        self.grace_ms = grace_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("checkout", STATE)
-
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        checkout, device, bought, *told = self.state.get() or (None, None, [], 0, None, None)
-        before, purchases = (checkout, device), set(bought)
-        for part in rows:
-            purchases.update(part.loc[part["step"] == "purchase", "event_timestamp"].tolist())
-            checkouts = part[part["step"] == "checkout"]
-            if len(checkouts):
-                latest = int(checkouts["event_timestamp"].max())
-                devices = checkouts.loc[checkouts["event_timestamp"] == latest, "user_pseudo_id"]
-                if checkout is None or latest >= checkout:
-                    same = [device] if latest == checkout else []
-                    checkout, device = latest, min([*same, *devices], key=lambda d: (d is None, d))
-        if checkout is not None:  # earlier purchases can't count any more
-            purchases = {at for at in purchases if at >= checkout}
-        moved = (checkout, device) != before
-        yield from self._tell(key, (checkout, device, sorted(purchases), *told), timerValues, moved)
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
-        yield from self._tell(key, self.state.get(), timerValues, moved=False)
-
-    def _tell(self, key: Any, state: tuple, timer_values: Any, moved: bool) -> Iterator[pd.DataFrame]:
-        """Store the state, with a row if the list changes by it. ``moved``: whether this is another checkout than before."""
-        checkout, device, purchases, version, *told = state
-        if checkout is None:
-            self.state.update(state)
-            return
-        over = checkout + self.grace_ms
-        late = min((at for at in purchases if at > over), default=None)
-        if any(at <= over for at in purchases):
-            now = (BOUGHT, None)
-        elif timer_values.getCurrentProcessingTimeInMs() > over:
-            now = (ABANDONED, late)
-        else:
-            now = (WAITING, late)
-            if moved:
-                self.handle.registerTimer(over + 1)
-        if (moved or now != tuple(told)) and (version or now[0] != BOUGHT):
-            version += 1
-            row = (key[0], device, checkout, now[1], now[0], version)
-            names = [part.split()[0] for part in CHANGES.split(", ")]
-            yield pd.DataFrame([row], columns=names).astype({"purchased_ms": "Int64"})
-        self.state.update((checkout, device, purchases, version, *now))
-
-
 def checkout_steps(events: DataFrame) -> DataFrame:
     """Checkout and purchase steps of sessions: all that the watch looks at."""
     steps = flat_rows(events).where((F.col("key") == "step") & F.col("string_value").isin("checkout", "purchase"))
@@ -90,6 +31,21 @@ def checkout_steps(events: DataFrame) -> DataFrame:
     return steps.select("session_id", "user_pseudo_id", "event_timestamp", F.col("string_value").alias("step"))
 
 
+def _latest_checkout() -> Column:
+    """The latest checkout of a group with its device; of several at that time, the smallest device."""
+    at, device = F.col("checkout_ms"), F.col("user_pseudo_id")
+    # The inverted time falls as the time rises, so one minimum finds both.
+    return F.min(F.when(at.isNotNull(), F.struct(F.bitwise_not(at).alias("inverted"), device.isNull().alias("unknown"), device)))
+
+
+def checkout_changes(steps: DataFrame) -> DataFrame:
+    """Per session its latest checkout, and a row of its own for the time of each purchase."""
+    at = F.col("event_timestamp")
+    timed = [F.when(F.col("step") == step, at).alias(name) for step, name in (("checkout", "checkout_ms"), ("purchase", "purchased_ms"))]
+    found = steps.select("session_id", "user_pseudo_id", *timed).groupBy("session_id", "purchased_ms").agg(_latest_checkout().alias("latest"))
+    return found.select("session_id", "latest.user_pseudo_id", F.bitwise_not("latest.inverted").alias("checkout_ms"), "purchased_ms")
+
+
 def start_checkout_watch(
     spark: SparkSession,
     source_path: str,
@@ -102,23 +58,24 @@ def start_checkout_watch(
 ) -> StreamingQuery:
     """Start following the checkouts in event files arriving in ``source_path``.
 
-    Changes of the list are appended to ``changes_path``, each once. The state is kept in
-    ``checkpoint_path``, by RocksDB, so it may be larger than memory.
+    What each batch changes is appended to ``changes_path``, with ``grace_minutes``, the time
+    that a checkout may wait for a purchase. A batch that is repeated after a failure may
+    append its rows again, which changes nothing. The state is kept in ``checkpoint_path``,
+    by RocksDB, so it may be larger than memory.
     """
     steps = checkout_steps(conform_events(event_stream(spark, source_path, max_files_per_trigger)))
-    changes = steps.groupBy("session_id").transformWithStateInPandas(
-        CheckoutWatch(int(grace_minutes * 60_000)), outputStructType=CHANGES, outputMode="Append", timeMode="ProcessingTime"
-    )
-    writer = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
+    changes = checkout_changes(steps).withColumn("grace_ms", F.lit(int(grace_minutes * 60_000)).cast("long"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changes_path)
+
+    writer = changes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path).outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
-    if available_now:  # else it would go on with empty batches, which only look for timers
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    with _settings(spark, settings):
-        return writer.start(changes_path)
+    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        return writer.start()
 
 
 @contextmanager
@@ -142,7 +99,16 @@ def store_abandoned_checkouts(spark: SparkSession, changes_path: str, table_path
 
     When the stream has ``ended``, checkouts that still wait count as abandoned too.
     """
-    told = F.struct("user_pseudo_id", "checkout_ms", "purchased_ms", "status")
-    latest = spark.read.parquet(changes_path).groupBy("session_id").agg(F.max_by(told, "version").alias("now"))
-    listed = latest.where(F.col("now.status").isin([ABANDONED, *[WAITING] * ended]))
-    return sinks.replace_table(listed.select("session_id", "now.*").drop("status"), table_path)
+    changes = spark.read.parquet(changes_path)
+    latest = _latest_checkout().over(Window.partitionBy("session_id")).alias("latest")
+    rows = changes.select("session_id", "purchased_ms", "grace_ms", "batch_id", latest).where("latest IS NOT NULL")
+    rows = rows.select("*", "latest.user_pseudo_id", F.bitwise_not("latest.inverted").alias("checkout_ms"))
+    next_purchase = F.min(F.when(F.col("purchased_ms") >= F.col("checkout_ms"), F.col("purchased_ms")))
+    sessions = rows.groupBy("session_id", "user_pseudo_id", "checkout_ms").agg(
+        next_purchase.alias("purchased_ms"), F.max_by("grace_ms", "batch_id").alias("grace_ms")
+    )
+    over = F.col("checkout_ms").cast("decimal(20,0)") + F.col("grace_ms")  # some device clocks are far off
+    listed = sessions.where(F.col("purchased_ms").isNull() | (F.col("purchased_ms") > over))
+    if not ended:
+        listed = listed.where(F.unix_millis(F.current_timestamp()) > over)
+    return sinks.replace_table(listed.drop("grace_ms"), table_path)

@@ -156,3 +156,23 @@ def test_checkout_list_follows_late_rows_timers_and_restarts(spark, tmp_path):
     # Late rows: 1 had paid in time, 2 came back and paid after two hours, 3 had checked out before.
     second = arrive((1, "purchase", old + hour), (2, "checkout", old + 9), (2, "purchase", old + 2 * hour), (3, "checkout", old))
     assert second == {2: ("d2", old + 9, old + 2 * hour), 5: ("d5", almost, None)}
+
+
+def test_checkout_list_keeps_up_with_many_sessions(spark, tmp_path):
+    import time
+
+    from clickflow.sources.events import RAW_SCHEMA
+    from clickflow.streaming import checkouts
+
+    old, hour, n = 1_736_164_800_000, 3_600_000, 60_000
+    steps = [(i, "checkout", old + i) for i in range(n)] + [(i, "purchase", old + i + hour) for i in range(0, n, 2)]
+    steps += [(1, "checkout", 2**63 - 1)]  # a device clock that is far off
+    # Made-up events.
+    events = [(at, "e", [("step", (None, s))], None, f"d{i}", i, "20250106", "WEB", None) for i, s, at in steps]
+    src, changes, checkpoint, table = [str(tmp_path / name) for name in ("src", "changes", "checkpoint", "list")]
+    spark.createDataFrame(events, RAW_SCHEMA).write.parquet(src)
+    began = time.monotonic()
+    checkouts.start_checkout_watch(spark, src, changes, checkpoint).awaitTermination()
+    listed = checkouts.store_abandoned_checkouts(spark, changes, table)
+    assert listed.count() == n // 2 - 1  # the checkout of session 1 still waits
+    assert time.monotonic() - began < 60
