@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.memory import releasing
 from clickflow.llm.order import settled
-from clickflow.llm.tokens import WordIds, word_ids
+from clickflow.llm.tokens import WORDS_BETWEEN_PARTITIONS, WordIds, word_ids
 
 PIECES_PER_GROUP = 50_000
 SEQUENCES = (
@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     fields = ("doc_id", "piece", "start", "length", "ids_crc32")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with word_ids(tokenizer).kept_for_partition() as words:
+        with word_ids(tokenizer).kept_for_partition(WORDS_BETWEEN_PARTITIONS) as words:
             for batch in batches:
                 yield pieces_of(batch, words)
 

@@ -22,12 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickflow.llm.order import DOCS_PER_BUCKET, settled, with_totals_before
-from clickflow.llm.tokens import word_ids
+from clickflow.llm.tokens import WORDS_BETWEEN_PARTITIONS, word_ids
 
 LANES = 1024
 SEGMENT_STEPS = 128
 BLOCK_IDS = 1 << 19
-WORDS_BETWEEN_PARTITIONS = 200_000  # about 30 MB in each Python worker
 BUCKET_BYTES = 1 << 27  # of ids before they are compressed; a longer document has a bucket of its own
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)  # states stay in [2**31, 2**63)

@@ -44,6 +44,8 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
     marked = ["H\u0331at T\u0308or", "h\u0331at", "I\u0307 \u0130x", "ΟΔΟΣ Σ", "A\u00a0B\u2003C\x85D", "DON'T 'S X'LL"]
     signs = [*"aZé.,!'İŉǰΐßΣяЖहि中③½ﬁ\u0301\u0345\u200d 7\n", "DENİZLİ,", "'s", "x."]
     marked += ["".join(draw.choice(signs) for _ in range(12)) for _ in range(3000)]
+    marked += ["".join(draw.choice(["ab", "É", "x,", "'s", "!", " ", " ", "\n", "\n", "\t", "\0", "\x1c", "\u3000", "\u0301"]) for _ in range(9)) for _ in range(3000)]
+    marked.append("a\nb," * 5000)
     named = ["a <|endoftext|> b", "x<|endoftext|>y<|startoftext|>", "<|ENDOFTEXT|> Z", "<|endoftext|>\u0301 e\u0301"]
     for text in [*[x or "" for x in ODD], *mixed, *marked, *named, *[prose(i).title() + "'s " + prose(-i) for i in range(1, 30)]]:
         ids = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
@@ -60,6 +62,14 @@ def test_first_words_stay_for_the_next_partition():
     assert not words
 
 
+def test_frequent_words_stay_when_many_words_are_known(monkeypatch):
+    monkeypatch.setattr("clickflow.llm.tokens.MOST_KEPT", 4)
+    monkeypatch.setattr("clickflow.llm.tokens.WORDS_BETWEEN_PARTITIONS", 2)
+    words = WordIds(tokenizer("byte_bpe_50k.json"))
+    words.encode("the cat sat on mats")
+    assert list(words) == ["the", " cat", " mats"]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     texts = [*ODD, *[prose(i, 400) for i in range(20)]]
     docs = table(spark, texts)
